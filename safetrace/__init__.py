@@ -8,3 +8,19 @@ Unicode normalization, text encoders and dense vector math.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value into Python tasks.
+
+    Executors then run UDFs and Arrow functions without the package being
+    installed on them.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
