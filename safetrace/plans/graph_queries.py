@@ -49,3 +49,240 @@ def recall_counts(spark: SparkSession, tables_dir: str, k: int = 20,
              for by in ("component", "vehicle")]
     return reduce(DataFrame.unionByName, parts).select("by", "node_id", "n_recalls",
                                                        F.col("rank").cast("int"))
+
+
+def _cohort_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    cohort = _cohort(spark, tables_dir)
+    e = G.edge_table(cohort)
+    return (G.node_table(cohort), e.filter(F.col("type") == "AFFECTED_BY").select(F.col("src").alias("v"), F.col("dst").alias("r")),
+            e.filter(F.col("type") == "CONCERNS").select(F.col("src").alias("r"), F.col("dst").alias("x")))
+
+
+def full_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct union of every built graph, RELATES_TO links and SIMILAR_TO pairs."""
+    rel = gb.link_investigations(spark, tables_dir)
+    sim = gb.similar_edges(gb.similar_recalls(spark, tables_dir))
+    def as_elements(e: DataFrame) -> DataFrame:
+        return e.select(F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
+                        F.col("type").alias("label"), "src", "dst", F.lit(None).cast("string").alias("name"))
+    return G.union_elements([
+        gb.recall_graph(spark, tables_dir), gb.component_hierarchy(spark, tables_dir),
+        gb.investigation_graph(spark, tables_dir), gb.complaint_graph(spark, tables_dir),
+        gb.cohort_graph(spark, tables_dir), as_elements(rel), as_elements(sim)])
+
+
+def graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = full_graph(spark, tables_dir)
+    n = (g.filter(F.col("kind") == "node").groupBy("label").agg(F.count_distinct("id").alias("n"))
+         .select(F.lit("node").alias("kind"), "label", "n", F.lit(None).cast("long").alias("n_targets")))
+    e = (g.filter(F.col("kind") == "edge").groupBy("label")
+         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dst").alias("n_targets"))
+         .select(F.lit("edge").alias("kind"), "label", "n", "n_targets"))
+    return n.unionByName(e)
+
+
+def match_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    nodes, aff, con = _cohort_parts(spark, tables_dir)
+    names = nodes.select("id", "name")
+    rec = rc.valid_recalls(spark, tables_dir).select(G.recall_id(F.col("campaign_no")).alias("r"), "recall_date", "subject")
+    vrx = (aff.join(con, "r").distinct()
+           .join(names.select(F.col("id").alias("v"), F.col("name").alias("start_name")), "v")
+           .join(names.select(F.col("id").alias("x"), F.col("name").alias("end_name")), "x")
+           .join(rec, "r", "left")
+           .select(F.lit("vehicle_recall_component").alias("kind"), F.col("v").alias("start_id"),
+                   F.col("r").alias("mid_id"), F.col("x").alias("end_id"), "start_name", "end_name",
+                   "recall_date", "subject"))
+    cg = gb.complaint_graph(spark, tables_dir)
+    cn = G.node_table(cg).select("id", "name")
+    ment = G.edge_table(cg).filter(F.col("type") == "MENTIONS").select("src", "dst").distinct()
+    cx = (ment.join(cn.select(F.col("id").alias("src"), F.col("name").alias("start_name")), "src")
+          .join(cn.select(F.col("id").alias("dst"), F.col("name").alias("end_name")), "dst")
+          .select(F.lit("complaint_component").alias("kind"), F.col("src").alias("start_id"),
+                  F.lit(None).cast("string").alias("mid_id"), F.col("dst").alias("end_id"), "start_name", "end_name",
+                  F.lit(None).cast("date").alias("recall_date"), F.lit(None).cast("string").alias("subject")))
+    return vrx.unionByName(cx)
+
+
+def latest_recall_paths(spark: SparkSession, tables_dir: str, makes: list[str] | None = None, k: int = 15) -> DataFrame:
+    """The k newest (vehicle, recall) matches of the given makes, expanded to all vehicles and components.
+
+    Without ``makes`` the most frequent vehicle make of the cohort graph is used.
+    """
+    nodes, aff, con = _cohort_parts(spark, tables_dir)
+    vmake = F.substring_index(F.substring(F.col("v"), 3, 1 << 20), "|", 1)
+    aff_m = aff.withColumn("vmake", vmake)
+    if not makes:
+        top = aff_m.groupBy("vmake").count().orderBy(F.col("count").desc(), F.col("vmake")).first()
+        makes = [top["vmake"]] if top else []
+    wanted = [m.strip().upper() for m in makes]
+    rec = rc.valid_recalls(spark, tables_dir).select(G.recall_id(F.col("campaign_no")).alias("r"), "recall_date")
+    matches = aff_m.filter(F.col("vmake").isin(wanted)).join(rec, "r", "left")
+    head = matches.orderBy(F.col("recall_date").desc_nulls_last(), F.col("r"), F.col("v")).limit(k).select("r").distinct()
+    # at most k recalls, so the semi-join side is bounded
+    out = (aff.join(F.broadcast(head), "r", "left_semi").join(con, "r", "left").join(rec, "r", "left")
+           .select(F.substring(F.col("r"), 3, 1 << 20).alias("campaign_no"), "recall_date",
+                   F.col("v").alias("vehicle_id"), F.col("x").alias("component_id")))
+    return out.distinct()
+
+
+def component_children(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    e = G.edge_table(gb.component_hierarchy(spark, tables_dir)).filter(F.col("type") == "SUB_OF")
+    pairs = e.select(F.col("dst").alias("parent"), F.col("src").alias("child")).distinct()
+    n = pairs.groupBy("parent").agg(F.count(F.lit(1)).alias("n_children"))
+    kept = top_k(pairs, k, [F.col("child")], partition=["parent"]).drop("rank")
+    return kept.join(n, "parent").select("parent", "child", "n_children")
+
+
+def component_ancestry(spark: SparkSession, tables_dir: str, max_depth: int = 4) -> DataFrame:
+    """Upward SUB_OF paths of 0..max_depth steps from every mentioned component; no edge twice per path."""
+    leaves = (G.edge_table(gb.recall_graph(spark, tables_dir))
+              .unionByName(G.edge_table(gb.investigation_graph(spark, tables_dir)))
+              .filter(F.col("type") == "MENTIONS").select(F.col("dst").alias("leaf")).distinct())
+    sub = (G.edge_table(gb.component_hierarchy(spark, tables_dir)).filter(F.col("type") == "SUB_OF")
+           .select(F.col("src").alias("cur"), F.col("dst").alias("parent")).distinct())
+    name = lambda c: F.substring(c, 3, 1 << 20)
+    frontier = leaves.select("leaf", F.col("leaf").alias("cur"), F.array(name(F.col("leaf"))).alias("path"),
+                             F.array().cast("array<string>").alias("used"))
+    out = [frontier]
+    for _ in range(max_depth):
+        step = frontier.join(sub, "cur").withColumn("edge", F.concat_ws("->", "cur", "parent"))
+        step = step.filter(~F.array_contains("used", F.col("edge")))
+        frontier = step.select("leaf", F.col("parent").alias("cur"), F.concat("path", F.array(name(F.col("parent")))).alias("path"),
+                               F.concat("used", F.array("edge")).alias("used"))
+        out.append(frontier)
+    paths = reduce(DataFrame.unionByName, out)
+    return paths.select(name(F.col("leaf")).alias("leaf"), "path",
+                        (F.size("path") - 1).cast("int").alias("length")).distinct()
+
+
+def degree_centrality(spark: SparkSession, tables_dir: str, labels: list[str] | None = None,
+                      types: list[str] | None = None, k: int = 20) -> DataFrame:
+    labels = labels or ["Vehicle", "Recall", "Component"]
+    types = types or ["AFFECTED_BY", "CONCERNS"]
+    cohort = _cohort(spark, tables_dir)
+    nodes = G.node_table(cohort).filter(F.col("label").isin(labels)).select("id", "label")
+    e = G.edge_table(cohort).filter(F.col("type").isin(types))
+    e = (e.join(nodes.select(F.col("id").alias("src")), "src", "left_semi")
+         .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi"))
+    ends = e.select(F.explode(F.array("src", "dst")).alias("node_id"))
+    deg = ends.groupBy("node_id").agg(F.count(F.lit(1)).alias("degree"))
+    comps = nodes.filter(F.col("label") == "Component").select(F.col("id").alias("node_id"))
+    deg = deg.join(comps, "node_id", "left_semi")
+    return top_k(deg, k, [F.col("degree").desc(), F.col("node_id")]).select("node_id", "degree", F.col("rank").cast("int"))
+
+
+def louvain_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    from safetrace.operators.louvain import louvain
+    cohort = _cohort(spark, tables_dir)
+    e = G.edge_table(cohort).select("src", "dst")
+    return louvain(e), cohort
+
+
+def louvain_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Community of every cohort-graph node with the community count and the partition's modularity."""
+    from safetrace.operators.louvain import partition_modularity
+    comm, cohort = louvain_table(spark, tables_dir)
+    # isolated nodes (none in a cohort graph built from edges) would form singletons
+    nodes = G.node_table(cohort).select(F.col("id").alias("node_id")).distinct()
+    comm = nodes.join(comm, "node_id", "left").withColumn(
+        "community", F.coalesce(F.col("community"), F.xxhash64("node_id")))
+    q = partition_modularity(G.edge_table(cohort), comm)
+    n = comm.select("community").distinct().count()
+    return comm.select("node_id", "community", F.lit(n).cast("long").alias("n_communities"),
+                       F.lit(q).cast("double").alias("modularity"))
+
+
+def community_sizes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    comm = louvain_communities(spark, tables_dir)
+    labels = G.node_table(_cohort(spark, tables_dir)).select(F.col("id").alias("node_id"), "label")
+    sizes = (comm.join(labels, "node_id").groupBy("community")
+             .agg(F.count(F.lit(1)).alias("n_nodes"), F.count_if(F.col("label") == "Component").alias("n_components")))
+    parts = [top_k(sizes, k, [F.col(col).desc(), F.col("community")]).withColumn("by", F.lit(by))
+             for by, col in (("nodes", "n_nodes"), ("components", "n_components"))]
+    return parts[0].unionByName(parts[1]).select("by", "community", "n_nodes", F.col("n_components").cast("long"),
+                                                 F.col("rank").cast("int"))
+
+
+def community_subgraph(spark: SparkSession, tables_dir: str, community: int | None = None, limit: int = 500) -> DataFrame:
+    comm = louvain_communities(spark, tables_dir).select("node_id", "community")
+    if community is None:
+        sizes = comm.groupBy("community").count().orderBy(F.col("count").desc(), F.col("community")).first()
+        community = sizes["community"]
+    members = comm.filter(F.col("community") == community).select("node_id")
+    e = G.edge_table(_cohort(spark, tables_dir)).distinct()
+    inside = (e.join(members.select(F.col("node_id").alias("src")), "src", "left_semi")
+              .join(members.select(F.col("node_id").alias("dst")), "dst", "left_semi"))
+    n = inside.agg(F.count(F.lit(1)).alias("n_edges")).withColumn("__k", F.lit(1))
+    head = inside.orderBy("src", "dst", "type").limit(limit).withColumn("__k", F.lit(1))
+    return head.join(n, "__k").select(F.lit(community).cast("long").alias("community"), "src", "dst", "type", "n_edges")
+
+
+def _similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gb.similar_recalls(spark, tables_dir)
+
+
+def ego_network(spark: SparkSession, tables_dir: str, seed: str | None = None, years: tuple[int, int] | None = None,
+                limit: int = 100) -> DataFrame:
+    """SIMILAR_TO edges touching the seed or its in-range neighbours (two hops).
+
+    Without ``seed`` the campaign with the most SIMILAR_TO edges is used.
+    """
+    pairs = _similar(spark, tables_dir).select("a", "b")
+    sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    if seed is None:
+        top = sym.groupBy("a").count().orderBy(F.col("count").desc(), F.col("a")).first()
+        if top is None:
+            return spark.createDataFrame([], "a string, b string, n_edges bigint")
+        seed = top["a"]
+    nb = sym.filter(F.col("a") == seed).select(F.col("b").alias("node"))
+    if years is not None:
+        yrs = rc.valid_recalls(spark, tables_dir).select(F.col("campaign_no").alias("node"), "year")
+        nb = nb.join(yrs, "node").filter(F.col("year").between(years[0], years[1])).select("node")
+    n_set = nb.unionByName(spark.createDataFrame([(seed,)], "node string")).distinct()
+    touch = (pairs.join(n_set.select(F.col("node").alias("a")), "a", "left_semi")
+             .unionByName(pairs.join(n_set.select(F.col("node").alias("b")), "b", "left_semi")).distinct())
+    n = touch.agg(F.count(F.lit(1)).alias("n_edges")).withColumn("__k", F.lit(1))
+    head = touch.orderBy("a", "b").limit(limit).withColumn("__k", F.lit(1))
+    return head.join(n, "__k").select("a", "b", "n_edges")
+
+
+def filtered_neighborhood(spark: SparkSession, tables_dir: str, make: str | None = None, component: str | None = None,
+                          years: tuple[int, int] | None = None, limit: int = 250) -> DataFrame:
+    rec = rc.valid_recalls(spark, tables_dir)
+    if make is not None:
+        rec = rec.filter(F.col("make") == make)
+    if component is not None:
+        rec = rec.filter(F.lower("component").contains(component.lower()))
+    if years is not None:
+        rec = rec.filter(F.col("year").between(years[0], years[1]))
+    seeds = rec.select("campaign_no").orderBy("campaign_no").limit(limit)
+    pairs = _similar(spark, tables_dir).select("a", "b")
+    # at most ``limit`` seeds, so the broadcast side is bounded
+    sa = F.broadcast(seeds.select(F.col("campaign_no").alias("a"), F.lit(True).alias("sa")))
+    sb = F.broadcast(seeds.select(F.col("campaign_no").alias("b"), F.lit(True).alias("sb")))
+    touch = (pairs.join(sa, "a", "left_semi").unionByName(pairs.join(sb, "b", "left_semi")).distinct())
+    j = touch.join(sa, "a", "left").join(sb, "b", "left")
+    return j.select("a", "b", F.when(F.col("sa"), F.col("a")).otherwise(F.col("b")).alias("seed_end"))
+
+
+def default_display_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sim = gb.similar_edges(_similar(spark, tables_dir)).select("src", "dst")
+    rel = gb.link_investigations(spark, tables_dir).select("src", "dst")
+    aff = G.edge_table(_cohort(spark, tables_dir)).filter(F.col("type") == "AFFECTED_BY").select("src", "dst")
+    return sim.unionByName(rel).unionByName(aff)
+
+
+def prune_edges(edges: DataFrame, max_nodes: int = 220) -> DataFrame:
+    und = G.undirected(edges)
+    ends = und.select(F.col("a").alias("n"), F.col("b").alias("m")).unionByName(
+        und.select(F.col("b").alias("n"), F.col("a").alias("m")))
+    deg = ends.groupBy("n").agg(F.count_distinct("m").alias("degree"))
+    keep = top_k(deg, max_nodes, [F.col("degree").desc(), F.col("n")]).select("n", "degree")
+    # at most max_nodes rows: a bounded broadcast
+    ka = F.broadcast(keep.select(F.col("n").alias("a"), F.col("degree").alias("degree_a")))
+    kb = F.broadcast(keep.select(F.col("n").alias("b"), F.col("degree").alias("degree_b")))
+    return und.join(ka, "a").join(kb, "b").select("a", "b", "degree_a", "degree_b")
+
+
+def prune_by_degree(spark: SparkSession, tables_dir: str, max_nodes: int = 220) -> DataFrame:
+    return prune_edges(default_display_edges(spark, tables_dir), max_nodes)

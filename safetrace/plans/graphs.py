@@ -193,3 +193,39 @@ def similar_recalls(spark: SparkSession, tables_dir: str, tolerance: int = 1,
 def similar_edges(pairs: DataFrame) -> DataFrame:
     return pairs.select(G.recall_id(F.col("a")).alias("src"), F.lit("SIMILAR_TO").alias("type"),
                         G.recall_id(F.col("b")).alias("dst"))
+
+
+def complaint_elements(reps: DataFrame, split_path: bool = False) -> DataFrame:
+    """Complaint representative nodes ('C:' point id) with make, model and component edges."""
+    from safetrace.functions.text import clean_str
+    up = lambda c: clean_str(F.upper(F.col(c)))
+    r = reps.select(F.concat(F.lit("C:"), F.col("point_id")).alias("cid"), F.col("doc_id"),
+                    up("make").alias("make"), up("model").alias("model"), up("component").alias("component"))
+    comp = F.substring_index(F.col("component"), ":", -1) if split_path else F.col("component")
+    r = r.withColumn("xname", comp)
+    mk = r.filter(F.col("make").isNotNull())
+    md = mk.filter(F.col("model").isNotNull())
+    cx = r.filter(F.col("xname").isNotNull())
+    c = F.col("cid")
+    return G.union_elements([
+        G.nodes(r, c, "Complaint", F.col("doc_id")),
+        G.nodes(mk, G.make_id(F.col("make")), "Make", F.col("make")),
+        G.nodes(md, G.model_id(F.col("make"), F.col("model")), "Model", F.col("model")),
+        G.nodes(cx, G.component_id(F.col("xname")), "Component", F.col("xname")),
+        G.edges(mk, c, "OF_MAKE", G.make_id(F.col("make"))),
+        G.edges(md, c, "OF_MODEL", G.model_id(F.col("make"), F.col("model"))),
+        G.edges(cx, c, "MENTIONS", G.component_id(F.col("xname"))),
+    ])
+
+
+def complaint_representative_rows(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """k-means representatives with their passage payload and stable point id."""
+    from safetrace.plans import vectors as pvx
+    reps = pvx.kmeans_representatives(spark, tables_dir, k).select("vec_id")
+    pv = pvx.passages(spark, tables_dir, "complaint").select("vec_id", "doc_id", "make", "model", "component",
+                                                             "shard_idx", "row_in_shard")
+    return pvx.point_ids(pv.join(reps, "vec_id", "left_semi"))
+
+
+def complaint_graph(spark: SparkSession, tables_dir: str, k: int = 20, split_path: bool = False) -> DataFrame:
+    return complaint_elements(complaint_representative_rows(spark, tables_dir, k), split_path)

@@ -49,6 +49,7 @@ def normalized_recalls(raw: DataFrame) -> DataFrame:
         *level_columns(levels),
         strip_ws("RECORD_ID").try_cast("long").alias("record_no"),
         F.col("DESC_DEFECT"), F.col("CONEQUENCE_DEFECT"), F.col("CORRECTIVE_ACTION"),
+        F.col("MAKETXT").alias("raw_make"), F.col("MODELTXT").alias("raw_model"),
     )
 
 
