@@ -54,12 +54,14 @@ def encoder_udf(encoder, prefix: str = "", max_tokens: int | None = None):
 
     @pandas_udf(ArrayType(FloatType()))
     def encode(texts: pd.Series) -> pd.Series:
-        mask = texts.notna()
-        result = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-        if mask.any():
-            vecs = encoder.encode([prefix + t for t in texts[mask].tolist()])
-            result[mask] = list(vecs)
-        return result
+        values = texts.tolist()
+        present = [i for i, t in enumerate(values) if isinstance(t, str)]
+        out: list = [None] * len(values)
+        if present:
+            vecs = encoder.encode([prefix + values[i] for i in present])
+            for i, v in zip(present, vecs):
+                out[i] = v
+        return pd.Series(out, index=texts.index, dtype=object)
 
     return encode
 
