@@ -75,3 +75,13 @@ def investigation_documents(raw: DataFrame) -> DataFrame:
 
 def investigation_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation_documents(read_table(spark, tables_dir, "investigation_records"))
+
+
+def export_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Investigation documents as corpus records; ``out_dir`` gets JSON lines and Parquet."""
+    from safetrace.sources.corpus import corpus_records, write_corpus
+    docs = investigation_corpus(spark, tables_dir)
+    corpus = corpus_records(docs, "id", "text", ["make", "model", "year", "component", "campaign_no"])
+    if out_dir:
+        write_corpus(corpus, out_dir)
+    return corpus

@@ -157,3 +157,58 @@ def embed_texts_job(spark: SparkSession, tables_dir: str, encoder=None) -> DataF
     qs = embed_questions(spark, tables_dir, encoder).select(F.lit("query").alias("role"),
                                                              F.col("query_id").alias("key"), "text", "embedding")
     return rp.unionByName(qs)
+
+
+def _committed_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    import re
+
+    from safetrace.sources.versioned import committed_children
+    parts = committed_children(spark, root, re.compile(r"^part_"))
+    return spark.read.parquet(*[f"{root}/{p}" for p in parts]) if parts else None
+
+
+def embed_incremental(spark: SparkSession, chunks: DataFrame, store_root: str, encoder, prefix: str = "passage: ",
+                      max_tokens: int = 256, batch_rows: int = 50000) -> int:
+    """Encode chunks whose chunk_id is not yet stored; each bounded batch commits atomically.
+
+    A stop leaves every finished batch committed; the next run skips their ids.
+    Returns the number of rows added.
+    """
+    import math
+    import uuid
+
+    stored = _committed_parts(spark, store_root)
+    missing = chunks if stored is None else chunks.join(stored.select("chunk_id"), "chunk_id", "left_anti")
+    n = missing.count()
+    if n == 0:
+        return 0
+    n_batches = max(1, math.ceil(n / batch_rows))
+    run = uuid.uuid4().hex[:12]
+    for b in range(n_batches):
+        part = missing if n_batches == 1 else missing.filter(F.pmod(F.xxhash64("chunk_id"), F.lit(n_batches)) == b)
+        out = embed_texts(part.withColumn("text_hash", md5_text("text")), "text", encoder, prefix, max_tokens)
+        out.write.mode("errorifexists").parquet(f"{store_root}/part_{run}_{b:05d}")
+    return n
+
+
+def stored_passages(spark: SparkSession, store_root: str, shard_rows: int = 25000) -> DataFrame | None:
+    """The whole store with shard locators from each chunk's position in (id, chunk_idx) order."""
+    stored = _committed_parts(spark, store_root)
+    if stored is None:
+        return None
+    pos = dense_positions(stored, ["id", "chunk_idx"])
+    return pos.select("*", *shard_locator("position", shard_rows))
+
+
+def complaint_passages_incremental(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                                   encoder=None, batch_rows: int = 50000) -> DataFrame:
+    from safetrace.session import new_work_dir
+    root = store_root or new_work_dir(spark, "complaint_passages")
+    encoder = encoder or HashingEncoder(256)
+    chunks = chunk_wrapped(spark, tables_dir, 1200)
+    embed_incremental(spark, chunks, root, encoder, "passage: ", 256, batch_rows)
+    store = stored_passages(spark, root)
+    if store is None:
+        return spark.createDataFrame([], "chunk_id string, id string, chunk_idx int, text string, text_hash string, "
+                                         "embedding array<float>")
+    return store.select("chunk_id", "id", "chunk_idx", "text", "text_hash", "embedding")

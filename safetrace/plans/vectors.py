@@ -175,3 +175,21 @@ def gather_representatives(spark: SparkSession, tables_dir: str, k: int = 20) ->
     lsh = lsh_representatives(spark, tables_dir).select(locator_name("shard_idx", "row_in_shard").alias("name"))
     reps = km.unionByName(lsh, allowMissingColumns=True)
     return gather(reps, passages(spark, tables_dir, "complaint"))
+
+
+def collection_points(pv: DataFrame) -> DataFrame:
+    return pv.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), *PAYLOAD)
+
+
+def upsert_vector_collection(spark: SparkSession, tables_dir: str, source: str = "recall", mode: str = "upsert",
+                             collection_root: str | None = None, dim: int | None = DIM) -> DataFrame:
+    """Load one source's passages into a versioned collection and return the collection after the load.
+
+    Without ``collection_root`` a fresh collection is created under the
+    session's checkpoint folder.
+    """
+    from safetrace.session import new_work_dir
+    from safetrace.sources.collection import upsert_collection
+    root = collection_root or new_work_dir(spark, "collection")
+    result, _ = upsert_collection(spark, root, collection_points(passages(spark, tables_dir, source)), mode, dim)
+    return result
