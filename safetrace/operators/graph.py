@@ -14,17 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ELEMENT_COLUMNS = ["kind", "id", "label", "src", "dst", "name"]
-_NULL = F.lit(None).cast("string")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def nodes(df: DataFrame, id_: Column, label: str, name: Column) -> DataFrame:
     return df.select(F.lit("node").alias("kind"), id_.alias("id"), F.lit(label).alias("label"),
-                     _NULL.alias("src"), _NULL.alias("dst"), name.alias("name"))
+                     _null().alias("src"), _null().alias("dst"), name.alias("name"))
 
 
 def edges(df: DataFrame, src: Column, etype: str, dst: Column) -> DataFrame:
-    return df.select(F.lit("edge").alias("kind"), _NULL.alias("id"), F.lit(etype).alias("label"),
-                     src.alias("src"), dst.alias("dst"), _NULL.alias("name"))
+    return df.select(F.lit("edge").alias("kind"), _null().alias("id"), F.lit(etype).alias("label"),
+                     src.alias("src"), dst.alias("dst"), _null().alias("name"))
 
 
 def union_elements(parts: list[DataFrame]) -> DataFrame:

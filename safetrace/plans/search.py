@@ -155,14 +155,16 @@ def ask_complaints(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFra
     return _rank(det, "cmplid").select("query_id", "cmplid", "score", "rank", "make", "model", "year", "component")
 
 
-FACETS = {"make": (F.col("make"), 10), "model": (F.col("model"), 10), "component": (F.col("component"), 10),
-          "make_component": (F.when(F.col("make").isNotNull() & F.col("component").isNotNull(),
-                                    F.concat_ws(" | ", "make", "component")), 15)}
+def _facets() -> dict:
+    """Facet name to (value expression, how many values to keep)."""
+    return {"make": (F.col("make"), 10), "model": (F.col("model"), 10), "component": (F.col("component"), 10),
+            "make_component": (F.when(F.col("make").isNotNull() & F.col("component").isNotNull(),
+                                      F.concat_ws(" | ", "make", "component")), 15)}
 
 
 def facets(answers: DataFrame) -> DataFrame:
     items = F.array(*[F.struct(F.lit(name).alias("facet"), expr.cast("string").alias("value"))
-                      for name, (expr, _) in FACETS.items()])
+                      for name, (expr, _) in _facets().items()])
     vals = (answers.select("query_id", F.explode(items).alias("f")).select("query_id", "f.*")
             .filter(F.col("value").isNotNull() & (F.trim("value") != "")))
     counts = vals.groupBy("query_id", "facet", "value").agg(F.count(F.lit(1)).alias("hits"))
