@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safetrace.functions import sql_text as S
 from safetrace.functions.names import clean_vin
 from safetrace.functions.parse import parse_flag, parse_number, parse_year, parse_ymd
 from safetrace.functions.text import char_len, clean_narrative, clean_str, strip_ws
@@ -122,6 +123,17 @@ def _scope_rules(fail_year: int | None) -> list[tuple[str, Column]]:
     return rules
 
 
+# Reference SQL: scope rules in order (no failure-year filter).
+COMPLAINT_SCOPE_REPORT_SQL = f"""
+WITH f AS (SELECT coalesce({S.strip('YEARTXT')} = '9999', false) AS r1,
+                  coalesce({S.upper(S.strip('PROD_TYPE'))} IN ('E', ''), true) AS r2 FROM complaint_records),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE r1) AS y, count(*) FILTER (WHERE NOT r1 AND r2) AS p FROM f)
+SELECT 'year_9999' AS rule, total AS rows_before, y AS rows_removed FROM a
+UNION ALL SELECT 'product_type', total - y, p FROM a
+UNION ALL SELECT 'fail_year', total - y - p, 0 FROM a
+UNION ALL SELECT 'kept', total - y - p, 0 FROM a"""
+
+
 def complaint_scope_report(spark: SparkSession, tables_dir: str,
                            fail_year: int | None = None) -> DataFrame:
     """Rows removed by each scope rule in order, then the kept count; one pass over the raw rows."""

@@ -93,6 +93,16 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "encoder_runs")
 
 
+# Reference SQL: best run per encoder with the storage estimate filled.
+BEST_RUN_PER_MODEL_SQL = """
+WITH r AS (SELECT * REPLACE (coalesce(est_store_mb, n_docs * dim * 4 / 1048576.0) AS est_store_mb) FROM encoder_runs)
+SELECT model, task, device, hit_rate_at_10, mrr_at_10, ndcg_at_10, embed_time_s, index_build_s, load_time_s,
+       lat_p50_ms, lat_p95_ms, est_store_mb, n_queries, n_docs, dim
+FROM (SELECT *, row_number() OVER (PARTITION BY model ORDER BY ndcg_at_10 DESC NULLS LAST, mrr_at_10 DESC NULLS LAST,
+                                   hit_rate_at_10 DESC NULLS LAST, embed_time_s ASC NULLS LAST) AS rn FROM r)
+WHERE rn = 1"""
+
+
 def best_runs(r: DataFrame) -> DataFrame:
     """Best run per model by nDCG, MRR, hit rate (nulls lowest), then fastest embedding."""
     store = F.coalesce(F.col("est_store_mb"), F.col("n_docs") * F.col("dim") * 4 / F.lit(1048576.0))

@@ -13,6 +13,19 @@ from safetrace.plans import graphs as gb
 from safetrace.plans import recalls as rc
 
 
+# Reference SQL: top 20 components and vehicle cohorts by distinct recalls.
+RECALL_COUNTS_SQL = f"""
+WITH n AS ({rc._RECALL_ROWS_SQL}),
+v AS (SELECT * FROM n WHERE campaign_no IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL),
+c AS (SELECT 'component' AS "by", 'X:' || lv[1] AS node_id, count(DISTINCT campaign_no) AS n_recalls
+      FROM v WHERE lv[1] IS NOT NULL GROUP BY 2
+      UNION ALL
+      SELECT 'vehicle', 'V:' || make || '|' || model || '|' || CAST(year AS VARCHAR), count(DISTINCT campaign_no)
+      FROM v GROUP BY 2)
+SELECT "by", node_id, n_recalls, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY "by" ORDER BY n_recalls DESC, node_id) AS rank FROM c) WHERE rank <= 20"""
+
+
 def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gb.cohort_graph(spark, tables_dir)
 

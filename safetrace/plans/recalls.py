@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safetrace.functions import sql_text as S
 from safetrace.functions.hierarchy import compact_levels, deepest_level, level_columns
 from safetrace.functions.names import component_group, main_standard
 from safetrace.functions.parse import parse_number, parse_year, parse_ymd
@@ -24,6 +25,38 @@ RECALL_COLUMNS = ["campaign_no", "make", "model", "year", "component", "recall_d
 REQUIRED = ["campaign_no", "make", "model", "comp_l1"]
 RECALL_YEAR_FLOOR = 1950
 
+_N = S.norm_key
+# Normalized recall rows as a DuckDB relation (shared by the reference SQL below).
+_RECALL_ROWS_SQL = f"""
+SELECT {_N('CAMPNO')} AS campaign_no, {_N('MAKETXT')} AS make, {_N('MODELTXT')} AS model,
+       {S.year('YEARTXT', 1950)} AS year, {_N('COMPNAME')} AS component, {S.ymd('RCDATE')} AS recall_date,
+       {_N('DESC_DEFECT', True)} AS subject, {_N('CONEQUENCE_DEFECT', True)} AS consequence,
+       {S.compact_levels('COMPNAME')} AS lv, TRY_CAST({S.strip('RECORD_ID')} AS BIGINT) AS record_no
+FROM recall_records"""
+
+# Reference SQL: one validated row per campaign.
+INGEST_RECALLS_SQL = f"""
+WITH n AS ({_RECALL_ROWS_SQL}),
+c AS (SELECT *, row_number() OVER (PARTITION BY campaign_no ORDER BY recall_date IS NULL DESC, recall_date DESC,
+                                   record_no DESC, subject DESC, lv DESC) AS rn FROM n)
+SELECT campaign_no, make, model, year, coalesce(component, lv[1]) AS component, recall_date, subject, consequence,
+       lv[1] AS comp_l1, lv[2] AS comp_l2, lv[3] AS comp_l3, lv[4] AS comp_l4, lv[5] AS comp_l5
+FROM c WHERE rn = 1 AND campaign_no IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND lv[1] IS NOT NULL"""
+
+# Reference SQL: distinct complete vehicles.
+VEHICLE_DIMENSION_SQL = f"""
+SELECT DISTINCT make || '|' || model || '|' || CAST(year AS VARCHAR) AS mmy_id, make, model, year
+FROM ({_RECALL_ROWS_SQL}) WHERE make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL"""
+
+# Reference SQL: distinct identifier tuples.
+ID_CROSSWALK_SQL = f"""
+SELECT DISTINCT {S.blank_null(S.upper(S.strip('CAMPNO')))} AS campaign_no,
+       {S.blank_null(S.upper(S.strip('MFGCAMPNO')))} AS mfg_campaign_no,
+       {S.blank_null(S.upper(S.strip('RCL_CMPT_ID')))} AS component_record_id
+FROM recall_records
+WHERE coalesce({S.blank_null(S.strip('CAMPNO'))}, {S.blank_null(S.strip('MFGCAMPNO'))},
+               {S.blank_null(S.strip('RCL_CMPT_ID'))}) IS NOT NULL"""
+
 
 def apply_positional_schema(df: DataFrame, names: list[str] = RECALL_FIELDS,
                             keep: tuple[str, ...] = ("source_file",)) -> DataFrame:

@@ -25,6 +25,21 @@ DIM = 256
 HIT_COLUMNS = ["query_id", "rank", "vec_id", "doc_id", "chunk_idx", "score"]
 
 
+# Reference SQL: top 15 passages per question by cosine under its filters.
+KNN_SEARCH_SQL = """
+WITH q AS (SELECT query_id, coalesce(source_type, 'recall') AS st, make AS qmake, year AS qyear, embedding AS qv
+           FROM questions),
+p AS (SELECT * FROM passage_vectors
+      WHERE embedding IS NOT NULL AND len(embedding) = 256 AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+        AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL))),
+s AS (SELECT query_id, vec_id, doc_id, chunk_idx,
+             list_dot_product(qv::DOUBLE[], embedding::DOUBLE[])
+               / (sqrt(list_dot_product(qv::DOUBLE[], qv::DOUBLE[])) * sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[]))) AS score
+      FROM q JOIN p ON p.source = q.st AND (q.qmake IS NULL OR p.make = q.qmake) AND (q.qyear IS NULL OR p.year = q.qyear))
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, doc_id, chunk_idx, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s) WHERE rank <= 15"""
+
+
 def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "questions")
     return q.withColumn("source_type", F.coalesce(F.col("source_type"), F.lit("recall")))

@@ -26,6 +26,26 @@ def valid_passages(spark: SparkSession, tables_dir: str, source: str | None = No
     return passages(spark, tables_dir, source).filter(V.is_valid_vector("embedding", DIM, nonzero))
 
 
+# Reference SQL: per-shard audit plus the totals row.
+SHARD_AUDIT_SQL = """
+WITH p AS (SELECT shard_idx, row_in_shard, embedding,
+                  CASE WHEN embedding IS NOT NULL THEN len(embedding) END AS d,
+                  CASE WHEN embedding IS NOT NULL THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) END AS nrm
+           FROM passage_vectors),
+s AS (SELECT shard_idx, count(*) AS rows, min(d) AS min_dim, max(d) AS max_dim,
+             count(*) FILTER (WHERE embedding IS NULL) AS null_vectors,
+             count(*) FILTER (WHERE embedding IS NOT NULL AND abs(nrm - 1) > 0.001) AS bad_norm,
+             count(DISTINCT row_in_shard) = count(*) AND min(row_in_shard) = 0 AND max(row_in_shard) = count(*) - 1
+               AND count(row_in_shard) = count(*) AS locators_ok
+      FROM p GROUP BY shard_idx),
+t AS (SELECT *, locators_ok AND null_vectors = 0 AND min_dim = 256 AND max_dim = 256 AS complete FROM s)
+SELECT CAST(shard_idx AS INTEGER) AS shard_idx, rows, CAST(min_dim AS INTEGER) AS min_dim, CAST(max_dim AS INTEGER) AS max_dim,
+       null_vectors, bad_norm, locators_ok, complete, CAST(NULL AS INTEGER) AS next_shard FROM t
+UNION ALL
+SELECT NULL, sum(rows), min(min_dim), max(max_dim), sum(null_vectors), sum(bad_norm), bool_and(locators_ok),
+       bool_and(complete), CAST(max(shard_idx) + 1 AS INTEGER) FROM t"""
+
+
 def shard_audit(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataFrame:
     """Per shard: rows, dimensions, missing and off-norm vectors, locator agreement; then totals."""
     pv = passages(spark, tables_dir).select("shard_idx", "row_in_shard", "embedding")
