@@ -183,3 +183,60 @@ def pareto(best: DataFrame) -> DataFrame:
 
 def pareto_front(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pareto(best_run_per_model(spark, tables_dir))
+
+
+def default_encoders() -> list:
+    from safetrace.operators.embedding import HashingEncoder
+    return [HashingEncoder(256, name="hashing-256"), HashingEncoder(128, name="hashing-128"),
+            HashingEncoder(64, name="hashing-64")]
+
+
+def evaluate_encoder(spark: SparkSession, tables_dir: str, encoder, n_queries: int = 1500, k: int = 10,
+                     seed: int = 42) -> dict:
+    """Embed recall passages with ``encoder`` and score recall-to-recall retrieval on a seeded sample."""
+    from safetrace.operators import vectors as V
+    from safetrace.operators.embedding import embed_texts
+    from safetrace.plans.passages import recall_chunks
+    docs = rc.recall_documents(spark, tables_dir)
+    chunks = recall_chunks(docs).select("chunk_id", "id", "text")
+    t0 = time.time()
+    emb = embed_texts(chunks, "text", encoder).select("chunk_id", "id", "embedding")
+    emb = emb.checkpoint()
+    embed_time = time.time() - t0
+    n_docs = emb.count()
+    sample = emb.orderBy(F.xxhash64(F.lit(seed), F.col("chunk_id")), "chunk_id").limit(n_queries)
+    qs = sample.select(F.col("chunk_id").alias("query_id"), "embedding")
+    t1 = time.time()
+    hits = V.knn_topk(qs, emb, k=k, dim=int(encoder.dim), query_id="query_id", query_vec="embedding",
+                      corpus_vec="embedding", corpus_id="chunk_id", payload=["id"], metric="dot")
+    hits = hits.filter(F.col("query_id") != F.col("chunk_id")).select(
+        "query_id", F.split("query_id", "::")[0].alias("query_doc"), F.col("id").alias("doc_id"), "rank")
+    m = metrics(hits, qrels(docs)).first()
+    search_time = time.time() - t1
+    n_q = m["queries"] or 0
+    lat = 1000.0 * search_time / max(min(n_queries, n_docs), 1)
+    return {"model": encoder.name, "task": "recall_to_recall", "device": "cpu", "hit_rate_at_10": m["hit_rate"],
+            "mrr_at_10": m["mrr"], "ndcg_at_10": m["ndcg"], "embed_time_s": embed_time, "index_build_s": 0.0,
+            "load_time_s": 0.0, "lat_p50_ms": lat, "lat_p95_ms": lat,
+            "est_store_mb": n_docs * int(encoder.dim) * 4 / 1048576.0, "n_queries": n_q, "n_docs": n_docs,
+            "dim": int(encoder.dim)}
+
+
+def compare_encoders(spark: SparkSession, tables_dir: str, encoders: list | None = None) -> DataFrame:
+    """Evaluation runs for encoders not yet in encoder_runs; a failing encoder yields a row of nulls."""
+    from safetrace.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    done = {r["model"] for r in runs(spark, tables_dir).select("model").distinct().collect()}
+    rows = []
+    for enc in encoders or default_encoders():
+        if enc.name in done:
+            continue
+        try:
+            rows.append(evaluate_encoder(spark, tables_dir, enc))
+        except Exception:  # one encoder failing must not stop the others
+            rows.append({"model": enc.name, "task": "recall_to_recall", "device": "cpu",
+                         "dim": int(getattr(enc, "dim", 0))})
+    schema = ("model string, task string, device string, hit_rate_at_10 double, mrr_at_10 double, ndcg_at_10 double, "
+              "embed_time_s double, index_build_s double, load_time_s double, lat_p50_ms double, lat_p95_ms double, "
+              "est_store_mb double, n_queries bigint, n_docs bigint, dim bigint")
+    return spark.createDataFrame([tuple(r.get(c) for c in RUN_COLUMNS) for r in rows], schema)
