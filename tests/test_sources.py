@@ -75,3 +75,24 @@ def test_corpus_round_trip(spark, scratch):
     text = "".join(open(os.path.join(f"{scratch}/jsonl", f)).read()
                    for f in os.listdir(f"{scratch}/jsonl") if f.endswith(".json"))
     assert '"comp":null' in text
+
+
+def test_vector_shard_import_skips_bad_shards(spark, scratch):
+    import numpy as np
+
+    from safetrace.sources.vector_shards import import_shards
+    good = np.arange(12, dtype="<f4").reshape(3, 4)
+    spark.createDataFrame([(f"d{i}",) for i in range(3)], "doc_id string").coalesce(1) \
+        .write.parquet(f"{scratch}/m0")
+    spark.createDataFrame([("x",), ("y",)], "doc_id string").coalesce(1).write.parquet(f"{scratch}/m1")
+    for src, dst in [("m0", "emb_meta_0000.parquet"), ("m1", "emb_meta_0001.parquet")]:
+        f = [x for x in os.listdir(f"{scratch}/{src}") if x.endswith(".parquet")][0]
+        os.link(f"{scratch}/{src}/{f}", f"{scratch}/{dst}")
+    with open(f"{scratch}/emb_0000.f32", "wb") as fh:
+        fh.write(good.tobytes())
+    with open(f"{scratch}/emb_0001.f32", "wb") as fh:
+        fh.write(b"\x00" * 20)  # 20 bytes cannot hold 2 float32 rows of equal width
+    table, report = import_shards(spark, scratch)
+    rows = sorted(table.collect(), key=lambda r: r["row_in_shard"])
+    assert [r["doc_id"] for r in rows] == ["d0", "d1", "d2"] and rows[2]["embedding"] == [8.0, 9.0, 10.0, 11.0]
+    assert {r["shard_idx"]: r["status"] for r in report.collect()} == {0: "ok", 1: "size mismatch"}
