@@ -84,8 +84,31 @@ def nfkc(s: pd.Series) -> pd.Series:
 
 def clean_narrative(c: Column | str) -> Column:
     """Complaint narrative: <br> to space, other tags deleted, NFKC, collapse, blank null."""
-    c = F.regexp_replace(F.regexp_replace(col_(c), BR_TAG, " "), TAG, "")
-    return blank_null(squish(nfkc(c)))
+    return finish_narrative(nfkc(strip_narrative_tags(c)))
+
+
+def strip_narrative_tags(c: Column | str) -> Column:
+    return F.regexp_replace(F.regexp_replace(col_(c), BR_TAG, " "), TAG, "")
+
+
+def finish_narrative(c: Column | str) -> Column:
+    return blank_null(squish(c))
+
+
+NON_ASCII = "[^\\x00-\\x7F]"
+
+
+def with_clean_narrative(df, name: str):
+    """Replace column ``name`` by its cleaned narrative, sending only non-ASCII rows through NFKC.
+
+    NFKC leaves ASCII text unchanged, so ASCII rows stay in the JVM and only
+    the rest cross to Python; the two row sets are disjoint and unioned back.
+    """
+    pre = df.withColumn(name, strip_narrative_tags(name))
+    needs = F.coalesce(F.col(name).rlike(NON_ASCII), F.lit(False))
+    ascii_rows = pre.filter(~needs).withColumn(name, finish_narrative(name))
+    other_rows = pre.filter(needs).withColumn(name, finish_narrative(nfkc(F.col(name))))
+    return ascii_rows.unionByName(other_rows)
 
 
 def clean_document_text(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from safetrace.functions import sql_text as S
 from safetrace.functions.names import clean_vin
 from safetrace.functions.parse import parse_flag, parse_number, parse_year, parse_ymd
-from safetrace.functions.text import char_len, clean_narrative, clean_str, strip_ws
+from safetrace.functions.text import char_len, clean_str, strip_ws, with_clean_narrative
 from safetrace.plans.schemas import (COMPLAINT_DATES, COMPLAINT_FIELDS, COMPLAINT_FLAGS,
                                      COMPLAINT_NUMBERS)
 from safetrace.sources.tables import read_table
@@ -35,7 +35,7 @@ def typed_field(name: str) -> Column:
     if name == "VIN":
         return clean_vin(name)
     if name == "CDESCR":
-        return clean_narrative(name)
+        return F.col(name)
     return clean_str(name)
 
 
@@ -45,6 +45,7 @@ def type_complaints(raw: DataFrame) -> DataFrame:
     fields = [typed_field(f).alias(f) if f in present else F.lit(None).alias(f) for f in COMPLAINT_FIELDS]
     extras = [F.col(c) for c in raw.columns if c not in COMPLAINT_FIELDS and c not in META_COLUMNS]
     typed = raw.select(*fields, *[F.col(c) for c in META_COLUMNS if c in present], *extras)
+    typed = with_clean_narrative(typed, "CDESCR")
     cols = typed.columns
     at = cols.index("ingested_at") + 1 if "ingested_at" in cols else len(cols)
     return typed.select(*cols[:at], char_len("CDESCR").alias("cdescr_len"), *cols[at:])
