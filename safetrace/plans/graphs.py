@@ -161,6 +161,17 @@ def cohort_graph(spark: SparkSession, tables_dir: str, full_path: bool = False)
     return cohort_elements(cohort_rows(rc.load_raw_recalls(spark, tables_dir), full_path))
 
 
+# Reference SQL: undirected SIMILAR_TO pairs at tolerance 1.
+SIMILAR_RECALLS_SQL = f"""
+WITH v AS ({rc.INGEST_RECALLS_SQL}),
+p AS (SELECT a.campaign_no AS a, b.campaign_no AS b,
+             CASE WHEN a.make IS NOT NULL AND a.model IS NOT NULL AND a.make = b.make AND a.model = b.model
+                  THEN 0 ELSE 1 END AS pri
+      FROM v a JOIN v b ON a.campaign_no < b.campaign_no AND abs(a.year - b.year) <= 1
+       AND ((a.make = b.make AND a.model = b.model) OR a.component = b.component))
+SELECT a, b, CASE WHEN min(pri) = 0 THEN 'make_model' ELSE 'component' END AS reason FROM p GROUP BY a, b"""
+
+
 def similar_pairs(valid: DataFrame, tolerance: int = 1) -> DataFrame:
     """Unordered campaign pairs within ``tolerance`` model years sharing make+model or component.
 

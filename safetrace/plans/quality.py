@@ -78,6 +78,23 @@ KEY_CHECKS = {
 }
 
 
+def _key_audit_sql() -> str:
+    from safetrace.functions import sql_text as S
+    parts = []
+    for table, (required, unique) in KEY_CHECKS.items():
+        for c in dict.fromkeys(required + unique):
+            shared = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE {c} IS NOT NULL "
+                      f"GROUP BY {S.strip(c)} HAVING count(*) > 1))" if c in unique else "CAST(NULL AS BIGINT)")
+            parts.append(f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+                         f"count(*) FILTER (WHERE {c} IS NOT NULL AND {S.strip(c)} = '') AS n_blank, "
+                         f"{shared} AS n_shared FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL: key null/blank counts and rows sharing unique keys.
+KEY_AUDIT_SQL = _key_audit_sql()
+
+
 def shared_key_rows(raw: DataFrame, column: str) -> DataFrame:
     """All rows whose trimmed ``column`` value occurs on more than one row."""
     key = strip_ws(column)

@@ -58,6 +58,44 @@ WHERE coalesce({S.blank_null(S.strip('CAMPNO'))}, {S.blank_null(S.strip('MFGCAMP
                {S.blank_null(S.strip('RCL_CMPT_ID'))}) IS NOT NULL"""
 
 
+# Reference SQL: campaign rollup over all raw rows.
+RECALL_CAMPAIGN_ROLLUP_SQL = f"""
+WITH r AS (
+  SELECT {S.strip('CAMPNO')} AS campaign_no, TRY_CAST({S.strip('RECORD_ID')} AS BIGINT) AS record_no,
+         CASE WHEN regexp_matches({S.strip('POTAFF')}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+              THEN TRY_CAST({S.strip('POTAFF')} AS DOUBLE) END AS units,
+         {S.ymd('BGMAN')} AS bgman, {S.ymd('ENDMAN')} AS endman, {S.year('YEARTXT', 1950)} AS year,
+         {S.ymd('RCDATE')} AS rcdate, {S.ymd('ODATE')} AS odate, {S.ymd('DATEA')} AS datea,
+         {S.blank_null(S.strip('MAKETXT'))} AS make, {S.blank_null(S.strip('MODELTXT'))} AS model,
+         {S.blank_null(S.strip('COMPNAME'))} AS component, {S.blank_null(S.strip('MFGNAME'))} AS mfgname,
+         {S.blank_null(S.strip('RCLTYPECD'))} AS type, {S.blank_null(S.strip('FMVSS'))} AS fmvss
+  FROM recall_records)
+SELECT campaign_no, max(units) AS units, count(DISTINCT units) AS units_values, count(*) AS rows,
+       min(bgman) AS begin_mfg, max(endman) AS end_mfg, max(year) AS year, min(rcdate) AS recall_date,
+       min(odate) AS open_date, min(datea) AS received_date,
+       arg_min(make, (record_no, make)) FILTER (WHERE make IS NOT NULL) AS make,
+       arg_min(model, (record_no, model)) FILTER (WHERE model IS NOT NULL) AS model,
+       arg_min(component, (record_no, component)) FILTER (WHERE component IS NOT NULL) AS component,
+       arg_min(mfgname, (record_no, mfgname)) FILTER (WHERE mfgname IS NOT NULL) AS mfgname,
+       arg_min(type, (record_no, type)) FILTER (WHERE type IS NOT NULL) AS type,
+       arg_min(fmvss, (record_no, fmvss)) FILTER (WHERE fmvss IS NOT NULL) AS fmvss
+FROM r GROUP BY campaign_no"""
+
+_CONSISTENCY_VALUES = " UNION ALL ".join(
+    f"SELECT k, '{f}' AS field, {S.blank_null(S.squish(S.upper(f)))} AS value FROM base" for f in
+    ["MAKETXT", "MODELTXT", "YEARTXT", "COMPNAME", "MFGNAME", "RCDATE", "ODATE", "POTAFF", "DESC_DEFECT",
+     "CONEQUENCE_DEFECT"])
+
+# Reference SQL: campaigns whose rows disagree on a campaign-level field.
+GROUP_CONSISTENCY_SQL = f"""
+WITH base AS (SELECT *, {S.blank_null(S.upper(S.strip('CAMPNO')))} AS k FROM recall_records),
+v AS ({_CONSISTENCY_VALUES}),
+m AS (SELECT field, k, count(DISTINCT value) AS n_values FROM v WHERE value IS NOT NULL GROUP BY field, k
+      HAVING count(DISTINCT value) > 1),
+n AS (SELECT k, count(*) AS n_rows FROM base GROUP BY k)
+SELECT field, m.k AS campaign_no, n_values, n_rows FROM m JOIN n ON m.k IS NOT DISTINCT FROM n.k"""
+
+
 def apply_positional_schema(df: DataFrame, names: list[str] = RECALL_FIELDS,
                             keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Name the first ``len(names)`` columns by position; later ones become EXTRA_<n>."""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from safetrace.plans import complaints, evaluation, graph_queries, recalls, search, vectors
+from safetrace.plans import complaints, evaluation, graph_queries, graphs, quality, recalls, search, vectors
 
 CASES = {
     "ingest_recalls": (recalls.INGEST_RECALLS_SQL, recalls.ingest_recalls),
@@ -19,6 +19,10 @@ CASES = {
     "best_run_per_model": (evaluation.BEST_RUN_PER_MODEL_SQL, evaluation.best_run_per_model),
     "shard_audit": (vectors.SHARD_AUDIT_SQL, vectors.shard_audit),
     "knn_search": (search.KNN_SEARCH_SQL, search.knn_search),
+    "recall_campaign_rollup": (recalls.RECALL_CAMPAIGN_ROLLUP_SQL, recalls.recall_campaign_rollup),
+    "group_consistency": (recalls.GROUP_CONSISTENCY_SQL, recalls.group_consistency),
+    "similar_recalls": (graphs.SIMILAR_RECALLS_SQL, graphs.similar_recalls),
+    "key_audit": (quality.KEY_AUDIT_SQL, quality.key_audit),
 }
 
 
@@ -38,20 +42,26 @@ def canon(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+FOLDERS = ["sf0.01", "odd"]
+
+
+def duck_for(folder):
     con = duckdb.connect()
-    for f in glob.glob(os.path.join(sf001, "*.parquet")):
+    for f in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
     return con
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, duck, name):
+def test_matches_reference_sql(spark, data_root, name, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"{folder} tables not present")
     sql, job = CASES[name]
-    expect = canon(duck.execute(sql).fetchall())
-    df = job(spark, sf001)
+    expect = canon(duck_for(path).execute(sql).fetchall())
+    df = job(spark, path)
     got = canon(df.collect())
     assert len(got) == len(expect)
     assert got == expect
