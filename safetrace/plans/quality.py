@@ -220,11 +220,14 @@ def category_codes(df: DataFrame, cols: list[str] = CATEGORICAL) -> DataFrame:
     w_sorted = Window.partitionBy("column").orderBy("value")
     sorted_codes = sorted_part.select("column", "value", (F.row_number().over(w_sorted) - 1).alias("code"), "mode")
     ranked = c.filter(F.col("mode") != "sorted")
-    w_freq = Window.partitionBy("column").orderBy(F.col("cnt").desc(), F.col("value"))
-    nonnull = ranked.filter(F.col("value").isNotNull()).withColumn("r", F.row_number().over(w_freq) - 1)
+    nonnull = ranked.filter(F.col("value").isNotNull())
+    # only the 20 (or 10) most frequent values per column get a rank; a per-task group
+    # limit keeps the ranking window small even for columns with many distinct values
     limit = F.when(F.col("mode") == "top20", 20).otherwise(10)
-    freq_codes = nonnull.select("column", "value", F.when(F.col("r") < limit, F.col("r")).otherwise(-1).alias("code"),
-                                "mode")
+    top = (top_k(nonnull, 20, [F.col("cnt").desc(), F.col("value")], partition=["column"])
+           .filter(F.col("rank") <= limit).select("column", "value", (F.col("rank") - 1).alias("r")))
+    freq_codes = (nonnull.join(top, ["column", "value"], "left")
+                  .select("column", "value", F.coalesce(F.col("r"), F.lit(-1)).alias("code"), "mode"))
     null_codes = ranked.filter(F.col("value").isNull()).select("column", "value", F.lit(-1).alias("code"), "mode")
     return (sorted_codes.unionByName(freq_codes).unionByName(null_codes)
             .select("column", "value", F.col("code").cast("int"), "mode"))

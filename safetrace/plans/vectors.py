@@ -175,7 +175,7 @@ def gather(reps: DataFrame, pv: DataFrame) -> DataFrame:
     cols = set(reps.columns)
     r = reps.select(*[(F.col(c) if c in cols else F.lit(None).cast(t)).alias(c)
                       for c, t in [("vec_id", "long"), ("doc_id", "string"), ("text_hash", "string"),
-                                   ("name", "string")]]).withColumn("__rid", F.monotonically_increasing_id())
+                                   ("name", "string")]])
     by_hash = (pv.groupBy("doc_id", "text_hash").agg(F.min("vec_id").alias("__vh")))
     by_loc = pv.select(F.col("shard_idx").alias("__s"), F.col("row_in_shard").alias("__r"),
                        F.col("vec_id").alias("__vl"))

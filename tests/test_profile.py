@@ -58,3 +58,13 @@ def test_box_stats(spark):
     r = P.box_stats(df, "v", "g").first()
     assert (r["q1"], r["median"], r["q3"], r["lower_whisker"], r["upper_whisker"]) == (2.0, 3.0, 4.0, 1.0, 4.0)
     assert not math.isnan(r["n"])
+
+
+def test_category_code_modes(spark):
+    from safetrace.plans.quality import category_codes
+    rows = [(f"v{i % 150:03d}", "b" if i % 3 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "wide string, narrow string")
+    codes = {(r["column"], r["value"]): (r["code"], r["mode"]) for r in category_codes(df, ["wide", "narrow"]).collect()}
+    assert codes[("narrow", "b")] == (0, "sorted") and codes[("narrow", "nan")] == (1, "sorted")
+    assert codes[("wide", "v000")] == (0, "top20") and codes[("wide", "v019")] == (19, "top20")
+    assert codes[("wide", "v020")] == (-1, "top20")
