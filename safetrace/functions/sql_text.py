@@ -43,3 +43,16 @@ def ymd(e: str) -> str:
 def compact_levels(e: str) -> str:
     parts = f"list_transform(string_split({e}, ':'), lambda p: {norm_key('p')})"
     return f"list_filter({parts}, lambda p: p IS NOT NULL AND p <> 'NONE')[1:5]"
+
+
+def norm_plain(e: str) -> str:
+    v = squish(upper(e))
+    return f"(CASE WHEN {v} <> '' AND {v} NOT IN ('NAN', 'NONE', 'NULL') THEN {v} END)"
+
+
+def lenient_date(e: str) -> str:
+    t = strip(e)
+    d8 = f"regexp_extract({t}, '([0-9]{{8}})', 1)"
+    return (f"coalesce(CASE WHEN {d8} <> '' THEN CAST(try_strptime({d8}, '%Y%m%d') AS DATE) END, "
+            f"CASE WHEN regexp_matches({t}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END, "
+            f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END)")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safetrace.functions import sql_text as S
 from safetrace.functions.hierarchy import level_columns, remainder_levels
 from safetrace.functions.parse import parse_date_lenient, parse_year
 from safetrace.functions.text import clean_document_text, norm_plain
@@ -16,6 +17,22 @@ INVESTIGATION_COLUMNS = ["action_no", "make", "model", "year", "component", "mfr
                          "close_date", "subject", "summary", "campaign_no"] + LEVELS
 REQUIRED = ["action_no", "component"]
 
+_P = S.norm_plain
+# Reference SQL: typed investigation rows with five remainder levels, valid rows only.
+INGEST_INVESTIGATIONS_SQL = f"""
+WITH n AS (
+  SELECT {_P('ACTION_NUMBER')} AS action_no, {_P('MAKE')} AS make, {_P('MODEL')} AS model, {S.year('YEAR', 1949)} AS year,
+         {_P('COMPNAME')} AS component, {_P('MFR_NAME')} AS mfr_name, {S.lenient_date('ODATE')} AS open_date,
+         {S.lenient_date('CDATE')} AS close_date, {_P('SUBJECT')} AS subject, {_P('SUMMARY')} AS summary,
+         {_P('CAMPNO')} AS campaign_no FROM investigation_records),
+l AS (SELECT *, list_transform(CASE WHEN len(string_split(component, ':')) <= 5 THEN string_split(component, ':')
+              ELSE list_append(string_split(component, ':')[1:4],
+                               array_to_string(string_split(component, ':')[5:], ':')) END,
+              lambda p: nullif({S.strip('p')}, '')) AS lv FROM n)
+SELECT action_no, make, model, year, component, mfr_name, open_date, close_date, subject, summary, campaign_no,
+       lv[1] AS comp_l1, lv[2] AS comp_l2, lv[3] AS comp_l3, lv[4] AS comp_l4, lv[5] AS comp_l5
+FROM l WHERE action_no IS NOT NULL AND component IS NOT NULL"""
+
 
 def normalized_investigations(raw: DataFrame, keep_raw_text: bool = False) -> DataFrame:
     typed = raw.select(

@@ -43,6 +43,21 @@ SELECT campaign_no, make, model, year, coalesce(component, lv[1]) AS component,
        lv[1] AS comp_l1, lv[2] AS comp_l2, lv[3] AS comp_l3, lv[4] AS comp_l4, lv[5] AS comp_l5
 FROM c WHERE rn = 1 AND campaign_no IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND lv[1] IS NOT NULL"""
 
+def _doc_part(e: str) -> str:
+    untagged = f"regexp_replace({e}, '<[^>]+>', ' ', 'g')"
+    return f"nullif({S.squish(untagged)}, '')"
+
+
+# Reference SQL: one narrative per valid campaign from its chosen row.
+RECALL_DOCUMENTS_SQL = f"""
+WITH n AS ({_RECALL_ROWS_SQL.replace("FROM recall_records", ", DESC_DEFECT, CONEQUENCE_DEFECT, CORRECTIVE_ACTION FROM recall_records")}),
+c AS (SELECT *, row_number() OVER (PARTITION BY campaign_no ORDER BY recall_date IS NULL DESC, recall_date DESC,
+                                   record_no DESC, subject DESC, lv DESC) AS rn FROM n),
+v AS (SELECT campaign_no, make, model, year, coalesce(component, lv[1]) AS component,
+             {S.squish(f"concat_ws('. ', {_doc_part('DESC_DEFECT')}, {_doc_part('CONEQUENCE_DEFECT')}, {_doc_part('CORRECTIVE_ACTION')})")} AS text
+      FROM c WHERE rn = 1 AND campaign_no IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND lv[1] IS NOT NULL)
+SELECT campaign_no, text, make, model, year, component FROM v WHERE text <> ''"""
+
 # Reference SQL: distinct complete vehicles.
 VEHICLE_DIMENSION_SQL = f"""
 SELECT DISTINCT make || '|' || model || '|' || CAST(year AS VARCHAR) AS mmy_id, make, model, year

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pytest
 
-from safetrace.plans import complaints, evaluation, graph_queries, graphs, quality, recalls, search, vectors
+from safetrace.plans import (complaints, evaluation, graph_queries, graphs, investigations, quality, recalls,
+                             search, vectors)
 
 CASES = {
     "ingest_recalls": (recalls.INGEST_RECALLS_SQL, recalls.ingest_recalls),
@@ -23,6 +24,8 @@ CASES = {
     "group_consistency": (recalls.GROUP_CONSISTENCY_SQL, recalls.group_consistency),
     "similar_recalls": (graphs.SIMILAR_RECALLS_SQL, graphs.similar_recalls),
     "key_audit": (quality.KEY_AUDIT_SQL, quality.key_audit),
+    "ingest_investigations": (investigations.INGEST_INVESTIGATIONS_SQL, investigations.ingest_investigations),
+    "recall_documents": (recalls.RECALL_DOCUMENTS_SQL, recalls.recall_documents),
 }
 
 
