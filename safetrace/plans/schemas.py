@@ -30,3 +30,25 @@ INVESTIGATION_FIELDS = [
 COMPLAINT_DATES = ["FAILDATE", "DATEA", "LDATE", "PURCH_DT", "MANUF_DT"]
 COMPLAINT_NUMBERS = ["INJURED", "DEATHS", "MILES", "OCCURENCES", "NUM_CYLS", "VEH_SPEED"]
 COMPLAINT_FLAGS = ["CRASH", "FIRE", "MEDICAL_ATTN"] + [f for f in COMPLAINT_FIELDS if f.endswith("_YN")]
+
+
+def conform_columns(df, aliases: dict[str, str] | None = None, order: list[str] | None = None,
+                    squash: bool = False):
+    """Trim and upper-case headers (``squash`` also drops spaces and underscores), apply aliases
+    only where the target is absent, then put the official columns first and extras after."""
+    from pyspark.sql import functions as F
+
+    def clean(name: str) -> str:
+        n = name.strip().upper()
+        return n.replace(" ", "").replace("_", "") if squash else n
+
+    renamed: dict[str, str] = {}
+    for c in df.columns:
+        renamed.setdefault(clean(c), c)
+    for alias, target in (aliases or {}).items():
+        a, t = clean(alias), clean(target)
+        if a in renamed and t not in renamed:
+            renamed[t] = renamed.pop(a)
+    official = [c for c in (order or []) if c in renamed]
+    extras = [c for c in renamed if c not in official]
+    return df.select(*[F.col(f"`{renamed[c]}`").alias(c) for c in official + extras])

@@ -10,3 +10,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     """Read ``<tables_dir>/<name>.parquet``, selecting ``columns`` so the scan prunes."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
+
+
+def read_header_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer: bool = False,
+                    null_tokens: list[str] | None = None) -> DataFrame:
+    """Headered CSV: Latin-1 profiles with inferred types, or all strings with only '' as null."""
+    reader = spark.read.option("header", True).option("encoding", encoding).option("inferSchema", infer)
+    if not infer:
+        reader = reader.option("nullValue", "\u0000never\u0000").option("emptyValue", "")
+    df = reader.csv(path)
+    if null_tokens:
+        from pyspark.sql import functions as F
+        df = df.select(*[F.when(F.col(f"`{c}`").isin(null_tokens), None).otherwise(F.col(f"`{c}`")).alias(c)
+                         for c in df.columns])
+    return df

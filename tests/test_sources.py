@@ -96,3 +96,28 @@ def test_vector_shard_import_skips_bad_shards(spark, scratch):
     rows = sorted(table.collect(), key=lambda r: r["row_in_shard"])
     assert [r["doc_id"] for r in rows] == ["d0", "d1", "d2"] and rows[2]["embedding"] == [8.0, 9.0, 10.0, 11.0]
     assert {r["shard_idx"]: r["status"] for r in report.collect()} == {0: "ok", 1: "size mismatch"}
+
+
+def test_zip_members_feed_the_parser(spark, scratch):
+    import zipfile
+
+    from safetrace.sources.flat_archives import read_zip_lines
+    inv = "\t".join(["PE9", "ACME", "X1", "2020", "AIR BAGS"] + [""] * 6)
+    with zipfile.ZipFile(f"{scratch}/inv.zip", "w") as zf:
+        zf.writestr("INV_NEW.TXT", inv + "\r\n" + inv.replace("PE9", "PE10") + "\n")
+        zf.writestr("notes.pdf", "binary junk")  # made-up member that the parser must ignore
+    lines = read_zip_lines(spark, scratch)
+    assert lines.count() == 3
+    parsed, _, modes = parse_members(lines)
+    assert sorted(r["fields"][0] for r in parsed.collect()) == ["PE10", "PE9"]
+    assert [r["member"] for r in modes.collect()] == ["INV_NEW.TXT"]
+
+
+def test_conform_columns(spark):
+    from safetrace.plans.schemas import conform_columns
+    df = spark.createDataFrame([(1, 2, 3, 4)], "` year ` int, make int, MODEL_TXT int, extra int")
+    out = conform_columns(df, aliases={"MODEL_TXT": "MODEL", "EXTRA": "MAKE", "MAKETXT": "MAKE"},
+                          order=["MAKE", "MODEL", "YEAR"])
+    assert out.columns == ["MAKE", "MODEL", "YEAR", "EXTRA"]
+    squashed = conform_columns(df, squash=True)
+    assert squashed.columns == ["YEAR", "MAKE", "MODELTXT", "EXTRA"]
