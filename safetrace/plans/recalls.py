@@ -77,7 +77,7 @@ WHERE coalesce({S.blank_null(S.strip('CAMPNO'))}, {S.blank_null(S.strip('MFGCAMP
 RECALL_CAMPAIGN_ROLLUP_SQL = f"""
 WITH r AS (
   SELECT {S.strip('CAMPNO')} AS campaign_no, TRY_CAST({S.strip('RECORD_ID')} AS BIGINT) AS record_no,
-         CASE WHEN regexp_matches({S.strip('POTAFF')}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+         CASE WHEN regexp_matches({S.strip('POTAFF')}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
               THEN TRY_CAST({S.strip('POTAFF')} AS DOUBLE) END AS units,
          {S.ymd('BGMAN')} AS bgman, {S.ymd('ENDMAN')} AS endman, {S.year('YEARTXT', 1950)} AS year,
          {S.ymd('RCDATE')} AS rcdate, {S.ymd('ODATE')} AS odate, {S.ymd('DATEA')} AS datea,

@@ -203,20 +203,37 @@ LIMITS = {1: 300, 2: 8000}
 
 def complaint_matches(answers: DataFrame, valid_rec: DataFrame, current: DataFrame, tolerance: int = 1,
                       limit: int | None = None) -> DataFrame:
-    """Recall-complaint pairs of each question's hit families with model years within ``tolerance``."""
+    """Recall-complaint pairs of each question's hit families with model years within ``tolerance``.
+
+    A family's pairs grow as (recalls x complaints), so they are counted, not
+    formed: complaints are counted per (family, model year) with a map-side
+    combined aggregate, and each campaign adds the counts of its year window.
+    Pairs are then formed only for the first campaigns (by campaign_no) whose
+    running count reaches ``limit``, and the first ``limit`` of those kept.
+    """
     limit = limit if limit is not None else LIMITS.get(tolerance, 8000)
     fam = (answers.select("query_id", family_key("make").alias("fmake"), family_key("model").alias("fmodel"))
            .dropna().distinct())
+    # one row per campaign and per complaint, so every (campaign, complaint) pair below is distinct
     rec = valid_rec.select("campaign_no", family_key("make").alias("fmake"), family_key("model").alias("fmodel"),
                            F.coalesce(F.col("year"), F.year("recall_date")).alias("ry")).dropna()
     com = current.select(F.col("CMPLID").alias("cmplid"), family_key("MAKETXT").alias("fmake"),
                          family_key("MODELTXT").alias("fmodel"), F.col("YEARTXT").alias("cy")).dropna()
-    qr = fam.join(rec, ["fmake", "fmodel"])
-    qr = qr.select("*", F.explode(F.sequence(F.col("ry") - tolerance, F.col("ry") + tolerance)).alias("cy"))
-    pairs = qr.join(com, ["fmake", "fmodel", "cy"]).select(
+    years = F.explode(F.sequence(F.col("ry") - tolerance, F.col("ry") + tolerance)).alias("cy")
+    per_year = com.groupBy("fmake", "fmodel", "cy").agg(F.count(F.lit(1)).alias("c"))
+    per_campaign = (fam.join(rec, ["fmake", "fmodel"]).select("*", years)
+                    .join(per_year, ["fmake", "fmodel", "cy"])
+                    .groupBy("query_id", "campaign_no", "fmake", "fmodel", "ry").agg(F.sum("c").alias("c")))
+    n = per_campaign.groupBy("query_id").agg(F.sum("c").alias("n_pairs"))
+    # every campaign left holds at least one pair, so no more than ``limit`` of them are needed
+    first = top_k(per_campaign, limit, [F.col("campaign_no")], partition=["query_id"])
+    before = F.sum("c").over(Window.partitionBy("query_id").orderBy("campaign_no")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    chosen = first.withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") < limit)
+    pairs = chosen.select("query_id", "campaign_no", "fmake", "fmodel", "ry", years).join(
+        com, ["fmake", "fmodel", "cy"]).select(
         "query_id", "campaign_no", "cmplid", F.col("fmake").alias("make"), F.col("fmodel").alias("model"),
-        (F.col("cy") - F.col("ry")).cast("int").alias("gap")).distinct()
-    n = pairs.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_pairs"))
+        (F.col("cy") - F.col("ry")).cast("int").alias("gap"))
     kept = top_k(pairs, limit, [F.col("campaign_no"), F.col("cmplid")], partition=["query_id"]).drop("rank")
     return kept.join(n, "query_id")
 
@@ -227,20 +244,45 @@ def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance:
 
 
 def candidates(valid_inv: DataFrame, valid_rec: DataFrame, limit: int = 1000) -> DataFrame:
-    """(action, campaign) pairs sharing a make or a model; an OR split into two equi-joins."""
+    """(action, campaign) pairs sharing a make or a model, with the count of all such pairs.
+
+    A campaign has one make and one model, so an action's pair count is
+    (campaigns of its makes) + (campaigns of its models) - (campaigns matching
+    both), each a sum of per-key campaign counts; no pair is formed to count.
+    The "both" term joins on model, which nearly always names one make, so it
+    stays linear even when one make holds a large share of all rows. Pairs are
+    formed only for the first actions (by action_no) that reach ``limit``.
+    """
     makes = valid_inv.select("action_no", "make").dropna().distinct()
     models = valid_inv.select("action_no", "model").dropna().distinct()
     rec = valid_rec.select("campaign_no", "make", "model")
-    by_make = makes.join(rec.select("campaign_no", "make"), "make").select("action_no", "campaign_no",
-                                                                          F.lit(1).alias("m"), F.lit(0).alias("d"))
-    by_model = models.join(rec.select("campaign_no", "model"), "model").select("action_no", "campaign_no",
-                                                                              F.lit(0).alias("m"), F.lit(1).alias("d"))
-    both = by_make.unionByName(by_model).groupBy("action_no", "campaign_no").agg(F.max("m").alias("m"),
-                                                                                 F.max("d").alias("d"))
+    make_n = rec.filter(F.col("make").isNotNull()).groupBy("make").agg(F.count(F.lit(1)).alias("c"))
+    model_n = rec.filter(F.col("model").isNotNull()).groupBy("model").agg(F.count(F.lit(1)).alias("c"))
+    combo_n = rec.dropna(subset=["make", "model"]).groupBy("make", "model").agg(F.count(F.lit(1)).alias("c"))
+    by_make = makes.join(make_n, "make").groupBy("action_no").agg(F.sum("c").alias("a"))
+    by_model = models.join(model_n, "model").groupBy("action_no").agg(F.sum("c").alias("b"))
+    by_both = (models.join(combo_n, "model").join(makes, ["action_no", "make"], "left_semi")
+               .groupBy("action_no").agg(F.sum("c").alias("ab")))
+    per_action = (by_make.join(by_model, "action_no", "full").join(by_both, "action_no", "left")
+                  .select("action_no", (F.coalesce("a", F.lit(0)) + F.coalesce("b", F.lit(0))
+                                        - F.coalesce("ab", F.lit(0))).alias("c"))
+                  .filter(F.col("c") > 0))
+    n = per_action.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_pairs")).withColumn("__k", F.lit(1))
+    # each action left holds at least one pair, so the first ``limit`` actions suffice (a bounded window)
+    first = top_k(per_action, limit, [F.col("action_no")])
+    before = F.sum("c").over(Window.partitionBy("__k").orderBy("action_no")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (first.withColumn("__k", F.lit(1)).withColumn("before", F.coalesce(before, F.lit(0)))
+              .filter(F.col("before") < limit).select("action_no"))
+    by_make_pairs = (makes.join(chosen, "action_no", "left_semi").join(rec.select("campaign_no", "make"), "make")
+                     .select("action_no", "campaign_no", F.lit(1).alias("m"), F.lit(0).alias("d")))
+    by_model_pairs = (models.join(chosen, "action_no", "left_semi").join(rec.select("campaign_no", "model"), "model")
+                      .select("action_no", "campaign_no", F.lit(0).alias("m"), F.lit(1).alias("d")))
+    both = by_make_pairs.unionByName(by_model_pairs).groupBy("action_no", "campaign_no").agg(
+        F.max("m").alias("m"), F.max("d").alias("d"))
     pairs = both.select("action_no", "campaign_no",
                         F.when((F.col("m") == 1) & (F.col("d") == 1), "both")
                         .when(F.col("m") == 1, "make").otherwise("model").alias("by"))
-    n = pairs.agg(F.count(F.lit(1)).alias("n_pairs")).withColumn("__k", F.lit(1))
     head = pairs.orderBy("action_no", "campaign_no").limit(limit).withColumn("__k", F.lit(1))
     return head.join(n, "__k").drop("__k")
 
