@@ -14,6 +14,7 @@ from safetrace.plans import investigations as inv
 from safetrace.plans import recalls as rc
 from safetrace.plans import search as sx
 from safetrace.plans import vectors as pvx
+from safetrace.session import ensure_checkpoint_dir
 
 EVIDENCE_COLUMNS = ["query_id", "kind", "id", "label", "src", "dst"]
 
@@ -39,13 +40,18 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     """Nodes and edges per question: hits of all three collections, their stored edges, matched
     complaints (MATCH_CR), widened recalls and candidate investigations (INV_CAND). Edges whose ends
     are not nodes of the question's graph are dropped, then isolated nodes."""
-    valid_rec = rc.valid_recalls(spark, tables_dir)
-    valid_inv = inv.valid_investigations(spark, tables_dir)
-    current = cp.complaint_current(spark, tables_dir)
-    rh = _hits(spark, tables_dir, "recall", k).join(valid_rec.select(F.col("campaign_no").alias("doc_id")), "doc_id", "left_semi")
-    ih = _hits(spark, tables_dir, "investigation", k).join(valid_inv.select(F.col("action_no").alias("doc_id")).distinct(),
-                                                           "doc_id", "left_semi")
-    ch = _hits(spark, tables_dir, "complaint", k).join(current.select(F.col("CMPLID").alias("doc_id")), "doc_id", "left_semi")
+    # Each shared input feeds many branches of the graph; written once to the shared checkpoint
+    # folder, it is computed once and every branch reads it back with a short lineage.
+    ensure_checkpoint_dir(spark)
+    valid_rec = rc.valid_recalls(spark, tables_dir).checkpoint()
+    valid_inv = inv.valid_investigations(spark, tables_dir).checkpoint()
+    current = cp.complaint_current(spark, tables_dir).select("CMPLID", "MAKETXT", "MODELTXT", "YEARTXT").checkpoint()
+    rh = (_hits(spark, tables_dir, "recall", k)
+          .join(valid_rec.select(F.col("campaign_no").alias("doc_id")), "doc_id", "left_semi").checkpoint())
+    ih = (_hits(spark, tables_dir, "investigation", k)
+          .join(valid_inv.select(F.col("action_no").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint())
+    ch = (_hits(spark, tables_dir, "complaint", k)
+          .join(current.select(F.col("CMPLID").alias("doc_id")), "doc_id", "left_semi").checkpoint())
     answers = rh.withColumnRenamed("doc_id", "campaign_no").join(valid_rec, "campaign_no")
     matches = sx.complaint_matches(answers, valid_rec, current, tolerance)
     links, _ = gb.relates_to(valid_inv, valid_rec)
@@ -53,8 +59,10 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     recalls = (rh.select("query_id", F.col("doc_id").alias("campaign_no"))
                .unionByName(rel.select("query_id", F.substring("dst", 3, 1 << 20).alias("campaign_no")))
                .unionByName(matches.select("query_id", "campaign_no")).distinct())
-    cands = sx.candidates(valid_inv, valid_rec, limit=1 << 30).select("action_no", "campaign_no")
-    inv_cand = (cands.join(ih.select("query_id", F.col("doc_id").alias("action_no")), "action_no")
+    hit_actions = ih.select(F.col("doc_id").alias("action_no")).distinct()
+    cands = sx.candidate_pairs(valid_inv.join(hit_actions, "action_no", "left_semi"), valid_rec)
+    inv_cand = (cands.select("action_no", "campaign_no")
+                .join(ih.select("query_id", F.col("doc_id").alias("action_no")), "action_no")
                 .join(recalls, ["query_id", "campaign_no"], "left_semi"))
     rg = G.edge_table(gb.recall_elements(valid_rec))
     ig = G.edge_table(gb.investigation_elements(valid_inv))

@@ -274,18 +274,26 @@ def candidates(valid_inv: DataFrame, valid_rec: DataFrame, limit: int = 1000) ->
                              .rowsBetween(Window.unboundedPreceding, -1))
     chosen = (first.withColumn("__k", F.lit(1)).withColumn("before", F.coalesce(before, F.lit(0)))
               .filter(F.col("before") < limit).select("action_no"))
-    by_make_pairs = (makes.join(chosen, "action_no", "left_semi").join(rec.select("campaign_no", "make"), "make")
-                     .select("action_no", "campaign_no", F.lit(1).alias("m"), F.lit(0).alias("d")))
-    by_model_pairs = (models.join(chosen, "action_no", "left_semi").join(rec.select("campaign_no", "model"), "model")
-                      .select("action_no", "campaign_no", F.lit(0).alias("m"), F.lit(1).alias("d")))
-    both = by_make_pairs.unionByName(by_model_pairs).groupBy("action_no", "campaign_no").agg(
-        F.max("m").alias("m"), F.max("d").alias("d"))
-    pairs = both.select("action_no", "campaign_no",
-                        F.when((F.col("m") == 1) & (F.col("d") == 1), "both")
-                        .when(F.col("m") == 1, "make").otherwise("model").alias("by"))
-    head = pairs.orderBy("action_no", "campaign_no").limit(limit).withColumn("__k", F.lit(1))
+    head = candidate_pairs(valid_inv.join(chosen, "action_no", "left_semi"), valid_rec)
+    head = head.orderBy("action_no", "campaign_no").limit(limit).withColumn("__k", F.lit(1))
     return head.join(n, "__k").drop("__k")
 
 
+def candidate_pairs(valid_inv: DataFrame, valid_rec: DataFrame) -> DataFrame:
+    """Every (action, campaign) pair sharing a make or a model, with ``by``; restrict ``valid_inv`` first."""
+    makes = valid_inv.select("action_no", "make").dropna().distinct()
+    models = valid_inv.select("action_no", "model").dropna().distinct()
+    rec = valid_rec.select("campaign_no", "make", "model")
+    by_make = makes.join(rec.select("campaign_no", "make"), "make").select(
+        "action_no", "campaign_no", F.lit(1).alias("m"), F.lit(0).alias("d"))
+    by_model = models.join(rec.select("campaign_no", "model"), "model").select(
+        "action_no", "campaign_no", F.lit(0).alias("m"), F.lit(1).alias("d"))
+    both = by_make.unionByName(by_model).groupBy("action_no", "campaign_no").agg(F.max("m").alias("m"),
+                                                                                 F.max("d").alias("d"))
+    return both.select("action_no", "campaign_no",
+                       F.when((F.col("m") == 1) & (F.col("d") == 1), "both")
+                       .when(F.col("m") == 1, "make").otherwise("model").alias("by"))
+
+
 def investigation_candidates(spark: SparkSession, tables_dir: str, limit: int = 1000) -> DataFrame:
     return candidates(inv.valid_investigations(spark, tables_dir), rc.valid_recalls(spark, tables_dir), limit)
