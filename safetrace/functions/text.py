@@ -19,6 +19,9 @@ from pyspark.sql.types import StringType
 # narrow no-break, medium mathematical space and ideographic space.
 WS_CLASS = "[\\s\u001c-\u001f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 WS_RUN = WS_CLASS + "+"
+# The same characters listed one by one (Java's \s is space, tab, LF, VT, FF and CR), for btrim.
+WS_CHARS = (" \t\n\u000b\u000c\r\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 NON_WS_RUN = "[^" + WS_CLASS[1:] + "+"
 
 TAG = "<[^>]+>"
@@ -30,13 +33,18 @@ def col_(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Trim Unicode white space at both ends."""
-    return F.regexp_replace(col_(c), f"^{WS_RUN}|{WS_RUN}$", "")
+    """Trim Unicode white space at both ends (a character-set trim, no regular expression)."""
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def squish(c: Column | str) -> Column:
-    """Collapse white-space runs to one space and trim."""
-    return strip_ws(F.regexp_replace(col_(c), WS_RUN, " "))
+    """Collapse white-space runs to one space and trim.
+
+    Every white-space character is first mapped to a plain space (a character
+    translation), so the only pattern left to match is a run of spaces.
+    """
+    spaced = F.translate(col_(c), WS_CHARS, " " * len(WS_CHARS))
+    return F.btrim(F.regexp_replace(spaced, " {2,}", " "), F.lit(" "))
 
 
 def blank_null(c: Column | str) -> Column:

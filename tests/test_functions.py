@@ -75,3 +75,21 @@ def test_levels(spark):
     df = spark.createDataFrame([("A:NONE::B:C",)], "v string")
     assert df.select(compact_levels("v", 3)).first()[0] == ["A", "B", "C"]
     assert df.select(remainder_levels("v", 3)).first()[0] == ["A", "NONE", ":B:C"]
+
+
+def test_strip_ws_matches_white_space_class_on_every_code_point(spark):
+    from safetrace.functions.text import WS_RUN, strip_ws
+    cps = [c for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF]
+    rows = [(chr(c) * 2 + "a" + chr(c) + "b" + chr(c) * 2,) for c in cps] + [("",), (None,), ("　 \t",)]
+    df = spark.createDataFrame(rows, "s string")
+    by_regex = F.regexp_replace("s", f"^{WS_RUN}|{WS_RUN}$", "")
+    assert df.filter(~F.equal_null(strip_ws("s"), by_regex)).count() == 0
+
+
+def test_squish_matches_white_space_class_on_every_code_point(spark):
+    from safetrace.functions.text import WS_RUN, squish
+    cps = [c for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF]
+    rows = [(chr(c) * 2 + "a" + chr(c) + " b" + chr(c) * 3 + "c  " + chr(c),) for c in cps] + [("",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    by_regex = F.regexp_replace(F.regexp_replace("s", WS_RUN, " "), "^ | $", "")
+    assert df.filter(~F.equal_null(squish("s"), by_regex)).count() == 0
