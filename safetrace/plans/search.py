@@ -243,6 +243,20 @@ def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance:
                              cp.complaint_current(spark, tables_dir), tolerance)
 
 
+# Reference SQL: every (action, campaign) pair sharing a make or a model; the first 1000 by key.
+INVESTIGATION_CANDIDATES_SQL = f"""
+WITH i AS ({inv.INGEST_INVESTIGATIONS_SQL}),
+r AS ({rc.INGEST_RECALLS_SQL}),
+p AS (SELECT DISTINCT i.action_no, r.campaign_no, 1 AS m, 0 AS d FROM i JOIN r ON i.make = r.make
+      UNION ALL
+      SELECT DISTINCT i.action_no, r.campaign_no, 0 AS m, 1 AS d FROM i JOIN r ON i.model = r.model),
+g AS (SELECT action_no, campaign_no, max(m) AS m, max(d) AS d FROM p GROUP BY action_no, campaign_no)
+SELECT action_no, campaign_no,
+       CASE WHEN m = 1 AND d = 1 THEN 'both' WHEN m = 1 THEN 'make' ELSE 'model' END AS by,
+       (SELECT count(*) FROM g) AS n_pairs
+FROM g ORDER BY action_no, campaign_no LIMIT 1000"""
+
+
 def candidates(valid_inv: DataFrame, valid_rec: DataFrame, limit: int = 1000) -> DataFrame:
     """(action, campaign) pairs sharing a make or a model, with the count of all such pairs.
 

@@ -26,6 +26,7 @@ CASES = {
     "key_audit": (quality.KEY_AUDIT_SQL, quality.key_audit),
     "ingest_investigations": (investigations.INGEST_INVESTIGATIONS_SQL, investigations.ingest_investigations),
     "recall_documents": (recalls.RECALL_DOCUMENTS_SQL, recalls.recall_documents),
+    "investigation_candidates": (search.INVESTIGATION_CANDIDATES_SQL, search.investigation_candidates),
 }
 
 
