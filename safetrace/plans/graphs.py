@@ -118,6 +118,13 @@ def relates_to(valid_inv: DataFrame, valid_rec: DataFrame) -> tuple[DataFrame, D
     return edges, dangling
 
 
+# Reference SQL: RELATES_TO edges from valid investigation rows to existing valid campaigns.
+LINK_INVESTIGATIONS_SQL = f"""
+WITH i AS ({inv.INGEST_INVESTIGATIONS_SQL}), r AS ({rc.INGEST_RECALLS_SQL})
+SELECT DISTINCT 'I:' || i.action_no AS src, 'R:' || i.campaign_no AS dst, 'RELATES_TO' AS type
+FROM i JOIN r ON i.campaign_no = r.campaign_no"""
+
+
 def link_investigations(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges, _ = relates_to(inv.valid_investigations(spark, tables_dir), rc.valid_recalls(spark, tables_dir))
     return edges

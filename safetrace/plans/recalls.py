@@ -259,6 +259,12 @@ def vehicle_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "make", "model", "year"))
 
 
+# Reference SQL: distinct first three component levels of all raw rows.
+COMPONENT_DIMENSION_SQL = f"""
+SELECT DISTINCT lv[1] AS comp_l1, lv[2] AS comp_l2, lv[3] AS comp_l3 FROM ({_RECALL_ROWS_SQL})
+WHERE coalesce(lv[1], lv[2], lv[3]) IS NOT NULL"""
+
+
 def component_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct first three component levels with at least one non-null."""
     norm = normalized_recalls(load_raw_recalls(spark, tables_dir))

@@ -27,6 +27,8 @@ CASES = {
     "ingest_investigations": (investigations.INGEST_INVESTIGATIONS_SQL, investigations.ingest_investigations),
     "recall_documents": (recalls.RECALL_DOCUMENTS_SQL, recalls.recall_documents),
     "investigation_candidates": (search.INVESTIGATION_CANDIDATES_SQL, search.investigation_candidates),
+    "component_dimension": (recalls.COMPONENT_DIMENSION_SQL, recalls.component_dimension),
+    "link_investigations": (graphs.LINK_INVESTIGATIONS_SQL, graphs.link_investigations),
 }
 
 
