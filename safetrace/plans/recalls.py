@@ -279,6 +279,29 @@ def id_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
             .dropna(how="all").distinct())
 
 
+# Reference SQL: component groups by ordered prefix tests on the whole path, else its first segment.
+CLASSIFY_COMPONENTS_SQL = f"""
+WITH v AS ({INGEST_RECALLS_SQL})
+SELECT component,
+       CASE WHEN starts_with(component, 'EQUIPMENT') THEN 'EQUIPMENT'
+            WHEN starts_with(component, 'AIR BAGS') THEN 'AIR BAGS'
+            WHEN starts_with(component, 'ELECTRICAL SYSTEM') THEN 'ELECTRICAL SYSTEM'
+            WHEN starts_with(component, 'SEAT BELTS') THEN 'SEAT BELTS'
+            WHEN starts_with(component, 'SEATS') THEN 'SEATS'
+            WHEN starts_with(component, 'STEERING') THEN 'STEERING'
+            WHEN starts_with(component, 'STRUCTURE') THEN 'STRUCTURE'
+            WHEN starts_with(component, 'EXTERIOR LIGHTING') THEN 'EXTERIOR LIGHTING'
+            WHEN starts_with(component, 'TIRES') OR starts_with(component, 'TIRE') THEN 'TIRES'
+            WHEN starts_with(component, 'POWER TRAIN') THEN 'POWER TRAIN'
+            WHEN starts_with(component, 'SUSPENSION') THEN 'SUSPENSION'
+            WHEN starts_with(component, 'COMMUNICATION') THEN 'COMMUNICATION'
+            WHEN starts_with(component, 'FUEL SYSTEM') THEN 'FUEL SYSTEM'
+            WHEN starts_with(component, 'SERVICE BRAKES') OR starts_with(component, 'BRAKES') THEN 'SERVICE BRAKES'
+            ELSE split_part(component, ':', 1) END AS grp,
+       count(*) AS n_campaigns
+FROM v WHERE component IS NOT NULL GROUP BY component"""
+
+
 def classify_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component group of each distinct valid recall component, with its campaign count."""
     valid = valid_recalls(spark, tables_dir)

@@ -29,6 +29,7 @@ CASES = {
     "investigation_candidates": (search.INVESTIGATION_CANDIDATES_SQL, search.investigation_candidates),
     "component_dimension": (recalls.COMPONENT_DIMENSION_SQL, recalls.component_dimension),
     "link_investigations": (graphs.LINK_INVESTIGATIONS_SQL, graphs.link_investigations),
+    "classify_components": (recalls.CLASSIFY_COMPONENTS_SQL, recalls.classify_components),
 }
 
 
