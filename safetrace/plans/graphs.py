@@ -163,6 +163,19 @@ def cohort_elements(rows: DataFrame) -> DataFrame:
     ])
 
 
+# Reference SQL: vehicle cohort graph elements (first component level) over all raw rows.
+COHORT_GRAPH_SQL = f"""
+WITH r AS (SELECT campaign_no, make || '|' || model || '|' || CAST(year AS VARCHAR) AS v, lv[1] AS comp
+           FROM ({rc._RECALL_ROWS_SQL})
+           WHERE campaign_no IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL)
+SELECT DISTINCT * FROM (
+  SELECT 'node' AS kind, 'V:' || v AS id, 'Vehicle' AS label, NULL::VARCHAR AS src, NULL::VARCHAR AS dst, v AS name FROM r
+  UNION ALL SELECT 'node', 'R:' || campaign_no, 'Recall', NULL, NULL, campaign_no FROM r
+  UNION ALL SELECT 'node', 'X:' || comp, 'Component', NULL, NULL, comp FROM r WHERE comp IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'AFFECTED_BY', 'V:' || v, 'R:' || campaign_no, NULL FROM r
+  UNION ALL SELECT 'edge', NULL, 'CONCERNS', 'R:' || campaign_no, 'X:' || comp, NULL FROM r WHERE comp IS NOT NULL)"""
+
+
 def cohort_graph(spark: SparkSession, tables_dir: str, full_path: bool = False) -> DataFrame:
     """Vehicle -AFFECTED_BY-> Recall -CONCERNS-> Component over all raw recall rows."""
     return cohort_elements(cohort_rows(rc.load_raw_recalls(spark, tables_dir), full_path))

@@ -30,6 +30,7 @@ CASES = {
     "component_dimension": (recalls.COMPONENT_DIMENSION_SQL, recalls.component_dimension),
     "link_investigations": (graphs.LINK_INVESTIGATIONS_SQL, graphs.link_investigations),
     "classify_components": (recalls.CLASSIFY_COMPONENTS_SQL, recalls.classify_components),
+    "cohort_graph": (graphs.COHORT_GRAPH_SQL, graphs.cohort_graph),
 }
 
 
