@@ -35,6 +35,20 @@ def recall_elements(valid: DataFrame) -> DataFrame:
     ])
 
 
+# Reference SQL: recall graph elements from valid campaigns.
+RECALL_GRAPH_SQL = f"""
+WITH v AS (SELECT *, coalesce(comp_l5, comp_l4, comp_l3, comp_l2, comp_l1) AS leaf FROM ({rc.INGEST_RECALLS_SQL}))
+SELECT DISTINCT * FROM (
+  SELECT 'node' AS kind, 'R:' || campaign_no AS id, 'Recall' AS label, NULL::VARCHAR AS src, NULL::VARCHAR AS dst,
+         campaign_no AS name FROM v
+  UNION ALL SELECT 'node', 'M:' || make, 'Make', NULL, NULL, make FROM v
+  UNION ALL SELECT 'node', 'D:' || make || '|' || model, 'Model', NULL, NULL, model FROM v
+  UNION ALL SELECT 'node', 'X:' || leaf, 'Component', NULL, NULL, leaf FROM v WHERE leaf IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'OF_MAKE', 'R:' || campaign_no, 'M:' || make, NULL FROM v
+  UNION ALL SELECT 'edge', NULL, 'OF_MODEL', 'R:' || campaign_no, 'D:' || make || '|' || model, NULL FROM v
+  UNION ALL SELECT 'edge', NULL, 'MENTIONS', 'R:' || campaign_no, 'X:' || leaf, NULL FROM v WHERE leaf IS NOT NULL)"""
+
+
 def recall_graph(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     g = recall_elements(rc.valid_recalls(spark, tables_dir))
     if out_dir:
@@ -101,6 +115,20 @@ def investigation_elements(valid_inv: DataFrame) -> DataFrame:
     ])
 
 
+# Reference SQL: investigation graph elements accumulated over all valid rows.
+INVESTIGATION_GRAPH_SQL = f"""
+WITH v AS (SELECT *, coalesce(comp_l5, comp_l4, comp_l3, comp_l2, comp_l1) AS leaf FROM ({inv.INGEST_INVESTIGATIONS_SQL}))
+SELECT DISTINCT * FROM (
+  SELECT 'node' AS kind, 'I:' || action_no AS id, 'Investigation' AS label, NULL::VARCHAR AS src, NULL::VARCHAR AS dst,
+         action_no AS name FROM v
+  UNION ALL SELECT 'node', 'M:' || make, 'Make', NULL, NULL, make FROM v WHERE make IS NOT NULL
+  UNION ALL SELECT 'node', 'D:' || make || '|' || model, 'Model', NULL, NULL, model FROM v WHERE make IS NOT NULL AND model IS NOT NULL
+  UNION ALL SELECT 'node', 'X:' || leaf, 'Component', NULL, NULL, leaf FROM v WHERE leaf IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'OF_MAKE', 'I:' || action_no, 'M:' || make, NULL FROM v WHERE make IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'OF_MODEL', 'I:' || action_no, 'D:' || make || '|' || model, NULL FROM v WHERE make IS NOT NULL AND model IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'MENTIONS', 'I:' || action_no, 'X:' || leaf, NULL FROM v WHERE leaf IS NOT NULL)"""
+
+
 def investigation_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation_elements(inv.valid_investigations(spark, tables_dir))
 

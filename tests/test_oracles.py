@@ -31,6 +31,8 @@ CASES = {
     "link_investigations": (graphs.LINK_INVESTIGATIONS_SQL, graphs.link_investigations),
     "classify_components": (recalls.CLASSIFY_COMPONENTS_SQL, recalls.classify_components),
     "cohort_graph": (graphs.COHORT_GRAPH_SQL, graphs.cohort_graph),
+    "recall_graph": (graphs.RECALL_GRAPH_SQL, graphs.recall_graph),
+    "investigation_graph": (graphs.INVESTIGATION_GRAPH_SQL, graphs.investigation_graph),
 }
 
 
