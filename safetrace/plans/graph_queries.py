@@ -138,6 +138,15 @@ def latest_recall_paths(spark: SparkSession, tables_dir: str, makes: list[str] |
     return out.distinct()
 
 
+# Reference SQL: the first k = 10 children (by id) of every parent, with the parent's child count.
+COMPONENT_CHILDREN_SQL = f"""
+WITH h AS ({gb.COMPONENT_HIERARCHY_SQL}),
+p AS (SELECT DISTINCT dst AS parent, src AS child FROM h WHERE kind = 'edge' AND label = 'SUB_OF'),
+r AS (SELECT *, row_number() OVER (PARTITION BY parent ORDER BY child) AS rn,
+             count(*) OVER (PARTITION BY parent) AS n_children FROM p)
+SELECT parent, child, n_children FROM r WHERE rn <= 10"""
+
+
 def component_children(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     e = G.edge_table(gb.component_hierarchy(spark, tables_dir)).filter(F.col("type") == "SUB_OF")
     pairs = e.select(F.col("dst").alias("parent"), F.col("src").alias("child")).distinct()

@@ -83,6 +83,24 @@ def component_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(inv.valid_investigations(spark, tables_dir).select(*LEVELS)))
 
 
+# Reference SQL: component segment nodes and SUB_OF edges to the nearest non-null level above.
+COMPONENT_HIERARCHY_SQL = f"""
+WITH l AS (SELECT comp_l1 AS l1, comp_l2 AS l2, comp_l3 AS l3, comp_l4 AS l4, comp_l5 AS l5
+           FROM ({rc.INGEST_RECALLS_SQL})
+           UNION ALL
+           SELECT comp_l1, comp_l2, comp_l3, comp_l4, comp_l5 FROM ({inv.INGEST_INVESTIGATIONS_SQL})),
+s AS (SELECT unnest([l1, l2, l3, l4, l5]) AS seg FROM l),
+e AS (SELECT l2 AS child, l1 AS parent FROM l
+      UNION ALL SELECT l3, coalesce(l2, l1) FROM l
+      UNION ALL SELECT l4, coalesce(l3, l2, l1) FROM l
+      UNION ALL SELECT l5, coalesce(l4, l3, l2, l1) FROM l)
+SELECT DISTINCT * FROM (
+  SELECT 'node' AS kind, 'X:' || seg AS id, 'Component' AS label, NULL::VARCHAR AS src, NULL::VARCHAR AS dst,
+         seg AS name FROM s WHERE seg IS NOT NULL
+  UNION ALL SELECT 'edge', NULL, 'SUB_OF', 'X:' || child, 'X:' || parent, NULL FROM e
+  WHERE child IS NOT NULL AND parent IS NOT NULL)"""
+
+
 def component_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy_elements(component_levels(spark, tables_dir))
 

@@ -33,6 +33,8 @@ CASES = {
     "cohort_graph": (graphs.COHORT_GRAPH_SQL, graphs.cohort_graph),
     "recall_graph": (graphs.RECALL_GRAPH_SQL, graphs.recall_graph),
     "investigation_graph": (graphs.INVESTIGATION_GRAPH_SQL, graphs.investigation_graph),
+    "component_hierarchy": (graphs.COMPONENT_HIERARCHY_SQL, graphs.component_hierarchy),
+    "component_children": (graph_queries.COMPONENT_CHILDREN_SQL, graph_queries.component_children),
 }
 
 
