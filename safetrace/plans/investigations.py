@@ -90,6 +90,23 @@ def investigation_documents(raw: DataFrame) -> DataFrame:
                        "b.component", "b.campaign_no")
 
 
+# Reference SQL: per action the longest cleaned subject+summary text of its valid rows.
+INVESTIGATION_CORPUS_SQL = f"""
+WITH n AS (
+  SELECT {_P('ACTION_NUMBER')} AS action_no, {_P('MAKE')} AS make, {_P('MODEL')} AS model, {S.year('YEAR', 1949)} AS year,
+         {_P('COMPNAME')} AS component, {_P('CAMPNO')} AS campaign_no,
+         nullif({S.squish("regexp_replace(SUBJECT, '<[^>]+>', ' ', 'g')")}, '') AS s,
+         nullif({S.squish("regexp_replace(SUMMARY, '<[^>]+>', ' ', 'g')")}, '') AS m
+  FROM investigation_records),
+t AS (SELECT action_no, concat_ws(' ', s, m) AS text, make, model, year, component, campaign_no FROM n
+      WHERE action_no IS NOT NULL AND component IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY action_no ORDER BY length(text) DESC, text, make NULLS FIRST,
+                                   model NULLS FIRST, year NULLS FIRST, component NULLS FIRST,
+                                   campaign_no NULLS FIRST) AS rn
+      FROM t WHERE text <> '')
+SELECT action_no AS id, text, make, model, year, component, campaign_no FROM r WHERE rn = 1"""
+
+
 def investigation_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation_documents(read_table(spark, tables_dir, "investigation_records"))
 

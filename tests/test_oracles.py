@@ -35,6 +35,7 @@ CASES = {
     "investigation_graph": (graphs.INVESTIGATION_GRAPH_SQL, graphs.investigation_graph),
     "component_hierarchy": (graphs.COMPONENT_HIERARCHY_SQL, graphs.component_hierarchy),
     "component_children": (graph_queries.COMPONENT_CHILDREN_SQL, graph_queries.component_children),
+    "investigation_corpus": (investigations.INVESTIGATION_CORPUS_SQL, investigations.investigation_corpus),
 }
 
 
