@@ -116,6 +116,21 @@ def match_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vrx.unionByName(cx)
 
 
+# Reference SQL (default make: the one with the most AFFECTED_BY edges): the k = 15 newest matches expanded.
+LATEST_RECALL_PATHS_SQL = f"""
+WITH c AS ({gb.COHORT_GRAPH_SQL}),
+aff AS (SELECT src AS v, dst AS r, split_part(substr(src, 3), '|', 1) AS vmake FROM c
+        WHERE kind = 'edge' AND label = 'AFFECTED_BY'),
+con AS (SELECT src AS r, dst AS x FROM c WHERE kind = 'edge' AND label = 'CONCERNS'),
+top AS (SELECT vmake FROM aff GROUP BY vmake ORDER BY count(*) DESC, vmake LIMIT 1),
+rec AS (SELECT 'R:' || campaign_no AS r, recall_date FROM ({rc.INGEST_RECALLS_SQL})),
+m AS (SELECT aff.r, aff.v, rec.recall_date FROM aff LEFT JOIN rec ON aff.r = rec.r
+      WHERE aff.vmake IN (SELECT vmake FROM top)),
+head AS (SELECT DISTINCT r FROM (SELECT r FROM m ORDER BY recall_date DESC NULLS LAST, r, v LIMIT 15))
+SELECT DISTINCT substr(aff.r, 3) AS campaign_no, rec.recall_date, aff.v AS vehicle_id, con.x AS component_id
+FROM aff JOIN head ON aff.r = head.r LEFT JOIN con ON aff.r = con.r LEFT JOIN rec ON aff.r = rec.r"""
+
+
 def latest_recall_paths(spark: SparkSession, tables_dir: str, makes: list[str] | None = None, k: int = 15) -> DataFrame:
     """The k newest (vehicle, recall) matches of the given makes, expanded to all vehicles and components.
 
@@ -268,6 +283,14 @@ def ego_network(spark: SparkSession, tables_dir: str, seed: str | None = None, y
     return head.join(n, "__k").select("a", "b", "n_edges")
 
 
+# Reference SQL (no filters): SIMILAR_TO pairs touching the 250 smallest valid campaign numbers.
+FILTERED_NEIGHBORHOOD_SQL = f"""
+WITH s AS ({gb.SIMILAR_RECALLS_SQL}),
+seeds AS (SELECT campaign_no FROM ({rc.INGEST_RECALLS_SQL}) ORDER BY campaign_no LIMIT 250)
+SELECT a, b, CASE WHEN a IN (SELECT campaign_no FROM seeds) THEN a ELSE b END AS seed_end
+FROM s WHERE a IN (SELECT campaign_no FROM seeds) OR b IN (SELECT campaign_no FROM seeds)"""
+
+
 def filtered_neighborhood(spark: SparkSession, tables_dir: str, make: str | None = None, component: str | None = None,
                           years: tuple[int, int] | None = None, limit: int = 250) -> DataFrame:
     rec = rc.valid_recalls(spark, tables_dir)

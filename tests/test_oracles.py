@@ -36,6 +36,8 @@ CASES = {
     "component_hierarchy": (graphs.COMPONENT_HIERARCHY_SQL, graphs.component_hierarchy),
     "component_children": (graph_queries.COMPONENT_CHILDREN_SQL, graph_queries.component_children),
     "investigation_corpus": (investigations.INVESTIGATION_CORPUS_SQL, investigations.investigation_corpus),
+    "latest_recall_paths": (graph_queries.LATEST_RECALL_PATHS_SQL, graph_queries.latest_recall_paths),
+    "filtered_neighborhood": (graph_queries.FILTERED_NEIGHBORHOOD_SQL, graph_queries.filtered_neighborhood),
 }
 
 
