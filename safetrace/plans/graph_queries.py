@@ -258,6 +258,16 @@ def _similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gb.similar_recalls(spark, tables_dir)
 
 
+# Reference SQL (default seed: most SIMILAR_TO edges, ties to the smallest): first 100 edges by (a, b).
+EGO_NETWORK_SQL = f"""
+WITH p AS ({gb.SIMILAR_RECALLS_SQL}),
+sym AS (SELECT a, b FROM p UNION ALL SELECT b, a FROM p),
+seed AS (SELECT a AS s FROM sym GROUP BY a ORDER BY count(*) DESC, a LIMIT 1),
+n AS (SELECT b AS node FROM sym WHERE a IN (SELECT s FROM seed) UNION SELECT s FROM seed),
+touch AS (SELECT DISTINCT a, b FROM p WHERE a IN (SELECT node FROM n) OR b IN (SELECT node FROM n))
+SELECT a, b, (SELECT count(*) FROM touch) AS n_edges FROM touch ORDER BY a, b LIMIT 100"""
+
+
 def ego_network(spark: SparkSession, tables_dir: str, seed: str | None = None, years: tuple[int, int] | None = None,
                 limit: int = 100) -> DataFrame:
     """SIMILAR_TO edges touching the seed or its in-range neighbours (two hops).

@@ -38,6 +38,7 @@ CASES = {
     "investigation_corpus": (investigations.INVESTIGATION_CORPUS_SQL, investigations.investigation_corpus),
     "latest_recall_paths": (graph_queries.LATEST_RECALL_PATHS_SQL, graph_queries.latest_recall_paths),
     "filtered_neighborhood": (graph_queries.FILTERED_NEIGHBORHOOD_SQL, graph_queries.filtered_neighborhood),
+    "ego_network": (graph_queries.EGO_NETWORK_SQL, graph_queries.ego_network),
 }
 
 
