@@ -181,6 +181,17 @@ def pareto(best: DataFrame) -> DataFrame:
     return obj.join(final, "model", "left").select("model", F.coalesce("f", F.lit(False)).alias("on_front"))
 
 
+# Reference SQL: best runs not dominated on (nDCG, 1/embedding time, 1/storage).
+PARETO_FRONT_SQL = f"""
+WITH b AS ({BEST_RUN_PER_MODEL_SQL}),
+o AS (SELECT model, CASE WHEN ndcg_at_10 > 0 THEN ndcg_at_10 ELSE 0 END AS q,
+             CASE WHEN embed_time_s > 0 THEN 1.0 / embed_time_s ELSE 0 END AS t,
+             CASE WHEN est_store_mb > 0 THEN 1.0 / est_store_mb ELSE 0 END AS m FROM b)
+SELECT x.model, NOT EXISTS (SELECT 1 FROM o y WHERE y.q >= x.q AND y.t >= x.t AND y.m >= x.m
+                                                AND (y.q > x.q OR y.t > x.t OR y.m > x.m)) AS on_front
+FROM o x"""
+
+
 def pareto_front(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pareto(best_run_per_model(spark, tables_dir))
 

@@ -192,6 +192,19 @@ def component_ancestry(spark: SparkSession, tables_dir: str, max_depth: int = 4)
                         (F.size("path") - 1).cast("int").alias("length")).distinct()
 
 
+# Reference SQL: top 20 Component nodes of the cohort graph by incident AFFECTED_BY/CONCERNS edges.
+DEGREE_CENTRALITY_SQL = f"""
+WITH c AS ({gb.COHORT_GRAPH_SQL}),
+nodes AS (SELECT id, label FROM c WHERE kind = 'node' AND label IN ('Vehicle', 'Recall', 'Component')),
+e AS (SELECT src, dst FROM c WHERE kind = 'edge' AND label IN ('AFFECTED_BY', 'CONCERNS')
+      AND src IN (SELECT id FROM nodes) AND dst IN (SELECT id FROM nodes)),
+ends AS (SELECT src AS node_id FROM e UNION ALL SELECT dst FROM e),
+d AS (SELECT node_id, count(*) AS degree FROM ends
+      WHERE node_id IN (SELECT id FROM nodes WHERE label = 'Component') GROUP BY node_id)
+SELECT node_id, degree, CAST(row_number() OVER (ORDER BY degree DESC, node_id) AS INTEGER) AS rank
+FROM d ORDER BY degree DESC, node_id LIMIT 20"""
+
+
 def degree_centrality(spark: SparkSession, tables_dir: str, labels: list[str] | None = None,
                       types: list[str] | None = None, k: int = 20) -> DataFrame:
     labels = labels or ["Vehicle", "Recall", "Component"]

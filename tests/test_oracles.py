@@ -39,6 +39,8 @@ CASES = {
     "latest_recall_paths": (graph_queries.LATEST_RECALL_PATHS_SQL, graph_queries.latest_recall_paths),
     "filtered_neighborhood": (graph_queries.FILTERED_NEIGHBORHOOD_SQL, graph_queries.filtered_neighborhood),
     "ego_network": (graph_queries.EGO_NETWORK_SQL, graph_queries.ego_network),
+    "degree_centrality": (graph_queries.DEGREE_CENTRALITY_SQL, graph_queries.degree_centrality),
+    "pareto_front": (evaluation.PARETO_FRONT_SQL, evaluation.pareto_front),
 }
 
 
