@@ -150,6 +150,27 @@ def composite(best: DataFrame) -> DataFrame:
                     F.rank().over(we).cast("int").alias("efficiency_rank"))
 
 
+def _scaled_sql(c: str) -> str:
+    lo, hi = f"min({c}) OVER ()", f"max({c}) OVER ()"
+    return f"CASE WHEN {hi} IS NULL OR {hi} = {lo} THEN 0.5 ELSE ({c} - {lo}) / ({hi} - {lo}) END AS s_{c}"
+
+
+_RECIP_SQL = "CASE WHEN {0} > 0 THEN 1.0::DOUBLE / {0} ELSE 0.0 END"
+_SCORE_COLUMNS = ["ndcg_at_10", "mrr_at_10", "hit_rate_at_10", "r_time", "r_size", "r_lat"]
+
+# Reference SQL: weighted scaled quality and efficiency scores of the best runs, with their ranks.
+COMPOSITE_RANKING_SQL = f"""
+WITH b AS ({BEST_RUN_PER_MODEL_SQL}),
+r AS (SELECT model, ndcg_at_10, mrr_at_10, hit_rate_at_10, {_RECIP_SQL.format('embed_time_s')} AS r_time,
+             {_RECIP_SQL.format('est_store_mb')} AS r_size, {_RECIP_SQL.format('lat_p50_ms')} AS r_lat FROM b),
+f AS (SELECT model, {", ".join(f"coalesce({c}, median({c}) OVER ()) AS {c}" for c in _SCORE_COLUMNS)} FROM r),
+s AS (SELECT model, {", ".join(_scaled_sql(c) for c in _SCORE_COLUMNS)} FROM f),
+q AS (SELECT model, 0.7 * s_ndcg_at_10 + 0.2 * s_mrr_at_10 + 0.1 * s_hit_rate_at_10 AS quality,
+             0.5 * s_r_time + 0.3 * s_r_size + 0.2 * s_r_lat AS efficiency FROM s)
+SELECT model, quality, efficiency, CAST(rank() OVER (ORDER BY quality DESC) AS INTEGER) AS quality_rank,
+       CAST(rank() OVER (ORDER BY efficiency DESC) AS INTEGER) AS efficiency_rank FROM q"""
+
+
 def composite_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return composite(best_run_per_model(spark, tables_dir))
 

@@ -41,6 +41,7 @@ CASES = {
     "ego_network": (graph_queries.EGO_NETWORK_SQL, graph_queries.ego_network),
     "degree_centrality": (graph_queries.DEGREE_CENTRALITY_SQL, graph_queries.degree_centrality),
     "pareto_front": (evaluation.PARETO_FRONT_SQL, evaluation.pareto_front),
+    "composite_ranking": (evaluation.COMPOSITE_RANKING_SQL, evaluation.composite_ranking),
 }
 
 
