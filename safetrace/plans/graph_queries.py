@@ -352,5 +352,19 @@ def prune_edges(edges: DataFrame, max_nodes: int = 220) -> DataFrame:
     return und.join(ka, "a").join(kb, "b").select("a", "b", "degree_a", "degree_b")
 
 
+# Reference SQL: undirected display edges between the 220 nodes of highest distinct-neighbour degree.
+PRUNE_BY_DEGREE_SQL = f"""
+WITH s AS ({gb.SIMILAR_RECALLS_SQL}), l AS ({gb.LINK_INVESTIGATIONS_SQL}), c AS ({gb.COHORT_GRAPH_SQL}),
+e AS (SELECT 'R:' || a AS src, 'R:' || b AS dst FROM s
+      UNION ALL SELECT src, dst FROM l
+      UNION ALL SELECT src, dst FROM c WHERE kind = 'edge' AND label = 'AFFECTED_BY'),
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e WHERE src <> dst),
+ends AS (SELECT a AS n, b AS m FROM u UNION ALL SELECT b, a FROM u),
+deg AS (SELECT n, count(DISTINCT m) AS degree FROM ends GROUP BY n),
+keep AS (SELECT n, degree FROM deg ORDER BY degree DESC, n LIMIT 220)
+SELECT u.a, u.b, ka.degree AS degree_a, kb.degree AS degree_b
+FROM u JOIN keep ka ON u.a = ka.n JOIN keep kb ON u.b = kb.n"""
+
+
 def prune_by_degree(spark: SparkSession, tables_dir: str, max_nodes: int = 220) -> DataFrame:
     return prune_edges(default_display_edges(spark, tables_dir), max_nodes)

@@ -42,6 +42,7 @@ CASES = {
     "degree_centrality": (graph_queries.DEGREE_CENTRALITY_SQL, graph_queries.degree_centrality),
     "pareto_front": (evaluation.PARETO_FRONT_SQL, evaluation.pareto_front),
     "composite_ranking": (evaluation.COMPOSITE_RANKING_SQL, evaluation.composite_ranking),
+    "prune_by_degree": (graph_queries.PRUNE_BY_DEGREE_SQL, graph_queries.prune_by_degree),
 }
 
 
