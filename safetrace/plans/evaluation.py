@@ -51,6 +51,23 @@ def qrels(docs: DataFrame, key_sets: list[list[str]] = KEY_SETS, min_coverage: f
                     (F.col("n") - 1).alias("n_relevant")))
 
 
+def _key_set_sql(i: int, keys: list[str]) -> str:
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    value = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    return f"SELECT {i} AS i, '{'+'.join(keys)}' AS key_set, campaign_no, CASE WHEN {complete} THEN {value} END AS g FROM d"
+
+
+# Reference SQL: relevance groups under the first key set giving more than 20% of campaigns a peer.
+BUILD_QRELS_SQL = f"""
+WITH d AS ({rc.RECALL_DOCUMENTS_SQL}),
+k AS ({" UNION ALL ".join(_key_set_sql(i, keys) for i, keys in enumerate(KEY_SETS))}),
+n AS (SELECT i, g, count(*) AS c FROM k WHERE g IS NOT NULL GROUP BY i, g),
+peers AS (SELECT k.i, k.key_set, k.campaign_no, k.g, n.c FROM k JOIN n ON k.i = n.i AND k.g = n.g WHERE n.c > 1),
+share AS (SELECT i, count(*) * 1.0 / (SELECT count(*) FROM d) AS s FROM peers GROUP BY i),
+chosen AS (SELECT min(i) AS i FROM share WHERE s > 0.2)
+SELECT campaign_no AS id, key_set, g AS group_key, c - 1 AS n_relevant FROM peers WHERE i = (SELECT i FROM chosen)"""
+
+
 def build_qrels(spark: SparkSession, tables_dir: str, min_coverage: float = 0.2) -> DataFrame:
     return qrels(rc.recall_documents(spark, tables_dir), KEY_SETS, min_coverage)
 

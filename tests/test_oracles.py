@@ -43,6 +43,7 @@ CASES = {
     "pareto_front": (evaluation.PARETO_FRONT_SQL, evaluation.pareto_front),
     "composite_ranking": (evaluation.COMPOSITE_RANKING_SQL, evaluation.composite_ranking),
     "prune_by_degree": (graph_queries.PRUNE_BY_DEGREE_SQL, graph_queries.prune_by_degree),
+    "build_qrels": (evaluation.BUILD_QRELS_SQL, evaluation.build_qrels),
 }
 
 
