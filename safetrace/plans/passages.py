@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safetrace.functions import sql_text as S
 from safetrace.functions.ids import md5_text
 from safetrace.functions.text import NON_WS_RUN, squish, strip_ws
 from safetrace.operators.embedding import HashingEncoder, embed_texts, embed_unique, unique_share
@@ -63,6 +64,19 @@ def wrapped_pieces(df: DataFrame, text: str, width: int = 1200) -> DataFrame:
     return df.select("*", F.posexplode(pieces).alias("chunk_idx", "chunk_text"))
 
 
+# Reference SQL: 250-word windows with a 40-word overlap over recall documents.
+CHUNK_WORDS_SQL = f"""
+WITH d AS ({rc.RECALL_DOCUMENTS_SQL}),
+n AS (SELECT campaign_no, regexp_extract_all(text, '[^{S.WS[1:]}+') AS words FROM d),
+j AS (SELECT campaign_no, words,
+             unnest(range(0, 1 + CAST(ceil(greatest(len(words) - 250, 0) / 210.0) AS INTEGER))) AS j
+      FROM n WHERE len(words) > 0)
+SELECT campaign_no || '::ch' || CAST(j AS VARCHAR) AS chunk_id, campaign_no AS id, CAST(j AS INTEGER) AS chunk_idx,
+       array_to_string(words[j * 210 + 1:j * 210 + 250], ' ') AS text,
+       CAST(len(words[j * 210 + 1:j * 210 + 250]) AS INTEGER) AS n_words
+FROM j"""
+
+
 def chunk_words(spark: SparkSession, tables_dir: str, size: int = 250, overlap: int = 40) -> DataFrame:
     docs = rc.recall_documents(spark, tables_dir)
     w = word_windows(docs, "text", size, overlap)

@@ -8,8 +8,8 @@ import os
 import duckdb
 import pytest
 
-from safetrace.plans import (complaints, evaluation, graph_queries, graphs, investigations, quality, recalls,
-                             search, vectors)
+from safetrace.plans import (complaints, evaluation, graph_queries, graphs, investigations, passages, quality,
+                             recalls, search, vectors)
 
 CASES = {
     "ingest_recalls": (recalls.INGEST_RECALLS_SQL, recalls.ingest_recalls),
@@ -44,6 +44,7 @@ CASES = {
     "composite_ranking": (evaluation.COMPOSITE_RANKING_SQL, evaluation.composite_ranking),
     "prune_by_degree": (graph_queries.PRUNE_BY_DEGREE_SQL, graph_queries.prune_by_degree),
     "build_qrels": (evaluation.BUILD_QRELS_SQL, evaluation.build_qrels),
+    "chunk_words": (passages.CHUNK_WORDS_SQL, passages.chunk_words),
 }
 
 
