@@ -170,6 +170,23 @@ def component_children(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return kept.join(n, "parent").select("parent", "child", "n_children")
 
 
+# Reference SQL: upward SUB_OF paths of 0..4 steps from mentioned components, no edge twice per path.
+COMPONENT_ANCESTRY_SQL = f"""
+WITH RECURSIVE
+r AS ({gb.RECALL_GRAPH_SQL}), i AS ({gb.INVESTIGATION_GRAPH_SQL}), h AS ({gb.COMPONENT_HIERARCHY_SQL}),
+leaves AS (SELECT dst AS leaf FROM r WHERE kind = 'edge' AND label = 'MENTIONS'
+           UNION SELECT dst FROM i WHERE kind = 'edge' AND label = 'MENTIONS'),
+sub AS (SELECT DISTINCT src AS cur, dst AS parent FROM h WHERE kind = 'edge' AND label = 'SUB_OF'),
+p(leaf, cur, path, used, depth) AS (
+  SELECT leaf, leaf, [substr(leaf, 3)], []::VARCHAR[], 0 FROM leaves
+  UNION ALL
+  SELECT p.leaf, sub.parent, list_append(p.path, substr(sub.parent, 3)), list_append(p.used, p.cur || '->' || sub.parent),
+         p.depth + 1
+  FROM p JOIN sub ON p.cur = sub.cur
+  WHERE p.depth < 4 AND NOT list_contains(p.used, p.cur || '->' || sub.parent))
+SELECT DISTINCT substr(leaf, 3) AS leaf, path, CAST(len(path) - 1 AS INTEGER) AS length FROM p"""
+
+
 def component_ancestry(spark: SparkSession, tables_dir: str, max_depth: int = 4) -> DataFrame:
     """Upward SUB_OF paths of 0..max_depth steps from every mentioned component; no edge twice per path."""
     leaves = (G.edge_table(gb.recall_graph(spark, tables_dir))

@@ -45,6 +45,7 @@ CASES = {
     "prune_by_degree": (graph_queries.PRUNE_BY_DEGREE_SQL, graph_queries.prune_by_degree),
     "build_qrels": (evaluation.BUILD_QRELS_SQL, evaluation.build_qrels),
     "chunk_words": (passages.CHUNK_WORDS_SQL, passages.chunk_words),
+    "component_ancestry": (graph_queries.COMPONENT_ANCESTRY_SQL, graph_queries.component_ancestry),
 }
 
 
