@@ -23,8 +23,3 @@ def top_k(df: DataFrame, k: int, order: list[Column], partition: list[str] | Non
     w = Window.partitionBy(tag).orderBy(*order)
     return (head.withColumn(tag, F.lit(1)).withColumn(rank_col, F.row_number().over(w)).drop(tag))
 
-
-def dense_rank_desc(df: DataFrame, score: str, rank_col: str, partition: list[str] | None = None) -> DataFrame:
-    """SQL ``rank()`` by descending score (ties share the lower number)."""
-    w = Window.partitionBy(*(partition or [F.lit(1)])).orderBy(F.col(score).desc())
-    return df.withColumn(rank_col, F.rank().over(w))
