@@ -138,6 +138,22 @@ def recall_answers(hits: DataFrame, valid_rec: DataFrame) -> DataFrame:
         "subject", F.when(title != "", title).alias("title"))
 
 
+# Reference SQL: recall campaigns behind each recall question's top passages, best score per campaign.
+ASK_RECALLS_SQL = f"""
+WITH h AS ({KNN_SEARCH_SQL}),
+q AS (SELECT query_id FROM questions WHERE coalesce(source_type, 'recall') = 'recall'),
+best AS (SELECT h.query_id, h.doc_id AS campaign_no, max(h.score) AS score
+         FROM h JOIN q ON h.query_id = q.query_id GROUP BY h.query_id, h.doc_id),
+v AS ({rc.INGEST_RECALLS_SQL}),
+d AS (SELECT best.*, v.recall_date, v.make, v.model, v.year, v.component, v.subject
+      FROM best JOIN v ON best.campaign_no = v.campaign_no)
+SELECT query_id, campaign_no, score,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, campaign_no) AS INTEGER) AS rank,
+       recall_date, make, model, year, component, subject,
+       nullif(concat_ws(' - ', component, nullif(concat_ws(' ', make, model), '')), '') AS title
+FROM d"""
+
+
 def ask_recalls(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """Recall campaigns behind each recall question's top passages, with graph properties."""
     hits = knn_hits(spark, tables_dir, k, ["recall"])

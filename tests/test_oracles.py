@@ -46,6 +46,7 @@ CASES = {
     "build_qrels": (evaluation.BUILD_QRELS_SQL, evaluation.build_qrels),
     "chunk_words": (passages.CHUNK_WORDS_SQL, passages.chunk_words),
     "component_ancestry": (graph_queries.COMPONENT_ANCESTRY_SQL, graph_queries.component_ancestry),
+    "ask_recalls": (search.ASK_RECALLS_SQL, search.ask_recalls),
 }
 
 
