@@ -204,10 +204,32 @@ def facets(answers: DataFrame) -> DataFrame:
     return ranked.filter(F.col("rank") <= limit).select("query_id", "facet", "value", "hits", F.col("rank").cast("int"))
 
 
+# Reference SQL: per question and facet the most frequent values among its recall answers.
+HIT_FACETS_SQL = f"""
+WITH a AS ({ASK_RECALLS_SQL}),
+v AS (SELECT query_id, 'make' AS facet, make AS value FROM a
+      UNION ALL SELECT query_id, 'model', model FROM a
+      UNION ALL SELECT query_id, 'component', component FROM a
+      UNION ALL SELECT query_id, 'make_component',
+                       CASE WHEN make IS NOT NULL AND component IS NOT NULL THEN make || ' | ' || component END FROM a),
+c AS (SELECT query_id, facet, value, count(*) AS hits FROM v WHERE value IS NOT NULL AND trim(value) <> ''
+      GROUP BY query_id, facet, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id, facet ORDER BY hits DESC, value) AS rn FROM c)
+SELECT query_id, facet, value, hits, CAST(rn AS INTEGER) AS rank FROM r
+WHERE rn <= CASE WHEN facet = 'make_component' THEN 15 ELSE 10 END"""
+
+
 def hit_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facets(ask_recalls(spark, tables_dir))
 
 
+# Reference SQL: distinct answered campaigns per question and recall year.
+HIT_TIMELINE_SQL = f"""
+WITH a AS ({ASK_RECALLS_SQL})
+SELECT query_id, CAST(year(recall_date) AS INTEGER) AS year, count(DISTINCT campaign_no) AS n
+FROM a WHERE recall_date IS NOT NULL GROUP BY query_id, year(recall_date)"""
+
+
 def hit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = ask_recalls(spark, tables_dir).filter(F.col("recall_date").isNotNull())
     return (a.groupBy("query_id", F.year("recall_date").alias("year"))

@@ -47,6 +47,8 @@ CASES = {
     "chunk_words": (passages.CHUNK_WORDS_SQL, passages.chunk_words),
     "component_ancestry": (graph_queries.COMPONENT_ANCESTRY_SQL, graph_queries.component_ancestry),
     "ask_recalls": (search.ASK_RECALLS_SQL, search.ask_recalls),
+    "hit_facets": (search.HIT_FACETS_SQL, search.hit_facets),
+    "hit_timeline": (search.HIT_TIMELINE_SQL, search.hit_timeline),
 }
 
 
