@@ -160,6 +160,26 @@ def ask_recalls(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     return recall_answers(hits, rc.valid_recalls(spark, tables_dir))
 
 
+# Reference SQL: investigations behind each investigation question's top passages, with related recalls.
+ASK_INVESTIGATIONS_SQL = f"""
+WITH h AS ({KNN_SEARCH_SQL}),
+q AS (SELECT query_id FROM questions WHERE coalesce(source_type, 'recall') = 'investigation'),
+best AS (SELECT h.query_id, h.doc_id AS action_no, max(h.score) AS score
+         FROM h JOIN q ON h.query_id = q.query_id GROUP BY h.query_id, h.doc_id),
+vi AS ({inv.INGEST_INVESTIGATIONS_SQL}),
+nodes AS (SELECT action_no, open_date, close_date, subject, year, component FROM (
+            SELECT *, row_number() OVER (PARTITION BY action_no ORDER BY open_date DESC NULLS LAST,
+                   close_date DESC NULLS LAST, year DESC NULLS LAST, component DESC NULLS LAST,
+                   summary DESC NULLS LAST, subject DESC NULLS LAST) AS rn FROM vi) WHERE rn = 1),
+rel AS (SELECT vi.action_no, list_sort(list(DISTINCT vi.campaign_no)) AS related_recalls
+        FROM vi JOIN ({rc.INGEST_RECALLS_SQL}) r ON vi.campaign_no = r.campaign_no GROUP BY vi.action_no)
+SELECT b.query_id, b.action_no, b.score,
+       CAST(row_number() OVER (PARTITION BY b.query_id ORDER BY b.score DESC, b.action_no) AS INTEGER) AS rank,
+       n.open_date, n.close_date, n.subject, n.year, n.component,
+       coalesce(rel.related_recalls, []::VARCHAR[]) AS related_recalls
+FROM best b JOIN nodes n ON b.action_no = n.action_no LEFT JOIN rel ON b.action_no = rel.action_no"""
+
+
 def ask_investigations(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     hits = knn_hits(spark, tables_dir, k, ["investigation"])
     best = collapse_hits(hits).withColumnRenamed("doc_id", "action_no")

@@ -49,6 +49,7 @@ CASES = {
     "ask_recalls": (search.ASK_RECALLS_SQL, search.ask_recalls),
     "hit_facets": (search.HIT_FACETS_SQL, search.hit_facets),
     "hit_timeline": (search.HIT_TIMELINE_SQL, search.hit_timeline),
+    "ask_investigations": (search.ASK_INVESTIGATIONS_SQL, search.ask_investigations),
 }
 
 
