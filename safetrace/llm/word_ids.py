@@ -24,26 +24,47 @@ def tokenizer_text(folder: str | None = None) -> str:
 
 def word_encoder(description: str):
     """A function from a text to its ids as little-endian 32-bit integers."""
+    import numpy as np
     import tokenizers
 
     # A Python worker runs many tasks, but gets this library anew for each; what is known of words stays with the tokenizer's module.
     known = vars(tokenizers).setdefault(f"_ids_of_words_{zlib.crc32(description.encode())}", {})
     model = tokenizers.Tokenizer.from_str(description)
     trail = ".,;:!?"
+    ends = np.zeros(model.get_vocab_size(), bool)
+    ends[[i for t, i in model.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def learn_letters(words: list[str]) -> None:
+        """Words of letters end in the one token that marks an end, so many are encoded as one text and cut there."""
+        for at in range(0, len(words), 256):
+            part = words[at:at + 256]
+            ids = np.array(model.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            cuts = np.flatnonzero(ends[ids]) + 1
+            if len(cuts) != len(part):
+                learn_any(part)
+                continue
+            data, start = ids.tobytes(), 0
+            for w, end in zip(part, (4 * cuts).tolist()):
+                known[w] = data[start:end]
+                start = end
+
+    def learn_any(words: list[str]) -> None:
+        for w, e in zip(words, model.encode_batch_fast(words, add_special_tokens=False)):
+            known[w] = np.array(e.ids, "<u4").tobytes()
 
     def learn(words: list[str]) -> None:
-        """Letters and trailing punctuation never share a token, so words that differ only there are encoded once."""
-        import numpy as np
-
-        cut = {w: (w.rstrip(trail) if w[-1] in trail and w.rstrip(trail).isalpha() else w) for w in words}
-        fresh = sorted({c for c in cut.values() if c not in known} | {w[len(c):] for w, c in cut.items() if len(c) < len(w) and w[len(c):] not in known})
-        for at in range(0, len(fresh), 4096):
-            part = fresh[at:at + 4096]
-            for w, e in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, c in cut.items():
-            if len(c) < len(w):
-                known[w] = known[c] + known[w[len(c):]]
+        """Case does not count, and letters never share a token with the marks after them, so words that differ only there are encoded once."""
+        core = {}
+        for w in words:
+            c = w.rstrip(trail)
+            core[w] = (c.lower() if "\u03a3" not in c else c) if c.isalpha() else w
+        fresh = {c for c in core.values() if c not in known}
+        learn_letters([c for c in fresh if c.isalpha()])
+        tails = {w[len(w.rstrip(trail)):] for w, c in core.items() if c != w}
+        learn_any([*(c for c in fresh if not c.isalpha()), *(t for t in tails if t not in known)])
+        for w, c in core.items():
+            if c != w:
+                known[w] = known[c] + known[w[len(w.rstrip(trail)):]]
 
     def encode(text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
