@@ -10,7 +10,8 @@ have equal ranks wherever they lie, and Spark finds shared ranks by grouping.
   only runs are sent. A run whose rank occurs once holds nothing repeated.
 * a whole run: where its text occurs again, all of its strings are repeated.
 * the full length: only strings in runs that are still open are ranked one by
-  one, against one copy of each other run with the same 32-byte rank.
+  one, against one copy of each other run with the same 32-byte rank. Up to
+  GROUPED_RUNS runs meet in a task; the strings of larger classes are counted as rows.
 """
 
 from __future__ import annotations
@@ -26,34 +27,35 @@ from safetrace.llm.tables import documents, stored, whole
 
 LENGTH = 200
 SHORT = 32
-_A, _B = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
-_HALF = np.uint64(32)
+GROUPED_RUNS = 2000
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
 
 
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Rank of two adjoining or overlapping strings from the ranks of both."""
-    x = left * _A
-    x += right
-    x ^= x >> _HALF
-    x *= _B
-    x ^= x >> _HALF
-    return x
+def _power(n: int) -> np.uint64:
+    return np.uint64(pow(_BASE, n, 1 << 64))
 
 
 def short_ranks(data: np.ndarray) -> np.ndarray:
-    """Rank of the 32 bytes from each position."""
-    rank = data.astype(np.uint64) + np.uint64(1)
+    """Polynomial rank of the 32 bytes from each position."""
+    rank = data.astype(np.uint64)
+    rank += np.uint64(1)
     for step in (1, 2, 4, 8, 16):
-        rank = _join(rank[:-step], rank[step:])
+        longer = rank[:-step] * _power(step)
+        longer += rank[step:]
+        rank = longer
     return rank
 
 
 def full_ranks(rank: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes from each position, doubling from the ranks of 32."""
-    width = SHORT
+    """Rank of the ``length`` bytes from each position: ranks double while they fit, then the rest is put in front of the last ones."""
+    short, width = rank, SHORT
+    while 2 * width <= length:
+        rank = rank[:-width] * _power(width) + rank[width:]
+        width *= 2
     while width < length:
-        step = min(width, length - width)
-        rank = _join(rank[:-step], rank[step:])
+        # The last 32 bytes may overlap what is there; both parts still fix the string.
+        step = min(SHORT, length - width)
+        rank = rank[:len(rank) - step] * _MIX + short[width + step - SHORT:][:len(rank) - step]
         width += step
     return rank
 
@@ -75,6 +77,9 @@ def runs_of(data: bytes, length: int) -> tuple[list, list, list, list, list]:
         return [], [], [], [], []
     width = length - SHORT + 1
     rank = short_ranks(np.frombuffer(data, np.uint8))
+    rank ^= rank >> np.uint64(32)
+    rank *= _MIX
+    rank ^= rank >> np.uint64(29)
     least = _sliding(rank, width, np.minimum)
     edge = np.flatnonzero(least[1:] != least[:-1])
     first, last = np.r_[0, edge + 1], np.r_[edge, len(least) - 1]
@@ -115,38 +120,89 @@ def _marked_runs(runs: DataFrame) -> DataFrame:
     """Runs that may hold repeated strings: ``covered`` where all are repeated, ``tested`` where strings must be ranked one by one."""
     classes = (runs.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.max("repeats").alias("inside"), F.min("whole_run").alias("low"),
                                          F.max("whole_run").alias("high")).filter("n > 1 OR inside")
-               .select("least", ((F.col("n") > 1) & (F.col("low") == F.col("high"))).alias("alike")))
+               .select("least", ((F.col("n") > 1) & (F.col("low") == F.col("high"))).alias("alike"), (F.col("n") <= GROUPED_RUNS).alias("small")))
     shared = stored(runs.join(classes, "least").drop("repeats"), "repeated_runs")
-    alike = shared.filter("alike").select("doc", "text_key", "first", "last", F.lit(True).alias("covered"), F.lit(False).alias("tested"))
+    alike = shared.filter("alike").select("doc", "text_key", "first", "last", F.lit(True).alias("covered"), F.lit(False).alias("tested"), "small", "least")
     mixed = shared.filter("NOT alike")
     texts = mixed.groupBy("least", "whole_run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "text_key", "first")).alias("one"))
     mixed = mixed.join(texts, ["least", "whole_run"]).select(
         "doc", "text_key", "first", "last", (F.col("n") > 1).alias("covered"),
-        (F.struct("doc", "text_key", "first") == F.col("one")).alias("tested"))
+        (F.struct("doc", "text_key", "first") == F.col("one")).alias("tested"), "small", "least")
     return stored(alike.union(mixed), "repeated_marks")
 
 
-def _per_document(spans: DataFrame, name: str) -> DataFrame:
-    return spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "last", "covered")).alias(name))
+_PLACE = "doc long, text_key long, "
 
 
-def _strings(texts: DataFrame, tested: DataFrame, length: int) -> DataFrame:
-    """Rank of each string in the tested runs, with its place."""
+def _run_texts(texts: DataFrame, tested: DataFrame, length: int) -> DataFrame:
+    """The bytes of each tested run, with its place and class."""
+    runs = tested.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "last", "covered", "small", "least")).alias("runs"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = []
+            for doc, key, text, found in zip(*(b.column(c).to_pylist() for c in ("doc", "text_key", "text", "runs"))):
+                data = (text or "").encode("utf-8", "surrogatepass")
+                rows += [(doc, key, r["first"], r["covered"], r["small"], r["least"], data[r["first"]:r["last"] + length]) for r in found]
+            names = ["doc", "text_key", "first", "covered", "small", "least", "run"]
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)], names=names)
+    return texts.join(runs, ["doc", "text_key"]).mapInArrow(cut, _PLACE + "first int, covered boolean, small boolean, least long, run binary")
+
+
+def _ranks(run: bytes, length: int) -> np.ndarray:
+    return full_ranks(short_ranks(np.frombuffer(run, np.uint8)), length).view(np.int64)
+
+
+def _repeated_in_groups(runs: DataFrame, length: int) -> DataFrame:
+    """Starts of repeated strings in runs whose class fits in memory. Equal strings are in one class, so each class is ranked by itself."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def repeated(group: list[tuple]) -> list[tuple]:
+            ranks = [_ranks(r[-1], length) for r in group]
+            sizes = [len(x) for x in ranks]
+            _, at = np.unique(np.concatenate(ranks), return_inverse=True)
+            weight = np.repeat([2 if r[3] else 1 for r in group], sizes)
+            again = (np.bincount(at, weight) > 1)[at]
+            out, start = [], 0
+            for r, n in zip(group, sizes):
+                if not r[3]:
+                    step = np.flatnonzero(np.diff(np.r_[0, again[start:start + n].view(np.int8), 0]))
+                    out += [(r[0], r[1], r[2] + a, r[2] + z - 1) for a, z in zip(step[::2].tolist(), step[1::2].tolist())]
+                start += n
+            return out
+
+        group: list[tuple] = []
+        for b in batches:
+            found = []
+            for row in zip(*(c.to_pylist() for c in b.columns)):
+                if group and group[0][4] != row[4]:
+                    found += repeated(group)
+                    group = []
+                group.append(row)
+            yield _starts(found)
+        if group:
+            yield _starts(repeated(group))
+
+    def _starts(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)], names=["doc", "text_key", "first", "last"])
+    dealt = runs.filter("small").select("doc", "text_key", "first", "covered", "least", "run")
+    return dealt.repartition("least").sortWithinPartitions("least").mapInArrow(compare, _PLACE + "first int, last int")
+
+
+def _repeated_in_table(runs: DataFrame, length: int) -> DataFrame:
+    """The same for classes of any size: every string is a row, counted before it is sent."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc, key, text, runs in zip(*(b.column(c) for c in ("doc", "text_key", "text", "runs"))):
-                data = np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)
-                # Runs are ranked where they lie; most texts have few of them.
-                runs = runs.as_py()
-                ranks = [full_ranks(short_ranks(data[r["first"]:r["last"] + length]), length).view(np.int64) for r in runs]
-                places = [np.arange(r["first"], r["last"] + 1, dtype=np.int32) for r in runs]
-                n = sum(map(len, ranks))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, doc.as_py())), pa.array(np.full(n, key.as_py())), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(ranks)), pa.array(np.repeat([r["covered"] for r in runs], [len(x) for x in ranks]))],
-                    names=["doc", "text_key", "at", "rank", "covered"])
-    return texts.join(_per_document(tested, "runs"), ["doc", "text_key"]).mapInArrow(
-        rank, "doc long, text_key long, at int, rank long, covered boolean")
+            for doc, key, first, covered, run in zip(*(c.to_pylist() for c in b.columns)):
+                ranks = _ranks(run, length)
+                n = len(ranks)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, doc)), pa.array(np.full(n, key)), pa.array(np.arange(first, first + n, dtype=np.int32)),
+                                                  pa.array(ranks), pa.array(np.full(n, covered))], names=["doc", "text_key", "first", "rank", "covered"])
+    strings = runs.filter("NOT small").select("doc", "text_key", "first", "covered", "run").mapInArrow(
+        rank, _PLACE + "first int, rank long, covered boolean")
+    again = strings.groupBy("rank").agg(F.sum(F.when(F.col("covered"), 2).otherwise(1)).alias("n")).filter("n > 1").select("rank")
+    return strings.filter("NOT covered").join(again, "rank", "left_semi").select("doc", "text_key", "first", F.col("first").alias("last"))
 
 
 def removed_spans(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
@@ -171,12 +227,10 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 2 * SHORT:
         raise ValueError(f"length must be at least {2 * SHORT}")
     texts = docs.select("doc_id", *_document_key(), "text")
-    marks = _marked_runs(_runs(docs, length))
-    strings = stored(_strings(texts.select("doc", "text_key", "text"), marks.filter("tested"), length), "repeated_strings")
-    again = strings.groupBy("rank").agg(F.sum(F.when(F.col("covered"), 2).otherwise(1)).alias("n"), F.min("covered").alias("closed")).filter("n > 1 AND NOT closed")
-    found = strings.filter("NOT covered").join(again.select("rank"), "rank", "left_semi").select(
-        "doc", "text_key", F.col("at").alias("first"), F.col("at").alias("last"), F.lit(True).alias("covered"))
-    spans = _per_document(marks.filter("covered").select("doc", "text_key", "first", "last", "covered").union(found), "starts")
+    marks = _marked_runs(stored(_runs(docs, length), "text_runs"))
+    runs = stored(_run_texts(texts.select("doc", "text_key", "text"), marks.filter("tested"), length), "run_texts")
+    found = marks.filter("covered").select("doc", "text_key", "first", "last").union(_repeated_in_groups(runs, length)).union(_repeated_in_table(runs, length))
+    spans = found.groupBy("doc", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
