@@ -36,7 +36,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     empty = F.sum(F.when(F.col("n_null") == F.col("__rows"), 1).otherwise(0)).over(_all())
     return long.select(
         "column", F.col("n_null").cast("long"),
-        (F.lit(100.0) * F.col("n_null") / F.col("__rows")).alias("pct_null"),
+        (F.try_divide(F.lit(100.0) * F.col("n_null"), F.col("__rows"))).alias("pct_null"),
         F.col("__complete").cast("long").alias("complete_rows"),
         full.cast("long").alias("full_columns"), empty.cast("long").alias("empty_columns"))
 
@@ -73,7 +73,7 @@ def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     return (fences.join(outl, "column", "left").withColumn("__k", F.lit(1)).join(rows, "__k")
             .select("column", "q1", "q3", "iqr", "lower", "upper",
                     F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
-                    (F.lit(100.0) * F.coalesce("n_outliers", F.lit(0)) / F.col("__rows")).alias("pct")))
+                    (F.try_divide(F.lit(100.0) * F.coalesce("n_outliers", F.lit(0)), F.col("__rows"))).alias("pct")))
 
 
 def _typed_value_columns(df: DataFrame, cols: list[str]) -> Column:
@@ -98,7 +98,7 @@ def cardinality_profile(df: DataFrame, cols: list[str] | None = None) -> DataFra
     out = (allcols.join(per, "column", "left").withColumn("__k", F.lit(1)).join(rows, "__k")
            .select("column", "pos", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
                    "__rows", F.col("m.value").alias("mode"), (-F.col("m.neg")).cast("long").alias("mode_count")))
-    ratio = F.col("n_distinct") / F.col("__rows")
+    ratio = F.try_divide(F.col("n_distinct"), F.col("__rows"))
     level = F.when(ratio > 0.5, "high").when(ratio > 0.1, "medium").otherwise("low")
     return out.select("column", "n_distinct", ratio.alias("ratio"), "mode", "mode_count", level.alias("level"))
 
@@ -146,9 +146,12 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
     vals = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _q(c).cast("double").alias("v"))
                                          for c in cols])).alias("x")).select("x.*").filter(F.col("v").isNotNull())
+    near = F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int")
+    # Division may round to the wrong side of an edge, so the published edges decide.
+    bin_ = (near + F.when(F.col("v") >= F.col("lo") + (near + 1) * F.col("width"), 1)
+            .when(F.col("v") < F.col("lo") + near * F.col("width"), -1).otherwise(0))
     binned = (vals.join(F.broadcast(stats), "column")
-              .select("column", F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int"),
-                                        F.lit(bins - 1)).alias("bin"))
+              .select("column", F.least(bin_, F.lit(bins - 1)).alias("bin"))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = stats.select("column", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(binned, ["column", "bin"], "left")
@@ -190,7 +193,7 @@ def text_lengths(df: DataFrame, text: Column) -> DataFrame:
 def text_stats_row(df: DataFrame, text: Column) -> DataFrame:
     t = text_lengths(df, text)
     return t.agg(
-        (F.count("chars") / F.count(F.lit(1))).alias("completeness"),
+        (F.try_divide(F.count("chars"), F.count(F.lit(1)))).alias("completeness"),
         F.avg("chars").alias("mean_chars"), F.median("chars").cast("double").alias("median_chars"),
         F.min("chars").cast("long").alias("min_chars"), F.max("chars").cast("long").alias("max_chars"),
         F.stddev_samp("chars").alias("std_chars"),

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, LongType, StructField, StructType
 
 from safetrace.operators.ranking import top_k
 
@@ -275,29 +275,24 @@ def _cluster_means(base: DataFrame, vec: str, centers: np.ndarray, dim: int) ->
 
 # ----------------------------------------------------------------------------- LSH
 
-def hyperplanes(dim: int, n_bits: int, seed: int = 42) -> np.ndarray:
-    """Random Gaussian hyperplanes (dim x n_bits), float32, from a seeded legacy NumPy generator."""
-    return np.random.RandomState(seed).randn(dim, n_bits).astype(np.float32)
+def hyperplanes(dim: int, bands: int, rows: int, seed: int = 42) -> np.ndarray:
+    """The normals of ``rows`` random hyperplanes for each band, as columns."""
+    return np.random.default_rng(seed).standard_normal((dim, bands * rows), dtype=np.float32)
 
 
 def lsh_bucket_arrays(df: DataFrame, vec: str, dim: int, keep: list[str], bands: int = 20, rows: int = 12,
                       seed: int = 42) -> DataFrame:
-    """``buckets``: per band, its sign bits packed lowest first into one number."""
-    planes = hyperplanes(dim, max(bands * rows, 128), seed)
-    fields = {f.name: f for f in df.schema.fields}
-    schema = StructType([fields[c] for c in keep]).add("buckets", ArrayType(LongType()))
-    weights = (1 << np.arange(rows, dtype=np.int64))
-    sel = df.select(*keep, vec)
+    """``buckets``: for each band, which side of its hyperplanes the vector lies on, one bit per plane.
+
+    Two vectors share a band's bucket with probability (1 - angle / pi) ** rows.
+    """
+    planes = hyperplanes(dim, bands, rows, seed)
+    schema = StructType([df.schema[c] for c in keep] + [StructField("buckets", ArrayType(LongType()))])
 
     def run(batches):
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = arrow_matrix(b.column(vec), dim).astype(np.float32)
-            bits = (x @ planes > 0).astype(np.int64)
-            vals = np.stack([bits[:, i * rows:(i + 1) * rows] @ weights for i in range(bands)], axis=1)
-            n = vals.shape[0]
-            arr = pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * bands, bands, dtype=np.int32)),
-                                           pa.array(vals.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [arr], names=keep + ["buckets"])
-    return sel.mapInArrow(run, schema)
+            side = arrow_matrix(b.column(vec), dim).astype(np.float32) @ planes > 0
+            bits = side.reshape(b.num_rows, bands, rows).astype(np.int64) << np.arange(rows)
+            buckets = pa.array(np.bitwise_or.reduce(bits, axis=2).tolist(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in keep), buckets], names=[*keep, "buckets"])
+    return df.select(*keep, vec).mapInArrow(run, schema)

@@ -210,12 +210,14 @@ def _skyline(pdf_iter):
 
 
 def pareto(best: DataFrame) -> DataFrame:
-    """Rows not dominated on (nDCG, 1/time, 1/size): per-partition skylines, then one merge of survivors."""
+    """Rows not dominated on (nDCG, 1/time, 1/size): skylines of batches, then a comparison of all survivors."""
     obj = best.select("model", F.coalesce(F.when(F.col("ndcg_at_10") > 0, F.col("ndcg_at_10")), F.lit(0.0)).alias("o1"),
                       _recip("embed_time_s").alias("o2"), _recip("est_store_mb").alias("o3"))
     schema = "model string, o1 double, o2 double, o3 double"
     local = obj.mapInPandas(_skyline, schema)
-    final = local.coalesce(1).mapInPandas(_skyline, schema).select("model", F.lit(True).alias("f"))
+    pairs = [(F.col(f"x.{o}"), F.col(f"y.{o}")) for o in ("o1", "o2", "o3")]
+    dominated = reduce(lambda a, b: a & b, [y >= x for x, y in pairs]) & reduce(lambda a, b: a | b, [y > x for x, y in pairs])
+    final = local.alias("x").join(local.alias("y"), dominated, "left_anti").select("model", F.lit(True).alias("f"))
     return obj.join(final, "model", "left").select("model", F.coalesce("f", F.lit(False)).alias("on_front"))
 
 

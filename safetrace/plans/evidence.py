@@ -57,7 +57,7 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     links, _ = gb.relates_to(valid_inv, valid_rec)
     rel = (links.join(ih.select("query_id", G.investigation_id(F.col("doc_id")).alias("src")), "src"))
     recalls = (rh.select("query_id", F.col("doc_id").alias("campaign_no"))
-               .unionByName(rel.select("query_id", F.substring("dst", 3, 1 << 20).alias("campaign_no")))
+               .unionByName(rel.select("query_id", F.substr("dst", F.lit(3)).alias("campaign_no")))
                .unionByName(matches.select("query_id", "campaign_no")).distinct())
     hit_actions = ih.select(F.col("doc_id").alias("action_no")).distinct()
     cands = sx.candidate_pairs(valid_inv.join(hit_actions, "action_no", "left_semi"), valid_rec)

@@ -86,7 +86,7 @@ def raw_named_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     owners = owners.filter(F.col("raw_make").isNotNull() & (strip_ws("raw_make") != ""))
     mk = F.concat(F.lit("M:"), F.col("raw_make"))
     md = F.concat(F.lit("D:"), F.col("raw_make"), F.lit("|"), F.col("raw_model"))
-    with_model = owners.filter(F.col("raw_model").isNotNull() & (strip_ws("raw_model") != ""))
+    with_model = owners.filter(F.col("raw_model").isNotNull() & ~F.upper(strip_ws("raw_model")).isin("", "NONE", "NAN", "NULL"))
     return G.union_elements([
         G.nodes(owners, mk, "Make", F.col("raw_make")),
         G.nodes(with_model, md, "Model", F.concat_ws("|", "raw_make", "raw_model")),
@@ -110,6 +110,12 @@ def duplicate_groups(g: DataFrame) -> DataFrame:
             .filter(F.col("nodes") > 1))
 
 
+def mentioned_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component nodes of the three graphs with the MENTIONS edges that lead to them."""
+    graphs = [build(spark, tables_dir) for build in (gb.recall_graph, gb.investigation_graph, gb.complaint_graph)]
+    return G.union_elements(graphs).filter(F.col("label").isin("MENTIONS", "Component"))
+
+
 def duplicate_nodes(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     groups = duplicate_groups(raw_named_graph(spark, tables_dir))
     return top_k(groups, k, [F.col("nodes").desc(), F.col("label"), F.col("norm_name")]) \
@@ -128,4 +134,4 @@ def merge_duplicates(g: DataFrame) -> DataFrame:
 
 
 def merge_duplicate_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_duplicates(raw_named_graph(spark, tables_dir))
+    return merge_duplicates(G.union_elements([raw_named_graph(spark, tables_dir), mentioned_components(spark, tables_dir)]))

@@ -137,7 +137,7 @@ def latest_recall_paths(spark: SparkSession, tables_dir: str, makes: list[str] |
     Without ``makes`` the most frequent vehicle make of the cohort graph is used.
     """
     nodes, aff, con = _cohort_parts(spark, tables_dir)
-    vmake = F.substring_index(F.substring(F.col("v"), 3, 1 << 20), "|", 1)
+    vmake = F.substring_index(F.substr(F.col("v"), F.lit(3)), "|", 1)
     aff_m = aff.withColumn("vmake", vmake)
     if not makes:
         top = aff_m.groupBy("vmake").count().orderBy(F.col("count").desc(), F.col("vmake")).first()
@@ -148,7 +148,7 @@ def latest_recall_paths(spark: SparkSession, tables_dir: str, makes: list[str] |
     head = matches.orderBy(F.col("recall_date").desc_nulls_last(), F.col("r"), F.col("v")).limit(k).select("r").distinct()
     # at most k recalls, so the semi-join side is bounded
     out = (aff.join(F.broadcast(head), "r", "left_semi").join(con, "r", "left").join(rec, "r", "left")
-           .select(F.substring(F.col("r"), 3, 1 << 20).alias("campaign_no"), "recall_date",
+           .select(F.substr(F.col("r"), F.lit(3)).alias("campaign_no"), "recall_date",
                    F.col("v").alias("vehicle_id"), F.col("x").alias("component_id")))
     return out.distinct()
 
@@ -194,7 +194,7 @@ def component_ancestry(spark: SparkSession, tables_dir: str, max_depth: int = 4)
               .filter(F.col("type") == "MENTIONS").select(F.col("dst").alias("leaf")).distinct())
     sub = (G.edge_table(gb.component_hierarchy(spark, tables_dir)).filter(F.col("type") == "SUB_OF")
            .select(F.col("src").alias("cur"), F.col("dst").alias("parent")).distinct())
-    name = lambda c: F.substring(c, 3, 1 << 20)
+    name = lambda c: F.substr(c, F.lit(3))
     frontier = leaves.select("leaf", F.col("leaf").alias("cur"), F.array(name(F.col("leaf"))).alias("path"),
                              F.array().cast("array<string>").alias("used"))
     out = [frontier]

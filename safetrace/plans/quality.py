@@ -209,13 +209,13 @@ def category_codes(df: DataFrame, cols: list[str] = CATEGORICAL) -> DataFrame:
     counts = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     d = (counts.filter(F.col("value").isNotNull()).groupBy("column").agg(F.count(F.lit(1)).alias("d")))
     c = counts.join(d, "column", "left").withColumn("d", F.coalesce("d", F.lit(0)))
-    any_kept = d.agg(F.count_if(F.col("d") <= 500).alias("kept")).withColumn("__k", F.lit(1))
+    any_kept = c.select("column", "d").distinct().agg(F.count_if(F.col("d") <= 500).alias("kept")).withColumn("__k", F.lit(1))
     c = c.withColumn("__k", F.lit(1)).join(any_kept, "__k").drop("__k")
     mode = (F.when(F.col("kept") == 0, "top10").when(F.col("d") <= 100, "sorted")
             .when(F.col("d") <= 500, "top20"))
     c = c.withColumn("mode", mode).filter(F.col("mode").isNotNull())
     sorted_part = (c.filter(F.col("mode") == "sorted")
-                   .withColumn("value", F.coalesce("value", F.lit("nan"))))
+                   .select("column", F.coalesce("value", F.lit("nan")).alias("value"), "mode").distinct())
     from pyspark.sql import Window
     w_sorted = Window.partitionBy("column").orderBy("value")
     sorted_codes = sorted_part.select("column", "value", (F.row_number().over(w_sorted) - 1).alias("code"), "mode")

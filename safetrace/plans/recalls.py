@@ -202,7 +202,7 @@ def recall_campaign_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_ymd("DATEA").alias("datea"),
         *[clean_str(src).alias(name) for name, src in desc.items()],
     )
-    firsts = [F.min_by(F.col(n), F.when(F.col(n).isNotNull(), F.struct("record_no", n))).alias(n)
+    firsts = [F.min_by(F.col(n), F.when(F.col(n).isNotNull(), F.struct(F.col("record_no").isNull().alias("unnumbered"), "record_no", n))).alias(n)
               for n in desc]
     return rows.groupBy("campaign_no").agg(
         F.max("units").alias("units"),

@@ -187,8 +187,8 @@ def ask_investigations(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     nodes = gb.investigation_nodes(vinv).select("action_no", "open_date", "close_date", "subject", "year",
                                                 "component")
     links, _ = gb.relates_to(vinv, rc.valid_recalls(spark, tables_dir))
-    related = (links.select(F.substring("src", 3, 1 << 20).alias("action_no"),
-                            F.substring("dst", 3, 1 << 20).alias("campaign_no"))
+    related = (links.select(F.substr("src", F.lit(3)).alias("action_no"),
+                            F.substr("dst", F.lit(3)).alias("campaign_no"))
                .groupBy("action_no").agg(F.array_sort(F.collect_set("campaign_no")).alias("related_recalls")))
     det = best.join(nodes, "action_no").join(related, "action_no", "left")
     det = det.withColumn("related_recalls", F.coalesce("related_recalls", F.array().cast("array<string>")))

@@ -37,11 +37,11 @@ def _decoder(schema: StructType):
 def import_shards(spark: SparkSession, shard_dir: str, prefix: str = "emb") -> tuple[DataFrame, DataFrame]:
     """(vector table with metadata columns, one report row per shard)."""
     meta = (spark.read.parquet(f"{shard_dir}/{prefix}_meta_*.parquet")
-            .withColumn("shard_idx", F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{4})\.parquet$", 1).cast("int"))
+            .withColumn("shard_idx", F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]+)\.parquet$", 1).cast("int"))
             .withColumn("row_in_shard", F.col("_metadata.row_index")))
     counts = meta.groupBy("shard_idx").agg(F.count(F.lit(1)).alias("rows"))
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}_*.f32").load(shard_dir)
-             .select(F.regexp_extract("path", r"_(\d{4})\.f32$", 1).cast("int").alias("shard_idx"), "length", "content"))
+             .select(F.regexp_extract("path", r"_([0-9]+)\.f32$", 1).cast("int").alias("shard_idx"), "length", "content"))
     paired = files.join(counts, "shard_idx", "full_outer")
     dim = F.when((F.col("rows") > 0) & (F.col("length") % (F.col("rows") * 4) == 0),
                  (F.col("length") / (F.col("rows") * 4)).cast("int"))

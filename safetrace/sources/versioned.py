@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v_(\d{6})$")
+_VERSION = re.compile(r"^v_(\d{6,})$")
 
 
 def _fs(spark: SparkSession, path: str):

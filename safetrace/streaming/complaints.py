@@ -22,7 +22,7 @@ from safetrace.sources.versioned import committed_children, latest_version, vers
 
 CURRENT_STREAM_COLUMNS = ["CMPLID", "ODINO", "MAKETXT", "MODELTXT", "YEARTXT", "MILES", "INJURED", "CDESCR",
                           "ingested_at"]
-_PART = re.compile(r"^batch_\d{9}$")
+_PART = re.compile(r"^batch_\d{9,}$")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

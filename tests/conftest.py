@@ -10,11 +10,9 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("safetrace-tests")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="safetrace-ckpt-"))
                .config("spark.ui.showConsoleProgress", "false"))
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="safetrace-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

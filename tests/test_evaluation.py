@@ -48,3 +48,14 @@ def test_composite_ranks(spark):
     rows = {r["model"]: r for r in composite(best_runs(df)).collect()}
     assert rows["a"]["quality_rank"] == 1 and rows["b"]["efficiency_rank"] == 1
     assert rows["a"]["quality"] == pytest.approx(0.7 + 0.2 + 0.05)
+
+
+def test_pareto_front_over_many_batches(spark):
+    """Each row in an Arrow batch of its own: only the encoder that is best in every way stays on the front."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        best = spark.createDataFrame([("a", 0.5, 10.0, 5.0), ("b", 0.6, 9.0, 4.0), ("c", 0.4, 11.0, 6.0)],
+                                     "model string, ndcg_at_10 double, embed_time_s double, est_store_mb double")
+        assert {r.model: r.on_front for r in pareto(best).collect()} == {"a": False, "b": True, "c": False}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

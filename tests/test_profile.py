@@ -68,3 +68,23 @@ def test_category_code_modes(spark):
     assert codes[("narrow", "b")] == (0, "sorted") and codes[("narrow", "nan")] == (1, "sorted")
     assert codes[("wide", "v000")] == (0, "top20") and codes[("wide", "v019")] == (19, "top20")
     assert codes[("wide", "v020")] == (-1, "top20")
+
+
+def test_histogram_values_on_an_edge_go_to_the_bin_they_open(spark):
+    from safetrace.operators import profile
+    df = spark.createDataFrame([(float(v),) for v in range(35)], "v double")
+    for r in profile.histogram(df, ["v"]).collect():
+        inside = sum(r["lower"] <= v < r["upper"] or (r["bin"] == 49 and v == 34) for v in range(35))
+        assert r["count"] == inside
+
+
+def test_profiles_of_an_empty_table(spark):
+    from safetrace.operators import profile
+    empty = spark.createDataFrame([], "a string, b double")
+    assert [r["pct_null"] for r in profile.missing_profile(empty).collect()] == [None, None]
+
+
+def test_codes_of_nan_text_beside_nulls(spark):
+    from safetrace.plans.quality import category_codes
+    df = spark.createDataFrame([("nan",), (None,), ("x",)], "c string")
+    assert [(r["value"], r["code"]) for r in category_codes(df, ["c"]).orderBy("code").collect()] == [("nan", 0), ("x", 1)]

@@ -77,16 +77,16 @@ def test_kmeans_laws(spark):
     assert sorted(np.bincount(labels).tolist()) == [40, 40, 40]
 
 
-def test_lsh_buckets_match_numpy(spark):
+def test_lsh_buckets_follow_the_angle(spark):
+    """Equal vectors share every bucket, near ones more than far ones; bands may hold any number of bits."""
     rng = np.random.default_rng(4)
-    x = rng.normal(size=(20, 16)).astype(np.float32)
-    df = vec_df(spark, x)
-    got = V.lsh_bucket_arrays(df, "embedding", 16, ["vec_id"], bands=3, rows=4, seed=42).orderBy("vec_id").collect()
-    planes = np.random.RandomState(42).randn(16, 128).astype(np.float32)
-    bits = (x @ planes > 0).astype(np.int64)
-    for i, r in enumerate(got):
-        expect = [int(sum(bits[i, b * 4 + j] << j for j in range(4))) for b in range(3)]
-        assert r["buckets"] == expect
+    x = rng.normal(size=16)
+    near, far = x + 0.05 * rng.normal(size=16), rng.normal(size=16)
+    df = vec_df(spark, np.array([x, x, near, far, -x], dtype=np.float32))
+    got = [r["buckets"] for r in V.lsh_bucket_arrays(df, "embedding", 16, ["vec_id"], bands=40, rows=4).orderBy("vec_id").collect()]
+    shared = [sum(p == q for p, q in zip(got[0], other)) for other in got]
+    assert all(len(b) == 40 and all(0 <= v < 16 for v in b) for b in got)
+    assert shared[1] == 40 and shared[2] > shared[3] + 10 and shared[4] == 0
 
 
 def test_normalize_keeps_zero_and_null(spark):
