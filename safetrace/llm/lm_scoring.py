@@ -141,6 +141,7 @@ def _passages(docs: DataFrame, encode: dict) -> DataFrame:
 
 def _train_round(passages: DataFrame, model: Model, round_: int, workers: int) -> Model:
     """Average the models that ``workers`` tasks train on this round's passages."""
+    sent = {k: v for k, v in model.items() if k != "within"}  # by far the largest table, and not trained
     share = passages.filter(F.pmod(F.xxhash64("passage"), F.lit(ROUNDS)) == round_).repartition(workers, F.xxhash64("passage", F.lit(round_)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,7 @@ def _train_round(passages: DataFrame, model: Model, round_: int, workers: int) -
         if not rows:
             return
         windows = np.frombuffer(b"".join(rows), np.int16).reshape(-1, WINDOW + 1).astype(np.int64)
-        trained = train(np.random.default_rng(round_).permutation(windows), model, 0.03 * 0.6 ** round_)
+        trained = train(np.random.default_rng(round_).permutation(windows), sent, 0.03 * 0.6 ** round_)
         flat = np.concatenate([trained[k].ravel() for k in TRAINED]).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["i", "v"])
     means = share.mapInArrow(run, "i long, v double").groupBy("i").agg(F.avg("v").alias("v")).toPandas().sort_values("i").v.to_numpy(np.float32)
@@ -187,7 +188,7 @@ def fit(docs: DataFrame, words: DataFrame, ranks: bytes | None = None, workers:
     emission = np.log((ids + 1) / np.bincount(inputs, ids + 1, INPUTS)[inputs])
     fitted = {"ranks": ranks, "whole_words": whole_words, "inputs": inputs, "emission": emission, "frequent": dict(frequent), "total": total,
               "distinct": distinct, "ends": n_docs}
-    passages = stored(_passages(docs, fitted), "passages")
+    passages = stored(_passages(docs, {k: fitted[k] for k in ("ranks", "whole_words", "inputs")}), "passages")
     for k in range(ROUNDS):
         model = _train_round(passages, model, k, workers or docs.sparkSession.sparkContext.defaultParallelism)
     return {**fitted, "model": model}
