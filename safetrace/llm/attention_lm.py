@@ -46,7 +46,7 @@ def with_counts(model: Model, pairs: np.ndarray, singles: np.ndarray) -> Model:
     by_class = np.zeros((CLASSES, INPUTS))
     np.add.at(by_class, classes, next_.T)
     return {**model, "classes": classes, "follow": np.log(np.maximum(by_class.T, 1e-12)).astype(np.float32),
-            "within": (np.log(next_) - np.log(by_class.T)[:, classes]).astype(np.float32)}
+            "within": (np.log(next_) - np.log(by_class.T[:, classes])).astype(np.float32)}
 
 
 def _reach(distance: np.ndarray) -> np.ndarray:

@@ -142,7 +142,7 @@ def _passages(docs: DataFrame, encode: dict) -> DataFrame:
 def _train_round(passages: DataFrame, model: Model, round_: int, workers: int) -> Model:
     """Average the models that ``workers`` tasks train on this round's passages."""
     sent = {k: v for k, v in model.items() if k != "within"}  # by far the largest table, and not trained
-    share = passages.filter(F.pmod(F.xxhash64("passage"), F.lit(ROUNDS)) == round_).repartition(workers, F.xxhash64("passage", F.lit(round_)))
+    share = passages.filter(F.pmod(F.xxhash64("passage"), F.lit(ROUNDS)) == round_).coalesce(workers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(x for b in batches for x in b.column(0).to_pylist())
