@@ -22,18 +22,22 @@ def _remainders(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def decoder() -> np.ndarray:
-    """The index of the nearest codeword for each 23-bit word."""
+def corrections() -> np.ndarray:
+    """The error pattern of at most three bits that leaves each remainder."""
     errors = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(23), n)])
     fix = np.zeros(2048, np.int64)
     fix[_remainders(errors)] = errors
-    words = np.arange(1 << 23)
-    return ((words ^ fix[_remainders(words)]) >> 11).astype(np.uint16)
+    return fix
 
 
-def neighbour_indices(words: np.ndarray, index: np.ndarray) -> list[np.ndarray]:
+def nearest(words: np.ndarray, fix: np.ndarray) -> np.ndarray:
+    """The index of the codeword nearest to each 23-bit word."""
+    return (words ^ fix[_remainders(words)]) >> 11
+
+
+def neighbour_indices(words: np.ndarray, fix: np.ndarray) -> list[np.ndarray]:
     """For each word the distinct indices of itself and of all words one bit away."""
-    near = np.sort(np.stack([index[words]] + [index[words ^ (1 << b)] for b in range(23)], axis=1), axis=1)
+    near = np.sort(np.stack([nearest(words, fix)] + [nearest(words ^ (1 << b), fix) for b in range(23)], axis=1), axis=1)
     first = np.ones(near.shape, bool)
     first[:, 1:] = near[:, 1:] != near[:, :-1]
-    return [row[keep].astype(np.int64) for row, keep in zip(near, first)]
+    return [row[keep] for row, keep in zip(near, first)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safetrace.llm.components import connected_components
-from safetrace.llm.golay import decoder, neighbour_indices
+from safetrace.llm.golay import corrections, nearest, neighbour_indices
 from safetrace.llm.tables import cut_lineage, documents, per_document
 
 SHINGLE_WORDS = 3
@@ -62,12 +62,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text", words: int = SHINGLE_W
     return per_document(docs, text, None, "simhash long", lambda: fingerprint_of(words))
 
 
-def _keys(values: np.ndarray, index: np.ndarray) -> tuple[list[np.ndarray], list[list[np.ndarray]]]:
+def _keys(values: np.ndarray, fix: np.ndarray) -> tuple[list[np.ndarray], list[list[np.ndarray]]]:
     """Per kind of key, the plain key of each fingerprint and the keys of all its neighbours."""
     v = values.view(np.uint64)
     seg = [((v >> np.uint64(s)) & np.uint64((1 << w) - 1)).astype(np.int64) for s, w in zip(_STARTS, _WIDTHS)]
-    plain = [index[s].astype(np.int64) for s in seg]
-    near = [neighbour_indices(s, index) for s in seg]
+    plain = [nearest(s, fix) for s in seg]
+    near = [neighbour_indices(s, fix) for s in seg]
     kinds = [(i, j) for i in range(3) for j in range(3) if i != j]
     own, wide = [], []
     for k, (i, j) in enumerate(kinds):
@@ -88,13 +88,12 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
     def spell(neighbours: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = None
+            fix = corrections()
             for b in batches:
-                index = decoder() if index is None else index
                 everything = b.column("simhash").to_numpy()
                 for at in range(0, len(everything), 2000):
                     values = everything[at:at + 2000]
-                    own, wide = _keys(values, index)
+                    own, wide = _keys(values, fix)
                     if neighbours:
                         rows = [x for kind in wide for x in kind]
                         fp = np.repeat(np.tile(values, len(wide)), [len(x) for x in rows])
