@@ -65,9 +65,14 @@ def subtract(left: Column, right: Column) -> Column:
 
 
 def peel(cells: Column, level: int = 0) -> Column:
-    """(cells, left, right): the digests found on either side of a subtracted sketch, and what is left of it."""
+    """(cells, left, right, stuck): the digests found on either side of a subtracted sketch, and what is left of it."""
     none = F.array().cast("array<bigint>")
-    start = F.struct(cells.alias("cells"), none.alias("left"), none.alias("right"))
+    start = F.struct(cells.alias("cells"), none.alias("left"), none.alias("right"), F.lit(False).alias("stuck"))
+
+    def placed(c: Column) -> Column:
+        """The found cell with the positions of its digest, so that they are worked out once."""
+        at = [(_cell(c["digest"], row, level) + row * ROW).cast("int").alias(f"at{row}") for row in range(3)]
+        return F.struct(c["n"].alias("n"), c["digest"].alias("digest"), c["check"].alias("check"), *at)
 
     def step(state: Column, _: Column) -> Column:
         alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["digest"]) == c["check"]))
@@ -77,17 +82,16 @@ def peel(cells: Column, level: int = 0) -> Column:
             d = found["digest"]
 
             def less(c: Column, at: Column) -> Column:
-                row = F.floor(at / ROW)
-                here = F.shiftrightunsigned(d, 9 * (level % 6)).bitwiseAND(F.lit(511).cast("long"))
-                mine = F.when(row == 0, here.bitwiseAND(F.lit(7).cast("long"))).when(
-                    row == 1, F.shiftright(here, 3).bitwiseAND(F.lit(7).cast("long"))).otherwise(F.shiftright(here, 6))
-                return F.when(mine == at % ROW, F.struct((c["n"] - found["n"]).alias("n"), c["digest"].bitwiseXOR(d).alias("digest"),
-                                                         c["check"].bitwiseXOR(found["check"]).alias("check"))).otherwise(c)
+                return F.when((at == found["at0"]) | (at == found["at1"]) | (at == found["at2"]),
+                              F.struct((c["n"] - found["n"]).alias("n"), c["digest"].bitwiseXOR(d).alias("digest"),
+                                       c["check"].bitwiseXOR(found["check"]).alias("check"))).otherwise(c)
             return F.struct(F.transform(state["cells"], less).alias("cells"),
                             F.when(found["n"] == 1, F.array_append(state["left"], d)).otherwise(state["left"]).alias("left"),
-                            F.when(found["n"] == -1, F.array_append(state["right"], d)).otherwise(state["right"]).alias("right"))
+                            F.when(found["n"] == -1, F.array_append(state["right"], d)).otherwise(state["right"]).alias("right"),
+                            F.lit(False).alias("stuck"))
         # A single-element transform gives the found cell a name, so it is looked for once.
-        return F.coalesce(F.get(F.transform(F.slice(alone, 1, 1), without), F.lit(0)), state)
+        ended = F.struct(state["cells"].alias("cells"), state["left"].alias("left"), state["right"].alias("right"), F.lit(True).alias("stuck"))
+        return F.when(state["stuck"], state).otherwise(F.coalesce(F.get(F.transform(F.transform(F.slice(alone, 1, 1), placed), without), F.lit(0)), ended))
     return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS)), start, step)
 
 
