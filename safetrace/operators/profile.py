@@ -202,7 +202,10 @@ def text_stats_row(df: DataFrame, text: Column) -> DataFrame:
 
 
 def box_stats(values: DataFrame, value: str, grp: str) -> DataFrame:
-    """n, quartiles and Tukey whiskers per group (values already tagged with their group)."""
+    """n, quartiles and Tukey whiskers per group (values already tagged with their group).
+
+    Groups must be few, as their fences are sent to every task.
+    """
     v = F.col(value).cast("double")
     q = values.groupBy(grp).agg(
         F.count(value).alias("n"),
@@ -212,7 +215,7 @@ def box_stats(values: DataFrame, value: str, grp: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(F.col(grp).alias("__g"), (F.col("q1") - 1.5 * iqr).alias("lf"),
                       (F.col("q3") + 1.5 * iqr).alias("uf"))
-    wh = (values.join(fences, values[grp].eqNullSafe(fences["__g"]))
+    wh = (values.join(F.broadcast(fences), values[grp].eqNullSafe(fences["__g"]))
           .groupBy("__g")
           .agg(F.min(F.when(v >= F.col("lf"), v)).alias("lower_whisker"),
                F.max(F.when(v <= F.col("uf"), v)).alias("upper_whisker")))

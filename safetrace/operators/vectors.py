@@ -224,13 +224,13 @@ def assign_nearest(df: DataFrame, vec: str, centers: np.ndarray, keep: list[str]
     return sel.mapInArrow(run, schema)
 
 
-def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, max_polish: int = 30) -> np.ndarray:
+def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, max_polish: int = 30,
+               init: str = "k-means||") -> np.ndarray:
     """Euclidean k-means centers: MLlib fit, then Lloyd steps until centers equal member means."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     vdf = df.select(array_to_vector(F.col(vec)).alias("features"))
-    init = "random" if k > 1000 else "k-means||"
     model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(vdf)
     centers = np.asarray([c for c in model.clusterCenters()], dtype=np.float64)
     base = df.select(vec)

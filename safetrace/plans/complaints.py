@@ -17,10 +17,13 @@ from safetrace.functions.parse import parse_flag, parse_number, parse_year, pars
 from safetrace.functions.text import char_len, clean_str, strip_ws, with_clean_narrative
 from safetrace.plans.schemas import (COMPLAINT_DATES, COMPLAINT_FIELDS, COMPLAINT_FLAGS,
                                      COMPLAINT_NUMBERS)
+from safetrace.session import new_work_dir
 from safetrace.sources.tables import read_table
 
 COMPLAINT_YEAR_FLOOR = 1949
 META_COLUMNS = ["source_file", "ingested_at"]
+# Where this process stored the current complaints, by application and state of the delivered files.
+_stored: dict[tuple, str] = {}
 
 
 def typed_field(name: str) -> Column:
@@ -81,6 +84,23 @@ def complaint_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_versions(load_typed_complaints(spark, tables_dir))
 
 
+def stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current complaints as a stored table, of which each job reads only its columns.
+
+    The table is written to the shared work folder once per application and again when a
+    delivered file is added, removed or changed.
+    """
+    files = (spark.read.parquet(f"{tables_dir.rstrip('/')}/complaint_records.parquet")
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, tables_dir, *state)
+    if key not in _stored:
+        path = new_work_dir(spark, "current_complaints")
+        complaint_current(spark, tables_dir).write.parquet(path)
+        _stored[key] = path
+    return spark.read.parquet(_stored[key])
+
+
 def corpus_records(current: DataFrame) -> DataFrame:
     """id, text and string metadata for every complaint with a narrative."""
     meta = F.create_map(
@@ -104,11 +124,6 @@ def complaint_corpus(spark: SparkSession, tables_dir: str, out_path: str | None
     return corpus
 
 
-# Columns dropped from the scoped profiling table besides the product type.
-SCOPE_DROPPED = ["SEAT_TYPE", "RESTRAINT_TYPE", "DEALER_NAME", "DEALER_TEL", "DEALER_CITY",
-                 "FUEL_SYS"]
-
-
 def _scope_rules(fail_year: int | None) -> list[tuple[str, Column]]:
     year = strip_ws("YEARTXT")
     prod = F.upper(strip_ws("PROD_TYPE"))
@@ -136,9 +151,13 @@ UNION ALL SELECT 'kept', total - y - p, 0 FROM a"""
 
 
 def complaint_scope_report(spark: SparkSession, tables_dir: str,
-                           fail_year: int | None = None) -> DataFrame:
-    """Rows removed by each scope rule in order, then the kept count; one pass over the raw rows."""
-    raw = read_table(spark, tables_dir, "complaint_records", ["YEARTXT", "PROD_TYPE", "FAILDATE"])
+                           fail_year: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Rows removed by each scope rule in order, then the kept count.
+
+    The rows left are typed and written to ``out_dir``, or to a new folder of the shared work folder.
+    """
+    raw = read_table(spark, tables_dir, "complaint_records")
+    scoped_complaints(raw, fail_year).write.parquet(out_dir or new_work_dir(spark, "scoped_complaints"))
     rules = _scope_rules(fail_year)
     aggs, survived = [F.count(F.lit(1)).alias("total")], F.lit(True)
     for name, removes in rules:
@@ -155,15 +174,12 @@ def complaint_scope_report(spark: SparkSession, tables_dir: str,
     return counts.select(F.inline(F.array(*rows)))
 
 
-def scoped_complaints(typed_raw: DataFrame, fail_year: int | None = None) -> DataFrame:
-    """Raw-typed rows left by the scope rules, without product type and the dropped columns."""
+def scoped_complaints(raw: DataFrame, fail_year: int | None = None) -> DataFrame:
+    """Typed rows left by the scope rules, without the product type and the columns that are blank in all of them."""
     keep = F.lit(True)
     for _, removes in _scope_rules(fail_year):
         keep = keep & ~removes
-    return typed_raw.filter(keep).drop("PROD_TYPE", *SCOPE_DROPPED)
-
-
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Remove columns that are entirely null (one aggregate over all columns)."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
-    return df.select(*[f"`{c}`" for c in df.columns if counts[c] > 0])
+    kept = raw.filter(keep)
+    fields = [c for c in COMPLAINT_FIELDS if c in raw.columns and c != "PROD_TYPE"]
+    filled = kept.agg(*[F.count_if(strip_ws(c) != "").alias(c) for c in fields]).first()
+    return type_complaints(kept).drop("PROD_TYPE", *[c for c in fields if not filled[c]])

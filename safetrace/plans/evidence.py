@@ -45,7 +45,7 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     ensure_checkpoint_dir(spark)
     valid_rec = rc.valid_recalls(spark, tables_dir).checkpoint()
     valid_inv = inv.valid_investigations(spark, tables_dir).checkpoint()
-    current = cp.complaint_current(spark, tables_dir).select("CMPLID", "MAKETXT", "MODELTXT", "YEARTXT").checkpoint()
+    current = cp.stored_current(spark, tables_dir).select("CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "COMPDESC")
     rh = (_hits(spark, tables_dir, "recall", k)
           .join(valid_rec.select(F.col("campaign_no").alias("doc_id")), "doc_id", "left_semi").checkpoint())
     ih = (_hits(spark, tables_dir, "investigation", k)
@@ -68,20 +68,24 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     ig = G.edge_table(gb.investigation_elements(valid_inv))
     rec_edges = rg.join(recalls.select("query_id", G.recall_id(F.col("campaign_no")).alias("src")), "src")
     inv_edges = ig.join(ih.select("query_id", G.investigation_id(F.col("doc_id")).alias("src")), "src")
+    # Complaint nodes are keyed by record id here, as matched complaints need not have a vector.
+    hit_complaints = current.join(ch.select(F.col("doc_id").alias("CMPLID")).distinct(), "CMPLID", "left_semi").select(
+        F.col("CMPLID").alias("point_id"), F.col("CMPLID").alias("doc_id"), F.col("MAKETXT").alias("make"),
+        F.col("MODELTXT").alias("model"), F.col("COMPDESC").alias("component"))
+    com_edges = (G.edge_table(gb.complaint_elements(hit_complaints))
+                 .join(ch.select("query_id", F.concat(F.lit("C:"), F.col("doc_id")).alias("src")), "src"))
+    stored = reduce(DataFrame.unionByName, [e.select("query_id", "src", "type", "dst") for e in (rec_edges, inv_edges, com_edges)])
     nodes = [
         _node(recalls, G.recall_id(F.col("campaign_no")), "Recall"),
         _node(ih, G.investigation_id(F.col("doc_id")), "Investigation"),
         _node(ch, F.concat(F.lit("C:"), F.col("doc_id")), "Complaint"),
     ]
-    targets = rec_edges.select("query_id", "dst", "type").unionByName(inv_edges.select("query_id", "dst", "type"))
     label = F.when(F.col("type") == "OF_MAKE", "Make").when(F.col("type") == "OF_MODEL", "Model").otherwise("Component")
-    nodes.append(targets.select("query_id", F.lit("node").alias("kind"), F.col("dst").alias("id"), label.alias("label"),
+    nodes.append(stored.select("query_id", F.lit("node").alias("kind"), F.col("dst").alias("id"), label.alias("label"),
                                 F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst")))
     edges = [
-        rec_edges.select("query_id", F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
-                         F.col("type").alias("label"), "src", "dst"),
-        inv_edges.select("query_id", F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
-                         F.col("type").alias("label"), "src", "dst"),
+        stored.select("query_id", F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
+                      F.col("type").alias("label"), "src", "dst"),
         _edge(rel, F.col("src"), "RELATES_TO", F.col("dst")),
         _edge(matches, G.recall_id(F.col("campaign_no")), "MATCH_CR", F.concat(F.lit("C:"), F.col("cmplid"))),
         _edge(inv_cand, G.investigation_id(F.col("action_no")), "INV_CAND", G.recall_id(F.col("campaign_no"))),

@@ -31,7 +31,7 @@ STOP_WORDS = ["the", "a", "an", "and", "or", "but", "in", "on", "at", "to", "for
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cp.complaint_current(spark, tables_dir)
+    return cp.stored_current(spark, tables_dir)
 
 
 def _datasets(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, list[str], list[str], str]]:

@@ -46,8 +46,8 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search(qs: DataFrame, corpus: DataFrame, k: int, filters: list[tuple[str, str]],
-           metric: str = "cosine") -> DataFrame:
-    hits = V.knn_topk(qs, corpus, k=k, dim=DIM, query_id="query_id", query_vec="embedding",
+           metric: str = "cosine", dim: int = DIM) -> DataFrame:
+    hits = V.knn_topk(qs, corpus, k=k, dim=dim, query_id="query_id", query_vec="embedding",
                       corpus_vec="embedding", corpus_id="vec_id", payload=["doc_id", "chunk_idx"],
                       metric=metric, filters=filters)
     return hits.select("query_id", F.col("rank").cast("int"), "vec_id", "doc_id", "chunk_idx", "score")
@@ -93,12 +93,18 @@ def project_questions(qs: DataFrame, model: dict, collection_dim: int) -> DataFr
     return proj.unionByName(same)
 
 
-def knn_projected(spark: SparkSession, tables_dir: str, k: int = 15, n_components: int = 64) -> DataFrame:
-    """Search the PCA-reduced complaint collection with projected questions."""
+def reduced_complaints(spark: SparkSession, tables_dir: str, n_components: int) -> tuple[dict, DataFrame]:
+    """The PCA model of the complaint collection, and the collection reduced by it."""
     model = pvx.fit_complaint_pca(spark, tables_dir, n_components)
     corpus = pvx.valid_passages(spark, tables_dir, "complaint")
-    reduced = V.project(corpus, "embedding", model["mean"], model["components"], "embedding", ["vec_id", "doc_id", "chunk_idx"])
-    reduced = reduced.filter(F.col("embedding_norm") > 0)
+    reduced = V.project(corpus, "embedding", model["mean"], model["components"], "embedding",
+                        ["vec_id", "doc_id", "chunk_idx", "make", "year"])
+    return model, reduced.filter(F.col("embedding_norm") > 0)
+
+
+def knn_projected(spark: SparkSession, tables_dir: str, k: int = 15, n_components: int = 64) -> DataFrame:
+    """Search the PCA-reduced complaint collection with projected questions."""
+    model, reduced = reduced_complaints(spark, tables_dir, n_components)
     qs = project_questions(questions(spark, tables_dir), model, n_components)
     hits = V.knn_topk(qs, reduced, k=k, dim=n_components, query_id="query_id", query_vec="embedding",
                       corpus_vec="embedding", corpus_id="vec_id", payload=[], metric="cosine")
@@ -196,10 +202,20 @@ def ask_investigations(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
                                           "subject", "year", "component", "related_recalls")
 
 
-def ask_complaints(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    hits = knn_hits(spark, tables_dir, k, ["complaint"])
+def ask_complaints(spark: SparkSession, tables_dir: str, k: int = 15, n_components: int | None = None) -> DataFrame:
+    """Current complaints behind each complaint question's top passages.
+
+    With ``n_components`` the search runs on the reduced collection, and questions are projected by its model.
+    """
+    if n_components is None:
+        hits = knn_hits(spark, tables_dir, k, ["complaint"])
+    else:
+        model, corpus = reduced_complaints(spark, tables_dir, n_components)
+        asked = questions(spark, tables_dir).filter("source_type = 'complaint'")
+        qs = project_questions(asked, model, n_components).join(asked.select("query_id", "make", "year"), "query_id")
+        hits = search(qs, corpus, k, [("make", "make"), ("year", "year")], dim=n_components)
     best = collapse_hits(hits).withColumnRenamed("doc_id", "cmplid")
-    cur = cp.complaint_current(spark, tables_dir).select(
+    cur = cp.stored_current(spark, tables_dir).select(
         F.col("CMPLID").alias("cmplid"), F.col("MAKETXT").alias("make"), F.col("MODELTXT").alias("model"),
         F.col("YEARTXT").alias("year"), F.col("COMPDESC").alias("component"))
     det = best.join(cur, "cmplid")
@@ -269,7 +285,10 @@ def complaint_matches(answers: DataFrame, valid_rec: DataFrame, current: DataFra
     Pairs are then formed only for the first campaigns (by campaign_no) whose
     running count reaches ``limit``, and the first ``limit`` of those kept.
     """
-    limit = limit if limit is not None else LIMITS.get(tolerance, 8000)
+    if limit is None:
+        if tolerance not in LIMITS:
+            raise ValueError(f"a tolerance of {tolerance} years needs an explicit limit")
+        limit = LIMITS[tolerance]
     fam = (answers.select("query_id", family_key("make").alias("fmake"), family_key("model").alias("fmodel"))
            .dropna().distinct())
     # one row per campaign and per complaint, so every (campaign, complaint) pair below is distinct
@@ -296,9 +315,9 @@ def complaint_matches(answers: DataFrame, valid_rec: DataFrame, current: DataFra
     return kept.join(n, "query_id")
 
 
-def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance: int = 1) -> DataFrame:
+def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance: int = 1, limit: int | None = None) -> DataFrame:
     return complaint_matches(ask_recalls(spark, tables_dir), rc.valid_recalls(spark, tables_dir),
-                             cp.complaint_current(spark, tables_dir), tolerance)
+                             cp.stored_current(spark, tables_dir), tolerance, limit)
 
 
 # Reference SQL: every (action, campaign) pair sharing a make or a model; the first 1000 by key.
