@@ -1,7 +1,7 @@
 """Complaint jobs: typing, current versions, corpus export and scope report.
 
 Typing is a single shuffle-free projection. Choosing the current version of
-each complaint is one hash aggregate keyed by CMPLID whose value is the max of
+each complaint is one aggregate keyed by CMPLID whose value is the max of
 an ordering struct, so it combines partially on the map side and a merge with
 a new delivery only needs the current table plus that delivery.
 """
