@@ -45,7 +45,7 @@ def with_counts(model: Model, pairs: np.ndarray, singles: np.ndarray) -> Model:
     classes = np.r_[np.arange(SINGLE), SINGLE + group]
     by_class = np.zeros((CLASSES, INPUTS))
     np.add.at(by_class, classes, next_.T)
-    return {**model, "classes": classes, "follow": np.log(np.maximum(by_class.T, 1e-12)).astype(np.float32),
+    return {**model, "classes": classes, "follow": np.ascontiguousarray(np.log(np.maximum(by_class.T, 1e-12)), np.float32),  # rows are taken from it
             "within": (np.log(next_) - np.log(by_class.T[:, classes])).astype(np.float32)}
 
 

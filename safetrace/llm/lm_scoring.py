@@ -24,7 +24,7 @@ from safetrace.llm.tables import documents, stored, whole
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHOLE_WORDS = 1500
+WHOLE_WORDS = 8192
 FREQUENT_SHARE = 2 ** 19
 LONGEST_FREQUENT = 64
 PASSAGE_CHARS = 400
@@ -89,14 +89,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _numbered(frequent: list[tuple[bytes, int]], subwords: Subwords) -> np.ndarray:
-    """The model's input for each id: by falling frequency among frequent words, the rest sharing the last."""
+    """The model's input for each id: by falling frequency for the end, the leading whole words and as many subwords; the rest share the last."""
     seen = np.zeros(subwords.size)
     for word, n in frequent:
         np.add.at(seen, np.frombuffer(subwords.ids([word]), np.int32), n)
-    seen[subwords.end] = seen.max() + 1
-    out = np.empty(subwords.size, np.int64)
-    out[np.argsort(-seen, kind="stable")] = np.arange(subwords.size)
-    return np.minimum(out, INPUTS - 1)
+    half, whole_words = INPUTS // 2 - 1, subwords.end + 1
+    leading = np.r_[whole_words + np.argsort(-seen[whole_words:], kind="stable")[:half], np.argsort(-seen[:subwords.end], kind="stable")[:half]]
+    out = np.full(subwords.size, INPUTS - 1)
+    out[subwords.end] = 0
+    out[leading[np.argsort(-seen[leading], kind="stable")]] = np.arange(1, len(leading) + 1)
+    return out
 
 
 def _count_subwords(words: DataFrame, ranks: bytes, whole_words: list[bytes], inputs: np.ndarray) -> DataFrame:
