@@ -30,15 +30,17 @@ def word_encoder(description: str):
     # A Python worker runs many tasks, but gets this library anew for each; what is known of words stays with the tokenizer's module.
     known = vars(tokenizers).setdefault(f"_ids_of_words_{zlib.crc32(description.encode())}", {})
     model = tokenizers.Tokenizer.from_str(description)
+    plain = tokenizers.Tokenizer(model.model)  # for words of a-z, which the full rules would leave as they are
+    plain.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
     trail = ".,;:!?"
     ends = np.zeros(model.get_vocab_size(), bool)
     ends[[i for t, i in model.get_vocab().items() if t.endswith("</w>")]] = True
 
-    def learn_letters(words: list[str]) -> None:
+    def learn_letters(words: list[str], by: tokenizers.Tokenizer) -> None:
         """Words of letters end in the one token that marks an end, so many are encoded as one text and cut there."""
-        for at in range(0, len(words), 256):
-            part = words[at:at + 256]
-            ids = np.array(model.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        parts = [words[at:at + 256] for at in range(0, len(words), 256)]
+        for part, encoded in zip(parts, by.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
             cuts = np.flatnonzero(ends[ids]) + 1
             if len(cuts) != len(part):
                 learn_any(part)
@@ -59,7 +61,8 @@ def word_encoder(description: str):
             c = w.rstrip(trail)
             core[w] = (c.lower() if "\u03a3" not in c else c) if c.isalpha() else w
         fresh = {c for c in core.values() if c not in known}
-        learn_letters([c for c in fresh if c.isalpha()])
+        learn_letters([c for c in fresh if c.isalpha() and c.isascii() and c.islower()], plain)
+        learn_letters([c for c in fresh if c.isalpha() and not (c.isascii() and c.islower())], model)
         tails = {w[len(w.rstrip(trail)):] for w, c in core.items() if c != w}
         learn_any([*(c for c in fresh if not c.isalpha()), *(t for t in tails if t not in known)])
         for w, c in core.items():
