@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, LongType, StructField, StructType
@@ -224,23 +225,27 @@ def assign_nearest(df: DataFrame, vec: str, centers: np.ndarray, keep: list[str]
     return sel.mapInArrow(run, schema)
 
 
-def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, max_polish: int = 30,
-               init: str = "k-means||") -> np.ndarray:
-    """Euclidean k-means centers: MLlib fit, then Lloyd steps until centers equal member means."""
+def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init: str = "k-means||", tolerance: float = 1e-5,
+               most_passes: int = 1000) -> np.ndarray:
+    """Euclidean k-means centers: MLlib fit, then Lloyd steps until each center is the mean of its members.
+
+    An error is raised if some center still moves by more than ``tolerance`` after ``most_passes``.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vdf = df.select(array_to_vector(F.col(vec)).alias("features"))
-    model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(vdf)
-    centers = np.asarray([c for c in model.clusterCenters()], dtype=np.float64)
-    base = df.select(vec)
-    for _ in range(max_polish):
-        means = _cluster_means(base, vec, centers, dim)
-        shift = float(np.max(np.abs(means - centers))) if len(centers) else 0.0
-        centers = means
-        if shift < 1e-10:
-            break
-    return centers
+    base = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(base.select(array_to_vector(F.col(vec)).alias("features")))
+        centers = np.asarray(model.clusterCenters(), dtype=np.float64)
+        for _ in range(most_passes):
+            means = _cluster_means(base, vec, centers, dim)
+            if np.max(np.abs(means - centers), initial=0.0) <= tolerance:
+                return centers
+            centers = means
+    finally:
+        base.unpersist()
+    raise RuntimeError(f"k-means centers still move after {most_passes} passes")
 
 
 def _cluster_means(base: DataFrame, vec: str, centers: np.ndarray, dim: int) -> np.ndarray:

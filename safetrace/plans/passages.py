@@ -185,21 +185,31 @@ def embed_incremental(spark: SparkSession, chunks: DataFrame, store_root: str, e
                       max_tokens: int = 256, batch_rows: int = 50000) -> int:
     """Encode chunks whose chunk_id is not yet stored; each bounded batch commits atomically.
 
-    A stop leaves every finished batch committed; the next run skips their ids.
-    Returns the number of rows added.
+    The missing chunks are written once, by batch, so ``chunks`` is computed once
+    however many batches follow. A stop leaves every finished batch committed; the
+    next run skips their ids. Returns the number of rows added.
     """
     import math
     import uuid
 
+    from safetrace.session import new_work_dir
+
     stored = _committed_parts(spark, store_root)
     missing = chunks if stored is None else chunks.join(stored.select("chunk_id"), "chunk_id", "left_anti")
+    staged = new_work_dir(spark, "missing_chunks")
+    missing.write.parquet(f"{staged}/all")
+    missing = spark.read.schema(missing.schema).parquet(f"{staged}/all")
     n = missing.count()
     if n == 0:
         return 0
-    n_batches = max(1, math.ceil(n / batch_rows))
+    n_batches = math.ceil(n / batch_rows)
+    if n_batches > 1:
+        batch = F.pmod(F.xxhash64("chunk_id"), F.lit(n_batches))
+        missing.withColumn("batch", batch).repartition("batch").write.partitionBy("batch").parquet(f"{staged}/batches")
+        missing = spark.read.parquet(f"{staged}/batches")
     run = uuid.uuid4().hex[:12]
     for b in range(n_batches):
-        part = missing if n_batches == 1 else missing.filter(F.pmod(F.xxhash64("chunk_id"), F.lit(n_batches)) == b)
+        part = missing if n_batches == 1 else missing.filter(F.col("batch") == b).drop("batch")
         out = embed_texts(part.withColumn("text_hash", md5_text("text")), "text", encoder, prefix, max_tokens)
         out.write.mode("errorifexists").parquet(f"{store_root}/part_{run}_{b:05d}")
     return n

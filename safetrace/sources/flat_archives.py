@@ -73,12 +73,12 @@ def parse_flat_lines(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
 
 
 def records(rows: DataFrame, dataset: str) -> DataFrame:
-    """Named string columns for one dataset; recall extras become EXTRA_25 onwards."""
+    """Named string columns for one dataset; all that follows a recall's named fields is in ``extra_fields``."""
     names = FIELD_NAMES[dataset]
     d = rows.filter(F.col("dataset") == dataset)
     cols = [F.get("fields", i).alias(n) for i, n in enumerate(names)]
     if dataset == "recall":
-        cols += [F.get("fields", i).alias(f"EXTRA_{i + 1}") for i in range(len(names), len(names) + 5)]
+        cols.append(F.slice("fields", len(names) + 1, F.greatest(F.size("fields") - len(names), F.lit(0))).alias("extra_fields"))
     return d.select(*cols, F.col("member").alias("source_file"))
 
 

@@ -30,7 +30,7 @@ def test_flat_lines_modes_padding_and_rejects(spark):
     assert not got[("rcl.tsv", 1)]["quoted"] and len(got[("rcl.tsv", 1)]["fields"]) == 25
     assert [(r["member"], r["line_no"]) for r in rejected.collect()] == [("inv.txt", 2)]
     rec = records(parsed, "recall").first()
-    assert rec["CAMPNO"] == 'C"1' and rec["EXTRA_25"] == "extra"
+    assert rec["CAMPNO"] == 'C"1' and rec["extra_fields"] == ["extra"]
 
 
 def test_collection_upsert_is_idempotent(spark, scratch):
@@ -64,6 +64,25 @@ def test_incremental_store_resumes_by_id(spark, scratch):
     assert pos["d0"] == (0, 0, 0) and pos["d9"] == (29, 3, 5)
 
 
+def test_incremental_store_reads_its_chunks_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+    chunks = spark.range(40).selectExpr("concat('c', id) chunk_id", "concat('d', id) id", "0 chunk_idx", "concat('text ', id) text")
+    chunks = chunks.mapInArrow(counted, chunks.schema)
+    assert embed_incremental(spark, chunks, os.path.join(scratch, "store"), HashingEncoder(16), batch_rows=6) == 40
+    assert read.value == 40
+
+
+def test_recall_records_keep_every_extra_field(spark):
+    fields = [f"f{i}" for i in range(31)]
+    rows = spark.createDataFrame([("recall", "RCL.txt", fields), ("recall", "RCL.txt", fields[:24])], "dataset string, member string, fields array<string>")
+    assert [r.extra_fields for r in records(rows, "recall").collect()] == [fields[24:], []]
+
+
 def test_corpus_round_trip(spark, scratch):
     docs = spark.createDataFrame([("a", "text one", 2020, None), ("b", "  ", 2021, "x"), ("c", "three", None, "y")],
                                  "id string, text string, year int, comp string")

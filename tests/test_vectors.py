@@ -77,6 +77,11 @@ def test_kmeans_laws(spark):
     assert sorted(np.bincount(labels).tolist()) == [40, 40, 40]
 
 
+def test_kmeans_reports_centers_that_still_move(spark):
+    with pytest.raises(RuntimeError, match="still move"):
+        V.kmeans_fit(vec_df(spark, np.random.default_rng(5).normal(size=(50, 4))), "embedding", 4, 3, most_passes=0)
+
+
 def test_lsh_buckets_follow_the_angle(spark):
     """Equal vectors share every bucket, near ones more than far ones; bands may hold any number of bits."""
     rng = np.random.default_rng(4)
