@@ -114,11 +114,8 @@ def knn_projected(spark: SparkSession, tables_dir: str, k: int = 15, n_component
 def knn_self_join(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top-k inner-product neighbors of every recall passage; the passage itself removed after the cut."""
     corpus = pvx.valid_passages(spark, tables_dir, "recall", nonzero=False)
-    qs = corpus.select(F.col("vec_id").cast("string").alias("query_id"), "embedding")
-    hits = V.knn_topk(qs, corpus, k=k, dim=DIM, query_id="query_id", query_vec="embedding",
-                      corpus_vec="embedding", corpus_id="vec_id", payload=[], metric="dot")
-    return (hits.select(F.col("query_id").cast("long").alias("query_vec_id"), F.col("rank").cast("int"),
-                        "vec_id", "score")
+    hits = V.knn_self_topk(corpus, k=k, dim=DIM, vec="embedding", vec_id="vec_id")
+    return (hits.select(F.col("query_id").alias("query_vec_id"), F.col("rank").cast("int"), "vec_id", "score")
             .filter(F.col("query_vec_id") != F.col("vec_id")))
 
 

@@ -45,6 +45,16 @@ def test_knn_matches_brute_force(spark):
         assert [sc for _, _, sc in sorted(got[f"q{i}"])] == pytest.approx([s[j] for j in expect])
 
 
+@pytest.mark.parametrize("block_rows", [1000, 17])
+def test_self_join_matches_brute_force_with_ties(spark, block_rows):
+    x = np.random.default_rng(8).integers(-2, 3, size=(90, 4)).astype(float)  # small whole numbers, so many scores tie
+    x[5] = 0
+    got = V.knn_self_topk(vec_df(spark, x), k=4, dim=4, vec="embedding", vec_id="vec_id", block_rows=block_rows)
+    want = {(q, rank, int(i), float(x[i] @ x[q])) for q in range(90) for rank, i in enumerate(np.lexsort((np.arange(90), -(x @ x[q])))[:4], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got.collect()} == want
+    assert V.knn_self_topk(vec_df(spark, x).limit(0), k=4, dim=4, vec="embedding", vec_id="vec_id").count() == 0
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 6)) * np.array([5, 3, 2, 1, 0.5, 0.1])
