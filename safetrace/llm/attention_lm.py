@@ -9,11 +9,14 @@ first scores only the positions with at least OVERLAP others before them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW, OVERLAP = 32, 8
 INPUTS, CLASSES, SINGLE = 2048, 96, 64
 WIDTH = 16
+PADDING = -1
 TRAINED = ("query", "key", "value", "distance", "out")
 
 Model = dict[str, np.ndarray]
@@ -94,8 +97,18 @@ def log_probabilities(ids: np.ndarray, ends: np.ndarray, model: Model) -> np.nda
     return np.add.reduceat(found, first)
 
 
-def train(windows: np.ndarray, model: Model, rate: float, batch: int = 32) -> Model:
-    """One pass of Adam over windows of WINDOW + 1 inputs; every position but the first is predicted."""
+def text_windows(inputs: np.ndarray, mark: int) -> np.ndarray:
+    """A text's inputs between two end marks, in rows of WINDOW + 1 that share one input with the next; PADDING fills the last row."""
+    n = len(inputs) // WINDOW + 1
+    padded = np.full(n * WINDOW + 1, PADDING, np.int16)
+    padded[0] = padded[len(inputs) + 1] = mark
+    padded[1:len(inputs) + 1] = inputs
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::WINDOW]
+
+
+def train(windows: np.ndarray | Iterable[np.ndarray], model: Model, rate: float, batch: int = 32) -> Model:
+    """One pass of Adam over windows of WINDOW + 1 inputs, in one array or many; every position but the first and PADDING is predicted."""
+    parts = [windows] if isinstance(windows, np.ndarray) else windows
     model = dict(model)
     size = INPUTS * WIDTH
     flat = np.concatenate([model[k].ravel() for k in TRAINED])
@@ -106,9 +119,8 @@ def train(windows: np.ndarray, model: Model, rate: float, batch: int = 32) -> Mo
     mean, square = np.zeros_like(flat), np.zeros_like(flat)
     back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :], 0).ravel()
     scale = np.float32(1 / np.sqrt(WIDTH))
-    for step, begin in enumerate(range(0, len(windows), batch), 1):
-        w = windows[begin:begin + batch]
-        x, y = w[:, :-1], model["classes"][w[:, 1:]]
+    for step, w in enumerate((part[at:at + batch] for part in parts for at in range(0, len(part), batch)), 1):
+        x, y, real = np.maximum(w[:, :-1], 0), model["classes"][w[:, 1:]], (w[:, 1:] != PADDING).ravel()
         q, k, v = views["query"][x] * scale, views["key"][x], views["value"][x]
         a = np.exp(q @ k.transpose(0, 2, 1)) * _reach(views["distance"])
         a /= a.sum(axis=2, keepdims=True)
@@ -116,7 +128,7 @@ def train(windows: np.ndarray, model: Model, rate: float, batch: int = 32) -> Mo
         p = np.exp(h @ views["out"] + model["follow"].take(x.ravel(), axis=0))
         p /= p.sum(axis=1, keepdims=True)
         p[np.arange(len(p)), y.ravel()] -= 1
-        p /= len(p)
+        p *= (real / np.float32(real.sum()))[:, None].astype(np.float32)
         dh = (p @ views["out"].T).reshape(q.shape)
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (a * da).sum(axis=2, keepdims=True))

@@ -1,9 +1,11 @@
 """Score whole documents with a language model trained on the corpus.
 
 Every word of the training documents is counted. The counts give the unigram
-score, the subwords that the model knows and which subword follows which. The
-attention part is then trained in parallel: in each round, tasks train copies of
-the model on passages of the training documents and the copies are averaged.
+score and the subwords that the model knows. The texts are then written as
+windows of model inputs, which hold every input and every pair of neighbours.
+The pairs are counted, and the attention part is trained in parallel: in each
+round, tasks train copies of the model on a share of the windows and the copies
+are averaged. After the last round, every window has been used once.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetrace.llm.attention_lm import INPUTS, TRAINED, WINDOW, Model, log_probabilities, new_model, train, with_counts
+from safetrace.llm.attention_lm import INPUTS, PADDING, TRAINED, WINDOW, Model, log_probabilities, new_model, text_windows, train, with_counts
 from safetrace.llm.tables import documents, stored, whole
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -27,8 +29,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WHOLE_WORDS = 8192
 FREQUENT_SHARE = 2 ** 19
 LONGEST_FREQUENT = 64
-PASSAGE_CHARS = 400
-CHARS_PER_PASSAGE = 1500
 ROUNDS = 4
 CACHED_WORDS = 400_000
 
@@ -101,57 +101,72 @@ def _numbered(frequent: list[tuple[bytes, int]], subwords: Subwords) -> np.ndarr
     return out
 
 
-def _count_subwords(words: DataFrame, ranks: bytes, whole_words: list[bytes], inputs: np.ndarray) -> DataFrame:
-    """(cell, n): counts of ids, of pairs of inputs inside words, and of inputs that begin and end words, one after another in one numbering."""
+def _count_subwords(words: DataFrame, ranks: bytes, whole_words: list[bytes]) -> DataFrame:
+    """(id, n): how often each id occurs in the counted words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks, whole_words)
-        size = subwords.size
+        total = np.zeros(subwords.size, np.int64)
         for b in batches:
             parts = [np.frombuffer(subwords.ids([w]), np.int32) for w in b.column("word").to_pylist()]
-            if not parts:
-                continue
-            length, n = np.array([len(p) for p in parts]), b.column("n").to_numpy()
-            ids, each = np.concatenate(parts), np.repeat(n, length)
-            ends = np.cumsum(length)
-            x = inputs[ids]
-            inner = np.ones(len(ids), bool)
-            inner[ends - 1] = False
-            pairs = np.flatnonzero(inner)
-            cells = np.concatenate([ids, size + x[pairs] * INPUTS + x[pairs + 1], size + INPUTS ** 2 + x[ends - length], size + INPUTS ** 2 + INPUTS + x[ends - 1]])
-            cell, at = np.unique(cells, return_inverse=True)
-            total = np.bincount(at, np.concatenate([each, each[pairs], n, n])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(total)], names=["cell", "n"])
-    return words.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-
-
-def _passages(docs: DataFrame, encode: dict) -> DataFrame:
-    """(passage, at): WINDOW + 1 inputs from one passage for every CHARS_PER_PASSAGE characters, in places given by a hash."""
-    n = F.ceil(F.length("text") / CHARS_PER_PASSAGE)
-    spread = F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    cut = docs.filter(F.length("text") > 0).select("text", spread.alias("k")).select(
-        F.substring("text", (F.col("k") * CHARS_PER_PASSAGE + F.pmod(F.xxhash64("text", "k"), F.lit(CHARS_PER_PASSAGE - PASSAGE_CHARS)) + 1).cast("int"),
-                    F.lit(PASSAGE_CHARS)).alias("text"))
+            if parts:
+                np.add.at(total, np.concatenate(parts), np.repeat(b.column("n").to_numpy(), [len(p) for p in parts]))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
+    return words.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
+
+def _windows(docs: DataFrame, encode: dict) -> DataFrame:
+    """(window): the rows of :func:`text_windows` for every text, as 16-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(encode["ranks"], encode["whole_words"])
+        subwords, inputs = Subwords(encode["ranks"], encode["whole_words"]), encode["inputs"]
+        mark = inputs[subwords.end]
         for b in batches:
-            rows = [encode["inputs"][np.frombuffer(subwords.ids(words_of(t)[1:-1]), np.int32)][:WINDOW + 1] for t in b.column(0).to_pylist()]
-            rows = [r.astype(np.int16).tobytes() for r in rows if len(r) == WINDOW + 1]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["passage"])
-    return cut.mapInArrow(run, "passage binary")
+            for at in range(0, b.num_rows, 100):
+                rows = [r.tobytes() for t in b.column(0)[at:at + 100].to_pylist()
+                        for r in text_windows(inputs[np.frombuffer(subwords.ids(words_of(t)), np.int32)], mark)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["window"])
+    return docs.select("text").mapInArrow(run, "window binary")
+
 
+def _as_array(windows: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(windows.to_pylist()), np.int16).reshape(-1, WINDOW + 1).astype(np.int64)
 
-def _train_round(passages: DataFrame, model: Model, round_: int, workers: int) -> Model:
-    """Average the models that ``workers`` tasks train on this round's passages."""
+
+def _count_pairs(windows: DataFrame) -> np.ndarray:
+    """How often each input (row) is followed by each other (column); tasks sum before anything is sent."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(INPUTS ** 2, np.int64)
+        for b in batches:
+            w = _as_array(b.column(0))
+            first, second = w[:, :-1].ravel(), w[:, 1:].ravel()
+            real = second != PADDING
+            np.add.at(total, first[real] * INPUTS + second[real], 1)
+        seen = np.flatnonzero(total)
+        for at in range(0, len(seen), 100_000):
+            part = seen[at:at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["cell", "n"])
+    counted = windows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(INPUTS ** 2)
+    pairs[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    return pairs.reshape(INPUTS, INPUTS)
+
+
+def _train_round(windows: DataFrame, model: Model, round_: int, workers: int) -> Model:
+    """Average the models that ``workers`` tasks train on this round's windows."""
     sent = {k: v for k, v in model.items() if k != "within"}  # by far the largest table, and not trained
-    share = passages.filter(F.pmod(F.xxhash64("passage"), F.lit(ROUNDS)) == round_).coalesce(workers)
+    share = windows.filter(F.pmod(F.xxhash64("window"), F.lit(ROUNDS)) == round_).coalesce(workers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted(x for b in batches for x in b.column(0).to_pylist())
-        if not rows:
+        rng, n = np.random.default_rng(round_), 0
+
+        def shuffled() -> Iterator[np.ndarray]:
+            nonlocal n
+            for b in batches:
+                n += b.num_rows
+                yield rng.permutation(_as_array(b.column(0)))
+        trained = train(shuffled(), sent, 0.03 * 0.6 ** round_)
+        if not n:
             return
-        windows = np.frombuffer(b"".join(rows), np.int16).reshape(-1, WINDOW + 1).astype(np.int64)
-        trained = train(np.random.default_rng(round_).permutation(windows), sent, 0.03 * 0.6 ** round_)
         flat = np.concatenate([trained[k].ravel() for k in TRAINED]).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["i", "v"])
     means = share.mapInArrow(run, "i long, v double").groupBy("i").agg(F.avg("v").alias("v")).toPandas().sort_values("i").v.to_numpy(np.float32)
@@ -178,21 +193,18 @@ def fit(docs: DataFrame, words: DataFrame, ranks: bytes | None = None, workers:
     whole_words = [w for w, _ in frequent[:WHOLE_WORDS]]
     subwords = Subwords(ranks, whole_words)
     inputs = _numbered(frequent, subwords)
-    counted = _count_subwords(words, ranks, whole_words, inputs).toPandas()
-    flat = np.zeros(subwords.size + INPUTS ** 2 + 2 * INPUTS)
-    flat[counted.cell.to_numpy(np.int64)] = counted.n
-    ids, pairs, begin, end = np.split(flat, np.cumsum([subwords.size, INPUTS ** 2, INPUTS]))
-    mark = inputs[subwords.end]
-    ids[subwords.end] = begin[mark] = end[mark] = n_docs
-    pairs = pairs.reshape(INPUTS, INPUTS) + np.outer(end, begin / max(begin.sum(), 1))
+    counted = _count_subwords(words, ranks, whole_words).toArrow()
+    ids = np.zeros(subwords.size)
+    ids[counted["id"].to_numpy()] = counted["n"].to_numpy()
+    ids[subwords.end] = n_docs
+    windows = stored(_windows(docs, {"ranks": ranks, "whole_words": whole_words, "inputs": inputs}), "windows")
     by_input = np.bincount(inputs, ids, INPUTS)
-    model = with_counts(new_model(), pairs, by_input)
+    model = with_counts(new_model(), _count_pairs(windows), by_input)
     emission = np.log((ids + 1) / np.bincount(inputs, ids + 1, INPUTS)[inputs])
     fitted = {"ranks": ranks, "whole_words": whole_words, "inputs": inputs, "emission": emission, "frequent": dict(frequent), "total": total,
               "distinct": distinct, "ends": n_docs}
-    passages = stored(_passages(docs, {k: fitted[k] for k in ("ranks", "whole_words", "inputs")}), "passages")
     for k in range(ROUNDS):
-        model = _train_round(passages, model, k, workers or docs.sparkSession.sparkContext.defaultParallelism)
+        model = _train_round(windows, model, k, workers or docs.sparkSession.sparkContext.defaultParallelism)
     return {**fitted, "model": model}
 
 
