@@ -57,12 +57,13 @@ class OpenBins:
         return bin_
 
 
-def pack(pieces: DataFrame, capacity: int, key: list[str], length: str = "length", most_open: int = OPEN_SEQUENCES,
+def pack(pieces: DataFrame, capacity: int, key: list[str] | None = None, length: str = "length", most_open: int = OPEN_SEQUENCES,
          tasks: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece, of 1 to ``capacity`` tokens.
 
-    Pieces are dealt to tasks by a hash of ``key`` and packed in the order of
-    another hash, so a task that runs again packs the same way. Memory holds the open
+    With a ``key``, pieces are dealt to ``tasks`` by a hash of it and packed in the order of
+    another hash, so a task that runs again packs the same way. Without one they are
+    packed where and in the order in which they come. Memory holds the open
     sequences alone. Sequence ids are unique, not gapless. A longer piece
     raises an error; an empty table gives an empty one.
     """
@@ -80,19 +81,20 @@ def pack(pieces: DataFrame, capacity: int, key: list[str], length: str = "length
             yield pa.RecordBatch.from_arrays(b.columns + [pa.array([first + i for i, _ in placed], pa.int64()),
                                                           pa.array([o for _, o in placed], pa.int64())],
                                              names=b.schema.names + ["sequence_id", "offset"])
-    dealt = pieces.repartition(tasks or partitions(spark), F.xxhash64(*key))
-    return dealt.sortWithinPartitions(F.hash(*key), *key).mapInArrow(run, schema)
+    if key:
+        pieces = pieces.repartition(tasks or partitions(spark), F.xxhash64(*key)).sortWithinPartitions(F.hash(*key), *key)
+    return pieces.mapInArrow(run, schema)
 
 
 def packed_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Cut and pack whole documents; the pieces carry their token ids.
+    """Cut and pack whole documents in the order in which they are stored; the pieces carry their token ids.
 
+    Each stored file is packed as one stretch, so an order that mixes sources holds in the sequences too.
     There are as many tasks as the documents fill, so small tables leave few
     sequences half empty, but no more than the session's shuffle partitions.
     """
     tasks = max(1, min(partitions(docs.sparkSession), docs.count() // PIECES_PER_TASK))
-    pieces = cut_documents(docs.select("doc_id", "text"), capacity).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces, capacity, ["doc_id", "piece", "ids_crc32", "length"], tasks=tasks)
+    return pack(cut_documents(docs.select("doc_id", "text").coalesce(tasks), capacity).withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
