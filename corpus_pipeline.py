@@ -7,7 +7,7 @@ back, so a failed run loses one stage at most. Run it with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safetrace.llm.line_quality import clean_documents
@@ -15,7 +15,7 @@ from safetrace.llm.mixing import mix_sources
 from safetrace.llm.packing import packed_documents
 from safetrace.llm.secrets import find_secrets, fit_detector, labelled_findings, redact
 from safetrace.llm.simhash import near_duplicates
-from safetrace.llm.tables import partitions
+from safetrace.llm.tables import partitions, stored
 from safetrace.session import new_work_dir
 from safetrace.sources.tables import read_table
 
@@ -29,12 +29,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the least id in each group of near duplicates, and one row of it."""
-    found = near_duplicates(docs)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.withColumn("copy", copy).filter("copy = 1").select(docs.columns)
+    """Keep one document of each group of near duplicates: the least id, then the least hash of the text.
+
+    Ids may repeat or be null; a null id is chosen only where the group has no other.
+    """
+    rows = stored(docs.withColumn("stored_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows.select("doc_id", "text", "stored_row", F.xxhash64("text").alias("text_hash")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "stored_row")
+    first = found.groupBy("component").agg(F.min(order).alias("first")).select("first.stored_row")
+    return rows.join(first, "stored_row", "left_semi").select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

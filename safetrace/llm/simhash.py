@@ -111,20 +111,21 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(key, simhash, component_id) for each row.
+    """Each row's columns but the text, with simhash, component and component_id.
 
     Documents are linked where their fingerprints differ in at most ``max_bits``
-    bits; ``component_id`` is the least key that links reach. Copies share a
+    bits; ``component`` is the least fingerprint that links reach and ``component_id``
+    the least key, which unrelated documents share if their keys repeat. Copies share a
     fingerprint and take part once. Null and empty texts have fingerprint 0. A null
     key belongs to its component but never names it, unless all keys are null.
     """
-    marked = cut_lineage(with_fingerprint(docs.select(key, text), text, words).select(key, "simhash"))
+    marked = cut_lineage(with_fingerprint(docs, text, words).drop(text))
     least = cut_lineage(marked.groupBy("simhash").agg(F.min(key).alias("least")))
     members = connected_components(near_fingerprints(least, max_bits))
     named = (least.join(members, F.col("simhash") == F.col("node"), "left")
              .select("simhash", "least", F.coalesce("component", "simhash").alias("component")))
     first = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return marked.join(named.join(first, "component").select("simhash", "component_id"), "simhash").select(key, "simhash", "component_id")
+    return marked.join(named.join(first, "component").select("simhash", "component", "component_id"), "simhash").select(*marked.columns, "component", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from safetrace.llm.packing import packed_documents
 
 
@@ -14,3 +15,10 @@ def test_sequences_follow_the_stored_order(spark):
     rows = [(k * 7919 % 101, prose(k, 60)) for k in range(40)]
     got = packed_documents(spark.createDataFrame(rows, "doc_id long, text string"), 64).orderBy("sequence_id", "offset").collect()
     assert [r.doc_id for r in got if r.piece == 0 and r.length == 64] == [k for k, _ in rows]
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d, e = (prose(k, 40) for k in range(5))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, d), (5, e), (4, e), (None, e), (4, e)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={k}, text={t!r})" for k, t in [(None, a), (None, b), (3, c), (3, d), (4, e)])
