@@ -23,9 +23,10 @@ from safetrace.sources.tables import read_table
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without words, those that mostly repeat themselves and those that lose too many lines.
 
-    Short documents stay if their lines are sound, and the text is left whole.
+    Short documents stay if their lines are sound. What stays is the text of the lines that pass.
     """
-    return clean_documents(docs, min_words=1).filter("kept").select(docs.columns)
+    clean = clean_documents(docs, min_words=1).filter("kept").withColumn("text", F.col("kept_text"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(None, a), (None, b), (None, b), (3, c), (3, d), (5, e), (4, e), (None, e), (4, e)]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(str, kept)) == sorted(f"Row(doc_id={k}, text={t!r})" for k, t in [(None, a), (None, b), (3, c), (3, d), (4, e)])
+
+
+def test_failing_lines_leave_the_text(spark):
+    first, last = "The river rose by two metres overnight and flooded the lower fields.", "Nobody was hurt."
+    rows = [(1, f"{first}\nAll rights reserved.\n{last}", 0), (2, "Home | News | About", 19), (3, None, None)]
+    kept = corpus_pipeline.quality_rules(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    assert [tuple(r) for r in kept] == [(1, f"{first}\n{last}", len(first) + 1 + len(last))]
