@@ -19,16 +19,22 @@ ROW = 8  # cells for each of the three hashes
 CELLS = 3 * ROW
 MOST_TABLES = 16
 PER_TABLE = 10
-PARAGRAPH_END = r"\n+|(?<=[nrst][.!?#$%&*]{1,4}) |(?<=[nrst]) \| "
+LONG_CHARS, WORDS_PER_CUT = 200, 16
+_CLOSING = "\"'”’»)\\]」』）"
+PARAGRAPH_END = (rf"\n+| \| |(?<=[.!?#$%&*…؟۔।॥։።][{_CLOSING}]{{0,2}})\s+"  # marks that a space follows
+                 rf"|(?<=[。！？｡][{_CLOSING}]{{0,2}})(?![{_CLOSING}])")  # and those that need none
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs; none for a null or blank text.
+    """The distinct 64-bit digests of a text's paragraphs; none for a null or empty text.
 
-    Lines are also cut after sentences and table cells that end in n, r, s or t, so that a text
-    of one line has several parts, and an edit moves no boundary but its own.
+    Lines are also cut after sentences and table cells, and what is still long is cut after words
+    that a hash picks. A text of one line so has several parts, and an edit moves no boundary but its own.
     """
-    parts = F.filter(F.split(whole(text), PARAGRAPH_END), lambda p: p != "")
+    def cut(part: Column) -> Column:
+        words = F.transform(F.split(part, " "), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(WORDS_PER_CUT)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.when(F.length(part) > LONG_CHARS, F.split(F.array_join(words, " "), "\n ?")).otherwise(F.array(part))
+    parts = F.filter(F.flatten(F.transform(F.split(whole(text), PARAGRAPH_END), cut)), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
