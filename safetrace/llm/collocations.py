@@ -13,11 +13,12 @@ what the phrase grows to by a word on either side.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from safetrace.sources.tables import read_table
 
 LONGEST = 4
 LEAST_COUNT = 30
-HELD_WINDOWS = 1 << 17
+HELD_WINDOWS, HELD_PHRASES = 1 << 19, 1 << 14
 SAMPLED_DOCUMENTS, SAMPLES_PER_TASK = 4096, 64
 _PIECES = bytes.maketrans(b".,;:!?\r\x0b\x0c\t", b"\n" * 9 + b" ")
 #: Words are joined by a zero byte, which sorts before all others; where a text holds one itself, it is spelled in two.
@@ -42,35 +43,66 @@ def _spelled(text: bytes) -> bytes:
     return text
 
 
-def windows_of(text: bytes, lang: bytes) -> Iterator[list[bytes]]:
-    """For each piece of a text, the language and up to ``LONGEST`` words from every place in it, joined by zero bytes."""
+def windows_of(text: bytes, lang: bytes) -> list[bytes]:
+    """The language and up to ``LONGEST`` words from every place in a text, joined by zero bytes; a window ends where its piece does."""
+    out: list[bytes] = []
     for piece in _spelled(text).lower().translate(_PIECES).split(b"\n"):
         words = piece.split()
-        if words:
-            padded = [words[k:] for k in range(min(LONGEST, len(words)))]
-            yield list(map(b"\0".join, zip(repeat(lang), *padded)))
-            for k in range(1, len(padded)):
-                yield [b"\0".join((lang, *words[-k:]))]
+        if len(words) >= LONGEST:
+            out += map(b"\0".join, zip(repeat(lang), *[words[k:] for k in range(LONGEST)]))
+        out += [b"\0".join((lang, *words[-k:])) for k in range(1, min(LONGEST, len(words) + 1))]
+    return out
 
 
 def _windows(docs: DataFrame, borders: list[bytes]) -> DataFrame:
-    """(task, phrase, n): windows, counted before they are sent; ``borders`` part the ranges of the tasks."""
+    """(task, phrase, n): windows, counted before they are sent; ``borders`` part the ranges of the tasks.
+
+    They come in long sorted runs, which compress well and leave the receiving task little to sort.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(n: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([bisect_right(borders, x) for x in n], pa.int32()), pa.array(list(n), pa.binary()),
-                                               pa.array(list(n.values()), pa.int64())], names=["task", "phrase", "n"])
+            phrases = sorted(n)
+            edges = [0, *(bisect_left(phrases, x) for x in borders), len(phrases)]
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))), pa.array(phrases, pa.binary()),
+                                               pa.array([n[x] for x in phrases], pa.int64())], names=["task", "phrase", "n"])
         n: Counter = Counter()
         for b in batches:
             for text, lang in zip(b.column("text").cast(pa.binary()), b.column("lang").cast(pa.binary())):
-                for windows in windows_of(text.as_py() or b"", _spelled(lang.as_py())):
-                    n.update(windows)
-                    if len(n) >= HELD_WINDOWS:
-                        yield rows(n)
-                        n.clear()
+                n.update(windows_of(text.as_py() or b"", _spelled(lang.as_py())))
+                if len(n) >= HELD_WINDOWS:
+                    yield rows(n)
+                    n.clear()
         yield rows(n)
     return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(run, "task int, phrase binary, n long")
 
 
+def _without_rare_pairs(windows: Iterator[tuple[bytes, int]], least: int) -> Iterator[tuple[bytes, int]]:
+    """A task's sorted windows, those that start with a rare pair of words summed and cut to the first word.
+
+    The first and the last pair may lie in other tasks too, so they stay.
+    """
+    pair, word, held, total, passing = None, b"", [], 0, False
+    for phrase, n in windows:
+        if pair is None or not phrase.startswith(pair):
+            first = phrase.find(b"\0", phrase.find(b"\0") + 1)
+            second = phrase.find(b"\0", first + 1)
+            now = None if first < 0 else phrase[:second + 1] if second > 0 else phrase + b"\0"
+            if now is None or now != pair:
+                if held:
+                    yield word, total
+                passing = not word
+                pair, word, held, total = now, phrase[:first] if now else phrase, [], 0
+        if passing or pair is None:
+            yield phrase, n
+            continue
+        held.append((phrase, n))
+        total += n
+        if total >= least:
+            yield from held
+            held, passing = [], True
+    yield from held
+
+
 def _count_prefixes(windows: DataFrame, least: int) -> DataFrame:
     """(phrase, words, n): counts of all prefixes of each task's sorted windows.
 
@@ -96,20 +128,22 @@ def _count_prefixes(windows: DataFrame, least: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64()))], names=["phrase", "words", "n"])
 
         last = None
-        for b in batches:
-            for phrase, n in zip(b.column("phrase").to_pylist(), b.column("n").to_pylist()):
-                if phrase != last:
-                    now, depth = phrase.split(b"\0"), 0
-                    for x, y in zip(path, now):
-                        if x != y:
-                            break
-                        depth += 1
-                    close(depth, shared)
-                    shared = len(now) if last is None else min(shared, depth)
-                    counts += [0] * (len(now) - depth)
-                    path, last = now, phrase
-                counts[-1] += n
-            yield rows()
+        # By way of NumPy, values become Python's many times faster.
+        windows = (x for b in batches for x in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in b.columns)))
+        for phrase, n in _without_rare_pairs(windows, least):
+            if phrase != last:
+                now, depth = phrase.split(b"\0"), 0
+                for x, y in zip(path, now):
+                    if x != y:
+                        break
+                    depth += 1
+                close(depth, shared)
+                shared = len(now) if last is None else min(shared, depth)
+                counts += [0] * (len(now) - depth)
+                path, last = now, phrase
+                if len(out) >= HELD_PHRASES:
+                    yield rows()
+            counts[-1] += n
         close(0, len(path))
         yield rows()
     return windows.mapInArrow(run, "phrase string, words int, n long")
