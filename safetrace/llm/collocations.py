@@ -202,8 +202,8 @@ def collocations(docs: DataFrame, k: int = 2000, least: int = LEAST_COUNT) -> Da
     kept = weakest.join(longer.hint("merge"), "phrase", "left").filter("longer IS NULL OR 100 * longer < 80 * a")
     lang, n = _words("phrase", F.lit(1)), counts.filter("words = 0").select(F.col("phrase").alias("lang"), "n")
     text = F.replace(F.substr("phrase", F.length(lang) + 2), F.lit("\0"), F.lit(" "))
-    found = kept.select(lang.alias("lang"), _plain(text).alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score").join(n, "lang")
-    best = top_k(found, k, [F.desc("score"), F.desc("a"), F.asc("phrase")], ["lang"])
+    found = kept.select(lang.alias("lang"), _plain(text).alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score")
+    best = top_k(found, k, [F.desc("score"), F.desc("a"), F.asc("phrase")], ["lang"]).join(n, "lang")
     return best.select(_plain(F.col("lang")).alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
 
 
