@@ -49,9 +49,8 @@ def canonical_model(c: Column | str) -> Column:
 
 
 def family_key(c: Column | str) -> Column:
-    """Make/model matching form: upper, hyphens and white-space runs to one space, trimmed."""
-    s = F.regexp_replace(F.upper(col_(c)), "(-|" + WS_RUN + ")+", " ")
-    return blank_null(squish(s))
+    """Make/model matching form: upper, runs of hyphens, underscores, slashes and white space to one space, trimmed."""
+    return blank_null(squish(F.translate(F.upper(col_(c)), "-_/", "   ")))
 
 
 def clean_vin(c: Column | str) -> Column:

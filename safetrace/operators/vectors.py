@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,10 +127,13 @@ def _result_schema(corpus: DataFrame, query_id: str, corpus_id: str, payload: li
 
 
 def _scorer(qids, qmat, qfilt, filters, k, dim, metric, query_id, corpus_id, payload, corpus_vec, schema):
-    qfilt_np = [np.asarray(v, dtype=object) for v in qfilt]
+    """A task's scoring: rows below a question's k best so far are left out, so few more than k a question leave the task."""
+    asked = [sorted({v for v in values if v is not None}) for values in qfilt]
+    wanted = [np.array([-1 if v is None else known.index(v) for v in values]) for values, known in zip(qfilt, asked)]
     out_cols = list(dict.fromkeys([corpus_id, *payload]))
 
     def run(batches):
+        best = np.full((len(qids), k), -np.inf)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -138,15 +142,17 @@ def _scorer(qids, qmat, qfilt, filters, k, dim, metric, query_id, corpus_id, pay
             if metric == "cosine":
                 cn = np.linalg.norm(c, axis=1)
                 scores = scores / np.where(cn == 0, 1.0, cn)[:, None]
-            for (qcol, ccol), qv in zip(filters, qfilt_np):
-                cv = np.asarray(batch.column(ccol).to_pylist(), dtype=object)
-                for j, val in enumerate(qv):
-                    if val is not None:
-                        scores[cv != val, j] = -np.inf
+            for (_, ccol), known, want in zip(filters, asked, wanted):
+                column = batch.column(ccol)
+                held = pc.fill_null(pc.index_in(column, pa.array(known, column.type)), -2).to_numpy()
+                scores[(want >= 0) & (held[:, None] != want)] = -np.inf
+            scores[scores < best.min(axis=1)] = -np.inf
             ids = np.asarray(batch.column(corpus_id).to_numpy(zero_copy_only=False))
             sel = _local_topk(scores, ids, k)
             if not sel:
                 continue
+            for j, ix in sel:
+                best[j] = np.sort(np.concatenate([best[j], scores[ix, j]]))[-k:]
             qi = np.concatenate([np.full(len(ix), j) for j, ix in sel])
             ri = np.concatenate([ix for _, ix in sel])
             cols = {query_id: pa.array([qids[j] for j in qi], pa.string())}

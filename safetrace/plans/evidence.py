@@ -36,6 +36,14 @@ def _edge(df: DataFrame, src, etype: str, dst) -> DataFrame:
                      F.lit(etype).alias("label"), src.alias("src"), dst.alias("dst"))
 
 
+def matched_recalls(hits: DataFrame, valid_rec: DataFrame, current: DataFrame, tolerance: int) -> DataFrame:
+    """(query_id, campaign_no, cmplid): recalls of the hit complaints' families with the complaints among the hits that they match."""
+    among_hits = current.join(hits.select("CMPLID").distinct(), "CMPLID", "left_semi")
+    pairs = sx.family_matches(sx.hit_families(hits, current), valid_rec, among_hits, tolerance).pairs()
+    own = hits.withColumnRenamed("CMPLID", "cmplid")
+    return pairs.join(own, ["query_id", "cmplid"], "left_semi").select("query_id", "campaign_no", "cmplid")
+
+
 def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolerance: int = 2) -> DataFrame:
     """Nodes and edges per question: hits of all three collections, their stored edges, matched
     complaints (MATCH_CR), widened recalls and candidate investigations (INV_CAND). Edges whose ends
@@ -52,8 +60,7 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
           .join(valid_inv.select(F.col("action_no").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint())
     ch = (_hits(spark, tables_dir, "complaint", k)
           .join(current.select(F.col("CMPLID").alias("doc_id")), "doc_id", "left_semi").checkpoint())
-    answers = rh.withColumnRenamed("doc_id", "campaign_no").join(valid_rec, "campaign_no")
-    matches = sx.complaint_matches(answers, valid_rec, current, tolerance)
+    matches = matched_recalls(ch.select("query_id", F.col("doc_id").alias("CMPLID")), valid_rec, current, tolerance).checkpoint()
     links, _ = gb.relates_to(valid_inv, valid_rec)
     rel = (links.join(ih.select("query_id", G.investigation_id(F.col("doc_id")).alias("src")), "src"))
     recalls = (rh.select("query_id", F.col("doc_id").alias("campaign_no"))

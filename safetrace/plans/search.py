@@ -7,12 +7,14 @@ vectors, and only each task's local top-k rows are shuffled.
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safetrace.functions.names import family_key
 from safetrace.operators import vectors as V
+from safetrace.operators.band_join import YearBandJoin
 from safetrace.operators.ranking import top_k
 from safetrace.plans import complaints as cp
 from safetrace.plans import graphs as gb
@@ -54,12 +56,15 @@ def search(qs: DataFrame, corpus: DataFrame, k: int, filters: list[tuple[str, st
 
 
 def knn_hits(spark: SparkSession, tables_dir: str, k: int = 15, source_types: list[str] | None = None) -> DataFrame:
-    """Top-k passages per question in the collection its source type names, under its filters."""
+    """Top-k passages per question in the collection its source type names, under its filters.
+
+    Each collection is read by itself and scored for its own questions only.
+    """
     qs = questions(spark, tables_dir)
-    if source_types:
-        qs = qs.filter(F.col("source_type").isin(source_types))
-    corpus = pvx.valid_passages(spark, tables_dir)
-    return search(qs, corpus, k, [("source_type", "source"), ("make", "make"), ("year", "year")])
+    asked = source_types or [r.source_type for r in qs.select("source_type").distinct().orderBy("source_type").collect()] or ["recall"]
+    found = [search(qs.filter(F.col("source_type") == s), pvx.valid_passages(spark, tables_dir, s), k, [("make", "make"), ("year", "year")])
+             for s in asked]
+    return reduce(DataFrame.unionByName, found)
 
 
 def knn_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
@@ -67,15 +72,18 @@ def knn_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
 
 
 def knn_filtered(spark: SparkSession, tables_dir: str, where: dict | None = None, k: int = 15) -> DataFrame:
-    """Cosine top-k in the complaint collection among points whose payload equals every given value."""
-    corpus = pvx.valid_passages(spark, tables_dir, "complaint")
+    """Every question's ``k`` nearest complaint passages among those whose payload equals every given value.
+
+    ``where`` maps make, model, year or component to a value for all questions; an empty one admits
+    all passages. Without it each question's own make and year count, where it has them.
+    """
+    corpus, qs = pvx.valid_passages(spark, tables_dir, "complaint"), questions(spark, tables_dir)
     for field, value in (where or {}).items():
-        if field == "year":
-            corpus = corpus.filter(F.col("year") == int(value))
-        else:
-            corpus = corpus.filter(F.trim(F.col(field)) == str(value).strip())
-    qs = questions(spark, tables_dir)
-    return search(qs, corpus, k, []).select("query_id", "rank", "vec_id", "doc_id", "score")
+        corpus = corpus.filter(F.col("year") == int(value) if field == "year" else F.trim(field) == str(value).strip())
+    own = [("make", "make"), ("year", "year")] if where is None else []
+    if own:
+        corpus, qs = (df.withColumn("make", F.trim("make")) for df in (corpus, qs))
+    return search(qs, corpus, k, own).select("query_id", "rank", "vec_id", "doc_id", "score")
 
 
 def project_questions(qs: DataFrame, model: dict, collection_dim: int) -> DataFrame:
@@ -269,52 +277,46 @@ def hit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count_distinct("campaign_no").alias("n")))
 
 
-LIMITS = {1: 300, 2: 8000}
+def complaint_hits(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
+    """(query_id, CMPLID): the complaints behind every question's ``k`` best complaint passages, under its make and year."""
+    return knn_filtered(spark, tables_dir, k=k).select("query_id", F.col("doc_id").alias("CMPLID")).distinct()
+
 
+def hit_families(hits: DataFrame, current: DataFrame) -> DataFrame:
+    """(query_id, make, model): the vehicle families of the current complaints that a question hit."""
+    families = current.select("CMPLID", family_key("MAKETXT").alias("make"), family_key("MODELTXT").alias("model"))
+    return hits.join(families, "CMPLID").select("query_id", "make", "model").dropna().distinct()
 
-def complaint_matches(answers: DataFrame, valid_rec: DataFrame, current: DataFrame, tolerance: int = 1,
-                      limit: int | None = None) -> DataFrame:
-    """Recall-complaint pairs of each question's hit families with model years within ``tolerance``.
 
-    A family's pairs grow as (recalls x complaints), so they are counted, not
-    formed: complaints are counted per (family, model year) with a map-side
-    combined aggregate, and each campaign adds the counts of its year window.
-    Pairs are then formed only for the first campaigns (by campaign_no) whose
-    running count reaches ``limit``, and the first ``limit`` of those kept.
+def family_matches(families: DataFrame, valid_rec: DataFrame, current: DataFrame, tolerance: int = 2) -> YearBandJoin:
+    """Recalls and current complaints of each question's families, with model years at most ``tolerance`` apart.
+
+    A recall without a year takes that of its date; rows without either match nothing.
     """
-    if limit is None:
-        if tolerance not in LIMITS:
-            raise ValueError(f"a tolerance of {tolerance} years needs an explicit limit")
-        limit = LIMITS[tolerance]
-    fam = (answers.select("query_id", family_key("make").alias("fmake"), family_key("model").alias("fmodel"))
-           .dropna().distinct())
-    # one row per campaign and per complaint, so every (campaign, complaint) pair below is distinct
-    rec = valid_rec.select("campaign_no", family_key("make").alias("fmake"), family_key("model").alias("fmodel"),
-                           F.coalesce(F.col("year"), F.year("recall_date")).alias("ry")).dropna()
-    com = current.select(F.col("CMPLID").alias("cmplid"), family_key("MAKETXT").alias("fmake"),
-                         family_key("MODELTXT").alias("fmodel"), F.col("YEARTXT").alias("cy")).dropna()
-    years = F.explode(F.sequence(F.col("ry") - tolerance, F.col("ry") + tolerance)).alias("cy")
-    per_year = com.groupBy("fmake", "fmodel", "cy").agg(F.count(F.lit(1)).alias("c"))
-    per_campaign = (fam.join(rec, ["fmake", "fmodel"]).select("*", years)
-                    .join(per_year, ["fmake", "fmodel", "cy"])
-                    .groupBy("query_id", "campaign_no", "fmake", "fmodel", "ry").agg(F.sum("c").alias("c")))
-    n = per_campaign.groupBy("query_id").agg(F.sum("c").alias("n_pairs"))
-    # every campaign left holds at least one pair, so no more than ``limit`` of them are needed
-    first = top_k(per_campaign, limit, [F.col("campaign_no")], partition=["query_id"])
-    before = F.sum("c").over(Window.partitionBy("query_id").orderBy("campaign_no")
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    chosen = first.withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") < limit)
-    pairs = chosen.select("query_id", "campaign_no", "fmake", "fmodel", "ry", years).join(
-        com, ["fmake", "fmodel", "cy"]).select(
-        "query_id", "campaign_no", "cmplid", F.col("fmake").alias("make"), F.col("fmodel").alias("model"),
-        (F.col("cy") - F.col("ry")).cast("int").alias("gap"))
-    kept = top_k(pairs, limit, [F.col("campaign_no"), F.col("cmplid")], partition=["query_id"]).drop("rank")
-    return kept.join(n, "query_id")
-
-
-def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance: int = 1, limit: int | None = None) -> DataFrame:
-    return complaint_matches(ask_recalls(spark, tables_dir), rc.valid_recalls(spark, tables_dir),
-                             cp.stored_current(spark, tables_dir), tolerance, limit)
+    recalls = valid_rec.select("campaign_no", family_key("make").alias("make"), family_key("model").alias("model"),
+                               F.coalesce("year", F.year("recall_date")).alias("year"))
+    complaints = current.select(F.col("CMPLID").alias("cmplid"), family_key("MAKETXT").alias("make"), family_key("MODELTXT").alias("model"),
+                                F.col("YEARTXT").alias("year"))
+    asked = families.select("make", "model").distinct()
+    return YearBandJoin(recalls.join(families, ["make", "model"]), complaints.join(asked, ["make", "model"], "left_semi"), ["make", "model"],
+                        tolerance, "cmplid")
+
+
+def complaint_matches(families: DataFrame, valid_rec: DataFrame, current: DataFrame, tolerance: int = 2) -> DataFrame:
+    """Every pair of a recall and a complaint of one family, per question, with the question's number of pairs.
+
+    ``gap`` is the recall's model year less the complaint's.
+    """
+    matches = family_matches(families, valid_rec, current, tolerance)
+    return (matches.pairs().join(matches.counts(["query_id"]), "query_id")
+            .select("query_id", "campaign_no", "cmplid", "make", "model", (F.col("year") - F.col("met")).cast("int").alias("gap"), "n_pairs"))
+
+
+def match_complaints_to_recalls(spark: SparkSession, tables_dir: str, tolerance: int = 2, k: int = 200) -> DataFrame:
+    """For the vehicle families behind a question's complaint hits, all recalls with the complaints of nearby model years."""
+    current = cp.stored_current(spark, tables_dir)
+    families = hit_families(complaint_hits(spark, tables_dir, k), current)
+    return complaint_matches(families, rc.valid_recalls(spark, tables_dir), current, tolerance)
 
 
 # Reference SQL: every (action, campaign) pair sharing a make or a model; the first 1000 by key.

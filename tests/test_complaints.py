@@ -1,6 +1,5 @@
 """Stored and scoped complaint tables, and questions over complaints."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from safetrace.plans import complaints, evidence, search
@@ -26,9 +25,19 @@ def test_scoped_table_keeps_rows_in_scope_and_filled_columns(spark):
     assert [r.CMPLID for r in complaints.scoped_complaints(raw, 2011).collect()] == ["4"]
 
 
-def test_a_wide_tolerance_needs_a_limit(spark, sf001):
-    with pytest.raises(ValueError, match="limit"):
-        search.match_complaints_to_recalls(spark, sf001, tolerance=3)
+def test_filtered_search_takes_the_questions_filters_or_given_ones(spark, sf001):
+    asked = {r.query_id: r for r in search.questions(spark, sf001).collect()}
+    rows = lambda df: sorted((r.query_id, r.rank, r.vec_id, r.score) for r in df.collect())
+    own = rows(search.knn_filtered(spark, sf001))
+    of_complaints = [r for r in own if asked[r[0]].source_type == "complaint"]
+    assert of_complaints and of_complaints == rows(search.knn_hits(spark, sf001, source_types=["complaint"]))
+    payload = {r.vec_id: r for r in spark.read.parquet(f"{sf001}/passage_vectors.parquet").collect()}
+    assert all(q.make in (None, payload[v].make) and q.year in (None, payload[v].year) for q, v in ((asked[r[0]], r[2]) for r in own))
+    everywhere = rows(search.knn_filtered(spark, sf001, {}))
+    assert len(everywhere) == 15 * len(asked) and {payload[r[2]].source for r in everywhere} == {"complaint"}
+    one = payload[own[0][2]]
+    given = rows(search.knn_filtered(spark, sf001, {"make": f" {one.make} ", "component": one.component}))
+    assert {r[0] for r in given} == set(asked) and {(payload[r[2]].make, payload[r[2]].component) for r in given} == {(one.make, one.component)}
 
 
 def test_reduced_collection_answers_like_the_full_one(spark, sf001):

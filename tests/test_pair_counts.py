@@ -3,12 +3,14 @@
 import datetime as dt
 import itertools
 
-from safetrace.plans.search import candidates, complaint_matches
+from safetrace.operators.band_join import YearBandJoin
+from safetrace.plans.evidence import matched_recalls
+from safetrace.plans.search import candidates, complaint_matches, hit_families
 
 REC = "campaign_no string, make string, model string, year int, recall_date date"
 INV = "action_no string, make string, model string"
 CUR = "CMPLID string, MAKETXT string, MODELTXT string, YEARTXT int"
-ANS = "query_id string, make string, model string"
+FAMILIES = "query_id string, make string, model string"
 
 
 def _recalls(spark):
@@ -45,33 +47,44 @@ def test_candidates_count_and_prefix(spark):
         assert all(truth[(r["action_no"], r["campaign_no"])] == r["by"] for r in got)
 
 
-def _brute_matches(ans_rows, rec_rows, com_rows, t):
+def _brute_matches(families, rec_rows, com_rows, t):
     out = {}
-    fams = {(q, mk, md) for q, mk, md in ans_rows if mk and md}
-    for (q, mk, md), (c, rmk, rmd, ry, rd), (cid, cmk, cmd, cy) in itertools.product(fams, rec_rows, com_rows):
+    for (q, mk, md), (c, rmk, rmd, ry, rd), (cid, cmk, cmd, cy) in itertools.product(families, rec_rows, com_rows):
         ry = ry if ry is not None else (rd.year if rd else None)
         if (mk, md) == (rmk, rmd) == (cmk, cmd) and ry is not None and cy is not None and abs(cy - ry) <= t:
-            out.setdefault(q, []).append((c, cid, cy - ry))
-    return {q: sorted(v) for q, v in out.items()}
+            out.setdefault(q, []).append((c, cid, mk, md, ry - cy))
+    return sorted((q, *p, len(pairs)) for q, pairs in out.items() for p in pairs)
 
 
-def test_complaint_matches_count_and_prefix(spark):
-    rec, rec_rows = _recalls(spark)
-    com_rows = [(f"K{i:03d}", "BIG", f"M{i % 3}", 2009 + i % 7) for i in range(40)]
-    com_rows += [("S1", "SMALL", "Z", 2012), ("S2", "SMALL", "Z", 2013), ("S3", "SMALL", "Z", None),
-                 ("S4", "SMALL", "M1", 2011)]
-    cur = spark.createDataFrame(com_rows, CUR)
-    ans_rows = [("q1", "BIG", "M1"), ("q1", "BIG", "M1"), ("q1", "SMALL", "Z"), ("q2", "BIG", "M0"),
-                ("q2", "BIG", None), ("q3", "OTHER", "Q")]
-    ans = spark.createDataFrame(ans_rows, ANS)
-    for t in (1, 2):
-        truth = _brute_matches(ans_rows, rec_rows, com_rows, t)
-        for limit in (1, 4, 9, 1000):
-            got = complaint_matches(ans, rec, cur, t, limit).collect()
-            by_q = {}
-            for r in got:
-                by_q.setdefault(r["query_id"], []).append((r["campaign_no"], r["cmplid"], r["gap"], r["n_pairs"]))
-            assert set(by_q) == set(truth)
-            for q, pairs in truth.items():
-                assert {p[3] for p in by_q[q]} == {len(pairs)}
-                assert sorted(p[:3] for p in by_q[q]) == pairs[:limit]
+def _complaints(spark):
+    """One family holds half of the rows."""
+    rows = [(f"K{i:03d}", "BIG", f"M{i % 3 * (i % 2)}", 2009 + i % 7) for i in range(60)]
+    rows += [("S1", "SMALL", "Z", 2012), ("S2", "SMALL", "Z", 2013), ("S3", "SMALL", "Z", None), ("S4", "SMALL", "M1", 2011)]
+    return spark.createDataFrame(rows, CUR), rows
+
+
+def test_all_complaint_matches_with_their_count(spark):
+    (rec, rec_rows), (cur, com_rows) = _recalls(spark), _complaints(spark)
+    families = [("q1", "BIG", "M1"), ("q1", "SMALL", "Z"), ("q2", "BIG", "M0"), ("q3", "OTHER", "Q")]
+    df = spark.createDataFrame(families, FAMILIES)
+    for t in (0, 1, 2):
+        got = complaint_matches(df, rec, cur, t).select("query_id", "campaign_no", "cmplid", "make", "model", "gap", "n_pairs").collect()
+        assert sorted(map(tuple, got)) == _brute_matches(families, rec_rows, com_rows, t)
+
+
+def test_frequent_keys_are_dealt_to_several_tasks(spark):
+    left = spark.createDataFrame([("a", 1, 2000), ("b", 2, 2000), ("b", 3, None)], "k string, x int, year int")
+    right = spark.createDataFrame([("a", i, 2001) for i in range(500)] + [("b", i, 2000) for i in range(500, 520)], "k string, y int, year int")
+    join = YearBandJoin(left, right, ["k"], 1, "y", tasks=8)
+    pairs = join.pairs()
+    assert sorted((r.k, r.x, r.y) for r in pairs.collect()) == [("a", 1, i) for i in range(500)] + [("b", 2, i) for i in range(500, 520)]
+    assert {r.k: r.n_pairs for r in join.counts(["k"]).collect()} == {"a": 500, "b": 20}
+
+
+def test_families_are_those_of_the_hit_complaints(spark):
+    cur = spark.createDataFrame([("1", "Acme", "X-1/b", 2000), ("2", "ACME", "x 1_B ", 2001), ("3", None, "Z", 2000), ("4", "Other", "Z", 2000)], CUR)
+    hits = spark.createDataFrame([("q", "1"), ("q", "2"), ("q", "3"), ("q", "none"), ("p", "4")], "query_id string, CMPLID string")
+    assert sorted(map(tuple, hit_families(hits, cur).collect())) == [("p", "OTHER", "Z"), ("q", "ACME", "X 1 B")]
+    rec = spark.createDataFrame([("R1", "acme", "x 1 b", 2002, None), ("R2", "acme", "x 1 b", 2004, None), ("R3", "other", "z", None, dt.date(2001, 2, 3))], REC)
+    # R1 matches both complaints within two years; complaint 4 is a hit of the other question only.
+    assert sorted(map(tuple, matched_recalls(hits, rec, cur, 2).collect())) == [("p", "R3", "4"), ("q", "R1", "1"), ("q", "R1", "2")]
