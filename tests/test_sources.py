@@ -98,23 +98,31 @@ def test_corpus_round_trip(spark, scratch):
 
 def test_vector_shard_import_skips_bad_shards(spark, scratch):
     import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
 
     from safetrace.sources.vector_shards import import_shards
-    good = np.arange(12, dtype="<f4").reshape(3, 4)
-    spark.createDataFrame([(f"d{i}",) for i in range(3)], "doc_id string").coalesce(1) \
-        .write.parquet(f"{scratch}/m0")
-    spark.createDataFrame([("x",), ("y",)], "doc_id string").coalesce(1).write.parquet(f"{scratch}/m1")
-    for src, dst in [("m0", "emb_meta_0000.parquet"), ("m1", "emb_meta_0001.parquet")]:
-        f = [x for x in os.listdir(f"{scratch}/{src}") if x.endswith(".parquet")][0]
-        os.link(f"{scratch}/{src}/{f}", f"{scratch}/{dst}")
-    with open(f"{scratch}/emb_0000.f32", "wb") as fh:
-        fh.write(good.tobytes())
-    with open(f"{scratch}/emb_0001.f32", "wb") as fh:
-        fh.write(b"\x00" * 20)  # 20 bytes cannot hold 2 float32 rows of equal width
-    table, report = import_shards(spark, scratch)
-    rows = sorted(table.collect(), key=lambda r: r["row_in_shard"])
-    assert [r["doc_id"] for r in rows] == ["d0", "d1", "d2"] and rows[2]["embedding"] == [8.0, 9.0, 10.0, 11.0]
-    assert {r["shard_idx"]: r["status"] for r in report.collect()} == {0: "ok", 1: "size mismatch"}
+
+    def shard(number, rows, matrix=None, kind="f32"):
+        if rows is not None:
+            ids = pa.table({"doc_id": [f"d{number}_{i}" for i in range(rows)], "shard_idx": [99] * rows})
+            pq.write_table(ids, f"{scratch}/emb_meta_{number:04d}.parquet", row_group_size=7)
+        if matrix is not None:
+            with open(f"{scratch}/emb_{number:04d}.{kind}", "wb") as f:
+                f.write(matrix.tobytes())
+    shard(0, 30, np.arange(120, dtype="<f4"))
+    shard(1, 2, np.zeros(5, "<f4"))  # made up: five values can't be two rows of equal length
+    shard(2, 4, np.arange(16, dtype="<f2") / 2, "f16")
+    shard(3, 3, np.zeros(0, "<f4"))
+    shard(4, 3)
+    shard(5, None, np.zeros(4, "<f4"))
+    shard(6, 2, np.zeros(6, "<f4"))
+    table, report = import_shards(spark, scratch, dim=4, part_bytes=100)
+    rows = sorted(table.collect(), key=lambda r: (r.shard_idx, r.row_in_shard))
+    assert [(r.doc_id, r.embedding[0]) for r in rows] == [(f"d0_{i}", 4.0 * i) for i in range(30)] + [(f"d2_{i}", 2.0 * i) for i in range(4)]
+    assert table.rdd.getNumPartitions() > 7
+    assert {r.shard_idx: (r.dim, r.status) for r in report.collect()} == {
+        0: (4, "ok"), 1: (None, "size mismatch"), 2: (4, "ok"), 3: (None, "empty"), 4: (None, "no matrix"), 5: (None, "no metadata"), 6: (3, "other dimension")}
 
 
 def test_zip_members_feed_the_parser(spark, scratch):
