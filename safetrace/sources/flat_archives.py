@@ -3,7 +3,8 @@
 Each member is parsed in quoted mode unless one of its fields holds a double
 quote other than a single pair wrapping the whole field; then the whole
 member is read literally. The decision is one aggregate per member, joined
-back to its lines, so a member is never collected into one task.
+back to its lines, so a member is never collected into one task. The lines come
+from a table or, by ``zip_lines``, from the archives themselves.
 """
 
 from __future__ import annotations
@@ -80,53 +81,3 @@ def records(rows: DataFrame, dataset: str) -> DataFrame:
     if dataset == "recall":
         cols.append(F.slice("fields", len(names) + 1, F.greatest(F.size("fields") - len(names), F.lit(0))).alias("extra_fields"))
     return d.select(*cols, F.col("member").alias("source_file"))
-
-
-LINE_SCHEMA = "archive string, member string, line_no long, line string"
-
-
-def _zip_lines(batches):
-    import io
-    import zipfile
-
-    import pyarrow as pa
-    for b in batches:
-        for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-            archive = path.rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    out_a, out_m, out_n, out_l = [], [], [], []
-                    with zf.open(info) as fh:
-                        for i, raw in enumerate(io.TextIOWrapper(fh, encoding="latin-1", newline="\n"), start=1):
-                            out_a.append(archive)
-                            out_m.append(info.filename)
-                            out_n.append(i)
-                            out_l.append(raw.rstrip("\n"))
-                            if len(out_l) >= 65536:
-                                yield pa.RecordBatch.from_arrays([pa.array(out_a), pa.array(out_m),
-                                                                  pa.array(out_n, pa.int64()), pa.array(out_l)],
-                                                                 names=["archive", "member", "line_no", "line"])
-                                out_a, out_m, out_n, out_l = [], [], [], []
-                    if out_l:
-                        yield pa.RecordBatch.from_arrays([pa.array(out_a), pa.array(out_m), pa.array(out_n, pa.int64()),
-                                                          pa.array(out_l)], names=["archive", "member", "line_no", "line"])
-
-
-def read_zip_lines(spark, path: str, pattern: str = "*.zip") -> DataFrame:
-    """Lines of every member of the ZIP archives under ``path``, streamed member by member.
-
-    A ZIP file cannot be split, so each archive is one task; land the lines as
-    Parquet once and parse from there.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
-    return files.mapInArrow(_zip_lines, LINE_SCHEMA)
-
-
-def read_flat_files(spark, path: str, pattern: str = "*") -> DataFrame:
-    """Lines of plain text flat files (member = file name; line numbers are not tracked for split files)."""
-    df = (spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(path)
-          .select(F.lit(None).cast("string").alias("archive"), F.col("_metadata.file_name").alias("member"),
-                  F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
-    return df

@@ -128,13 +128,21 @@ def test_vector_shard_import_skips_bad_shards(spark, scratch):
 def test_zip_members_feed_the_parser(spark, scratch):
     import zipfile
 
-    from safetrace.sources.flat_archives import read_zip_lines
+    from safetrace.sources.zip_lines import read_zip_lines
     inv = "\t".join(["PE9", "ACME", "X1", "2020", "AIR BAGS"] + [""] * 6)
     with zipfile.ZipFile(f"{scratch}/inv.zip", "w") as zf:
         zf.writestr("INV_NEW.TXT", inv + "\r\n" + inv.replace("PE9", "PE10") + "\n")
         zf.writestr("notes.pdf", "binary junk")  # made-up member that the parser must ignore
+        zf.writestr("empty.txt", "")
+        zf.mkdir("folder")
+    with zipfile.ZipFile(f"{scratch}/more.ZIP", "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("folder/long.dat", "é\n\n".encode("latin-1") * 3_000_000)
     lines = read_zip_lines(spark, scratch)
-    assert lines.count() == 3
+    assert lines.rdd.getNumPartitions() == 4
+    long = lines.filter("archive = 'more.ZIP'").selectExpr("count(*)", "max(line_no)", "count(distinct line_no)", "count_if(line = 'é')").first()
+    assert tuple(long) == (6_000_000, 6_000_000, 6_000_000, 3_000_000)
+    lines = read_zip_lines(spark, f"{scratch}/inv.zip")
+    assert [(r.member, r.line_no) for r in lines.collect()] == [("INV_NEW.TXT", 1), ("INV_NEW.TXT", 2), ("notes.pdf", 1)]
     parsed, _, modes = parse_members(lines)
     assert sorted(r["fields"][0] for r in parsed.collect()) == ["PE10", "PE9"]
     assert [r["member"] for r in modes.collect()] == ["INV_NEW.TXT"]
