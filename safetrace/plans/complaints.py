@@ -1,13 +1,14 @@
 """Complaint jobs: typing, current versions, corpus export and scope report.
 
-Typing is a single shuffle-free projection. Choosing the current version of
-each complaint is one aggregate keyed by CMPLID whose value is the max of
-an ordering struct, so it combines partially on the map side and a merge with
-a new delivery only needs the current table plus that delivery.
+Typing is a single shuffle-free projection. The current version of each
+complaint is kept in a table of hash buckets: a new delivery is typed by itself and
+merged into the buckets that it touches.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from safetrace.functions.parse import parse_flag, parse_number, parse_year, pars
 from safetrace.functions.text import char_len, clean_str, strip_ws, with_clean_narrative
 from safetrace.plans.schemas import (COMPLAINT_DATES, COMPLAINT_FIELDS, COMPLAINT_FLAGS,
                                      COMPLAINT_NUMBERS)
-from safetrace.session import new_work_dir
+from safetrace.session import checkpoint_root, new_work_dir
+from safetrace.sources.keyed_table import KeyedTable
 from safetrace.sources.tables import read_table
 
 COMPLAINT_YEAR_FLOOR = 1949
 META_COLUMNS = ["source_file", "ingested_at"]
-# Where this process stored the current complaints, by application and state of the delivered files.
-_stored: dict[tuple, str] = {}
+# The stored current table: raised when its typing changes; buckets by the size of the first delivery.
+TABLE_FORMAT, MIN_BUCKETS, BUCKET_BYTES = 1, 8, 64 << 20
 
 
 def typed_field(name: str) -> Column:
@@ -66,39 +68,42 @@ def ingest_complaints(spark: SparkSession, tables_dir: str, out_dir: str | None
     return typed
 
 
-def current_versions(typed: DataFrame) -> DataFrame:
-    """One row per CMPLID: latest ingested_at, then greatest narrative, then greatest source file."""
-    rest = [c for c in typed.columns if c not in ("CMPLID", "ingested_at", "CDESCR", "source_file")]
-    order = F.struct("ingested_at", "CDESCR", "source_file", *rest)
-    best = typed.groupBy("CMPLID").agg(F.max(order).alias("v"))
-    return best.select(*[F.col("CMPLID") if c == "CMPLID" else F.col(f"v.{c}") for c in typed.columns])
-
+def current_versions(typed: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One row per CMPLID: latest ingested_at, then greatest narrative, then greatest source file.
 
-def merge_current(current: DataFrame, delivery_typed: DataFrame) -> DataFrame:
-    """Merge a typed delivery into the current table; replaying the same delivery changes nothing."""
-    return current_versions(current.unionByName(delivery_typed.select(*current.columns)))
+    ``by`` may name columns that follow from the CMPLID besides it.
+    """
+    by = by or ["CMPLID"]
+    rest = [c for c in typed.columns if c not in (*by, "ingested_at", "CDESCR", "source_file")]
+    order = F.struct("ingested_at", "CDESCR", "source_file", *rest)
+    best = typed.groupBy(*by).agg(F.max(order).alias("v"))
+    return best.select(*[F.col(c) if c in by else F.col(f"v.{c}") for c in typed.columns])
 
 
-def complaint_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every complaint over all deliveries."""
-    return current_versions(load_typed_complaints(spark, tables_dir))
+def current_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table of current complaints kept in ``root``; replaying a delivery changes nothing."""
+    return KeyedTable(spark, root, "CMPLID", current_versions)
 
 
-def stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current complaints as a stored table, of which each job reads only its columns.
+def complaint_current(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current version of every delivered complaint, from a stored table that all applications share.
 
-    The table is written to the shared work folder once per application and again when a
-    delivered file is added, removed or changed.
+    Delivered files that the table doesn't hold yet are typed and merged into it; the others
+    aren't read again. If a merged file was changed or removed, the table is built anew. It is kept in
+    ``root``, or in the shared work folder.
     """
-    files = (spark.read.parquet(f"{tables_dir.rstrip('/')}/complaint_records.parquet")
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
-    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
-    key = (spark.sparkContext.applicationId, tables_dir, *state)
-    if key not in _stored:
-        path = new_work_dir(spark, "current_complaints")
-        complaint_current(spark, tables_dir).write.parquet(path)
-        _stored[key] = path
-    return spark.read.parquet(_stored[key])
+    path = f"{tables_dir.rstrip('/')}/complaint_records.parquet"
+    table = current_table(spark, root or f"{checkpoint_root(spark)}/safetrace/current_complaints/{TABLE_FORMAT}/{hashlib.md5(path.encode()).hexdigest()}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = {f"{r.path} {r.length} {r.modificationTime}": r for r in files.select("path", "length", "modificationTime").collect()}
+    merged = table.deliveries()
+    replace = not merged <= state.keys()
+    new = [r for s, r in state.items() if replace or s not in merged]
+    if new:
+        typed = type_complaints(spark.read.parquet(*[r.path for r in new]))
+        table.merge(typed, set(state), max(MIN_BUCKETS, sum(r.length for r in new) // BUCKET_BYTES), replace)
+    current = table.read()
+    return current_versions(load_typed_complaints(spark, tables_dir)) if current is None else current
 
 
 def corpus_records(current: DataFrame) -> DataFrame:

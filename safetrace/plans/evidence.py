@@ -53,7 +53,7 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     ensure_checkpoint_dir(spark)
     valid_rec = rc.valid_recalls(spark, tables_dir).checkpoint()
     valid_inv = inv.valid_investigations(spark, tables_dir).checkpoint()
-    current = cp.stored_current(spark, tables_dir).select("CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "COMPDESC")
+    current = cp.complaint_current(spark, tables_dir).select("CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "COMPDESC")
     rh = (_hits(spark, tables_dir, "recall", k)
           .join(valid_rec.select(F.col("campaign_no").alias("doc_id")), "doc_id", "left_semi").checkpoint())
     ih = (_hits(spark, tables_dir, "investigation", k)

@@ -1,10 +1,9 @@
 """Streaming upkeep of the current complaint table and of complaint narrative vectors.
 
 Deliveries are Parquet files in a folder read with ``readStream``; each
-micro-batch is bounded by ``maxFilesPerTrigger``. Every batch commits through
-``foreachBatch`` into a folder named by its batch id, and a batch whose folder
-is already committed is skipped, so a restart from the checkpoint (which may
-replay the last batch) neither loses nor duplicates rows.
+micro-batch is bounded by ``maxFilesPerTrigger``. A restart from the checkpoint may
+replay the last batch. The current table doesn't change by it, and a batch of
+vectors is skipped if the folder named by its batch id is already committed.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from safetrace.functions.ids import md5_text
 from safetrace.operators.embedding import HashingEncoder, embed_texts
-from safetrace.plans.complaints import current_versions, type_complaints
-from safetrace.sources.versioned import committed_children, latest_version, version_path
+from safetrace.plans.complaints import current_table, type_complaints
+from safetrace.sources.versioned import committed_children
 
 CURRENT_STREAM_COLUMNS = ["CMPLID", "ODINO", "MAKETXT", "MODELTXT", "YEARTXT", "MILES", "INJURED", "CDESCR",
                           "ingested_at"]
@@ -37,20 +36,14 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
 
 def run_current_stream(spark: SparkSession, source_dir: str, schema: StructType, store_root: str,
                        checkpoint: str, files_per_batch: int = 10) -> None:
-    """Keep ``store_root`` (versioned) equal to the current version of every delivered complaint."""
+    """Keep the table in ``store_root`` equal to the current version of every delivered complaint.
+
+    A batch rewrites only the buckets of the table that it touches; merging it again after a restart changes nothing.
+    """
     typed = type_complaints(_source(spark, source_dir, schema, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        target = version_path(store_root, version)
-        if _exists(spark, f"{target}/_SUCCESS"):
-            return
-        prev = latest_version(spark, store_root)
-        delta = current_versions(batch)
-        if prev is not None and prev < version:
-            cur = spark.read.parquet(version_path(store_root, prev))
-            delta = current_versions(cur.unionByName(delta.select(*cur.columns)))
-        delta.write.mode("overwrite").parquet(target)
+        current_table(spark, store_root).merge(batch)
 
     q = (typed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -58,8 +51,7 @@ def run_current_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:
-    v = latest_version(spark, store_root)
-    return None if v is None else spark.read.parquet(version_path(store_root, v))
+    return current_table(spark, store_root).read()
 
 
 def _committed(spark: SparkSession, sink_root: str) -> DataFrame | None:

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 from safetrace.plans import complaints, evidence, search
 
 
-def test_stored_table_is_the_current_one_and_is_written_once(spark, sf001):
-    stored = complaints.stored_current(spark, sf001)
-    want = complaints.complaint_current(spark, sf001)
-    assert stored.columns == want.columns and stored.count() == want.count()
-    assert stored.exceptAll(want).isEmpty()
-    assert complaints.stored_current(spark, sf001).inputFiles() == stored.inputFiles()
+def test_stored_table_holds_the_current_versions(spark, sf001):
+    stored = complaints.complaint_current(spark, sf001)
+    want = complaints.current_versions(complaints.load_typed_complaints(spark, sf001))
+    assert stored.columns == want.columns and stored.count() == want.count() and stored.exceptAll(want).isEmpty()
 
 
 def test_scoped_table_keeps_rows_in_scope_and_filled_columns(spark):

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from safetrace.plans.complaints import current_versions, merge_current, type_complaints
+from safetrace.plans.complaints import complaint_current, current_table, current_versions, type_complaints
 from safetrace.plans.recalls import prepare_recalls
 from safetrace.plans.schemas import COMPLAINT_FIELDS, RECALL_FIELDS
 
@@ -38,17 +38,33 @@ def complaint_rows(spark, rows):
     return spark.createDataFrame(out, schema)
 
 
-def test_current_version_and_replay(spark):
+def test_current_version_and_replay(spark, scratch):
     t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
-    old = complaint_rows(spark, [{"CMPLID": "1", "MILES": "10", "CDESCR": "old", "ingested_at": t1}])
-    new = complaint_rows(spark, [{"CMPLID": " 1 ", "MILES": "20", "CDESCR": "new", "ingested_at": t2},
-                                 {"CMPLID": "2", "MILES": "5d", "CDESCR": "x<br>y", "ingested_at": t1}])
-    cur = current_versions(type_complaints(old))
-    merged = merge_current(cur, type_complaints(new))
-    again = merge_current(merged, type_complaints(new))
-    rows = {r["CMPLID"]: r for r in again.collect()}
+    old = type_complaints(complaint_rows(spark, [{"CMPLID": "1", "MILES": "10", "CDESCR": "old", "ingested_at": t1}]))
+    new = type_complaints(complaint_rows(spark, [{"CMPLID": " 1 ", "MILES": "20", "CDESCR": "new", "ingested_at": t2},
+                                                 {"CMPLID": "2", "MILES": "5d", "CDESCR": "x<br>y", "ingested_at": t1}]))
+    table = current_table(spark, scratch)
+    assert table.read() is None and table.merge(old, {"first"}) and table.merge(new, {"second"})
+    rows = {r["CMPLID"]: r for r in table.read().collect()}
     assert rows["1"]["MILES"] == 20.0 and rows["1"]["CDESCR"] == "new" and rows["2"]["MILES"] is None
     assert rows["2"]["CDESCR"] == "x y" and rows["2"]["cdescr_len"] == 3
-    late = merge_current(merged, type_complaints(old))
-    assert {r["CMPLID"]: r["MILES"] for r in late.collect()}["1"] == 20.0
-    assert sorted(map(str, merged.collect())) == sorted(map(str, again.collect()))
+    for replayed in (new, old):
+        table.merge(replayed)
+        assert {r["CMPLID"]: r for r in table.read().collect()} == rows
+    assert current_table(spark, scratch).deliveries() == {"first", "second"}
+
+
+def test_a_delivery_rewrites_only_its_buckets_and_other_applications_see_it(spark, scratch):
+    made = lambda ids, day: complaint_rows(spark, [{"CMPLID": str(i), "CDESCR": f"on day {day}", "ingested_at": dt.datetime(2020, 1, day)} for i in ids])
+    raw, root = f"{scratch}/complaint_records.parquet", f"{scratch}/current"
+    made(range(200), 1).write.parquet(raw)
+    first = complaint_current(spark, scratch, root)
+    assert first.count() == 200 and complaint_current(spark, scratch, root).inputFiles() == first.inputFiles()
+    made([5, 300], 2).write.mode("append").parquet(raw)
+    second = complaint_current(spark, scratch, root)
+    assert len(set(first.inputFiles()) - set(second.inputFiles())) in (1, 2)
+    want = current_versions(type_complaints(spark.read.parquet(raw)))
+    assert second.columns == want.columns and second.exceptAll(want).isEmpty() and want.exceptAll(second).isEmpty()
+    # Where delivered files are replaced, rows of the old ones must go.
+    made([7], 3).write.mode("overwrite").parquet(raw)
+    assert [(r.CMPLID, r.CDESCR) for r in complaint_current(spark, scratch, root).collect()] == [("7", "on day 3")]
