@@ -15,6 +15,7 @@ from safetrace.functions.text import norm_key
 from safetrace.operators import graph as G
 from safetrace.plans import investigations as inv
 from safetrace.plans import recalls as rc
+from safetrace.sources.reports import save_report
 from safetrace.sources.tables import read_table
 
 LEVELS = [f"comp_l{i}" for i in range(1, 6)]
@@ -172,15 +173,12 @@ FROM i JOIN r ON i.campaign_no = r.campaign_no"""
 
 
 def link_investigations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges, _ = relates_to(inv.valid_investigations(spark, tables_dir), rc.valid_recalls(spark, tables_dir))
+    """RELATES_TO edges; the number of references to unknown campaigns is saved as the report ``link_investigations``."""
+    edges, dangling = relates_to(inv.valid_investigations(spark, tables_dir), rc.valid_recalls(spark, tables_dir))
+    save_report(dangling.agg(F.count(F.lit(1)).alias("dangling_references")), "link_investigations")
     return edges
 
 
-def dangling_campaign_references(spark: SparkSession, tables_dir: str) -> int:
-    _, dangling = relates_to(inv.valid_investigations(spark, tables_dir), rc.valid_recalls(spark, tables_dir))
-    return dangling.count()
-
-
 def cohort_rows(raw: DataFrame, full_path: bool = False) -> DataFrame:
     """Normalized (campaign, make, model, year, concerned component) per raw recall row."""
     levels = compact_levels("COMPNAME")

@@ -7,6 +7,9 @@ text is encoded once where the job asks for it.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from safetrace.operators.positions import dense_positions, shard_locator
 from safetrace.plans import complaints as cp
 from safetrace.plans import investigations as inv
 from safetrace.plans import recalls as rc
+from safetrace.session import new_work_dir
+from safetrace.sources.reports import save_report
+from safetrace.sources.tables import read_table
+from safetrace.sources.versioned import committed_children
 
 
 def chunk_id(idc: Column | str, j: Column | str) -> Column:
@@ -124,18 +131,18 @@ def investigation_chunks(docs: DataFrame) -> DataFrame:
 
 
 def investigation_passages(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
-    """Adaptive chunks of investigation documents; each distinct chunk text encoded once."""
+    """Adaptive chunks of investigation documents; each distinct chunk text encoded once.
+
+    The share of distinct texts is saved as the report ``investigation_passages``.
+    """
     encoder = encoder or HashingEncoder(256, max_tokens=480)
     ch = investigation_chunks(inv.investigation_corpus(spark, tables_dir))
+    save_report(unique_share(ch, "text"), "investigation_passages")
     return embed_unique(ch, "text", encoder, "", 480).select(
         "chunk_id", "id", "chunk_idx", "text", "text_hash", "make", "model", "year", "component", "campaign_no",
         "embedding")
 
 
-def investigation_unique_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unique_share(investigation_chunks(inv.investigation_corpus(spark, tables_dir)), "text")
-
-
 def dedup_exact(corpus: DataFrame) -> DataFrame:
     """One record per exact text hash: the smallest id, with the number of copies."""
     h = corpus.withColumn("_h", md5_text("text"))
@@ -156,7 +163,6 @@ def assign_positions(spark: SparkSession, tables_dir: str, shard_rows: int = 250
 
 def embed_questions(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
     """Question texts (trimmed) encoded with the 'query: ' prefix and a 256-token limit."""
-    from safetrace.sources.tables import read_table
     encoder = encoder or HashingEncoder(256)
     q = read_table(spark, tables_dir, "questions", ["query_id", "text"]).withColumn("text", squish("text"))
     return embed_texts(q, "text", encoder, "query: ", 256)
@@ -174,44 +180,29 @@ def embed_texts_job(spark: SparkSession, tables_dir: str, encoder=None) -> DataF
 
 
 def _committed_parts(spark: SparkSession, root: str) -> DataFrame | None:
-    import re
-
-    from safetrace.sources.versioned import committed_children
     parts = committed_children(spark, root, re.compile(r"^part_"))
     return spark.read.parquet(*[f"{root}/{p}" for p in parts]) if parts else None
 
 
 def embed_incremental(spark: SparkSession, chunks: DataFrame, store_root: str, encoder, prefix: str = "passage: ",
-                      max_tokens: int = 256, batch_rows: int = 50000) -> int:
-    """Encode chunks whose chunk_id is not yet stored; each bounded batch commits atomically.
+                      max_tokens: int = 256, parts_per_commit: int | None = None) -> int:
+    """Encode chunks whose chunk_id is not yet stored and return their number.
 
-    The missing chunks are written once, by batch, so ``chunks`` is computed once
-    however many batches follow. A stop leaves every finished batch committed; the
-    next run skips their ids. Returns the number of rows added.
+    The missing chunks are computed once and dealt to as many parts as the session has shuffle
+    partitions. Each job encodes ``parts_per_commit`` of them, by default one for every core, and commits
+    them together. A stop leaves what was committed; the next run goes on with the ids that are missing.
     """
-    import math
-    import uuid
-
-    from safetrace.session import new_work_dir
-
     stored = _committed_parts(spark, store_root)
     missing = chunks if stored is None else chunks.join(stored.select("chunk_id"), "chunk_id", "left_anti")
     staged = new_work_dir(spark, "missing_chunks")
-    missing.write.parquet(f"{staged}/all")
-    missing = spark.read.schema(missing.schema).parquet(f"{staged}/all")
-    n = missing.count()
-    if n == 0:
-        return 0
-    n_batches = math.ceil(n / batch_rows)
-    if n_batches > 1:
-        batch = F.pmod(F.xxhash64("chunk_id"), F.lit(n_batches))
-        missing.withColumn("batch", batch).repartition("batch").write.partitionBy("batch").parquet(f"{staged}/batches")
-        missing = spark.read.parquet(f"{staged}/batches")
-    run = uuid.uuid4().hex[:12]
-    for b in range(n_batches):
-        part = missing if n_batches == 1 else missing.filter(F.col("batch") == b).drop("batch")
+    missing.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk_id").write.parquet(staged)
+    missing = spark.read.schema(missing.schema).parquet(staged)
+    n, parts = missing.count(), sorted(missing.inputFiles())
+    step, run = parts_per_commit or spark.sparkContext.defaultParallelism, uuid.uuid4().hex[:12]
+    for k in range(0, len(parts) if n else 0, step):
+        part = spark.read.schema(missing.schema).parquet(*parts[k:k + step])
         out = embed_texts(part.withColumn("text_hash", md5_text("text")), "text", encoder, prefix, max_tokens)
-        out.write.mode("errorifexists").parquet(f"{store_root}/part_{run}_{b:05d}")
+        out.write.mode("errorifexists").parquet(f"{store_root}/part_{run}_{k // step:05d}")
     return n
 
 
@@ -225,12 +216,11 @@ def stored_passages(spark: SparkSession, store_root: str, shard_rows: int = 2500
 
 
 def complaint_passages_incremental(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                                   encoder=None, batch_rows: int = 50000) -> DataFrame:
-    from safetrace.session import new_work_dir
+                                   encoder=None) -> DataFrame:
     root = store_root or new_work_dir(spark, "complaint_passages")
     encoder = encoder or HashingEncoder(256)
     chunks = chunk_wrapped(spark, tables_dir, 1200)
-    embed_incremental(spark, chunks, root, encoder, "passage: ", 256, batch_rows)
+    embed_incremental(spark, chunks, root, encoder, "passage: ", 256)
     store = stored_passages(spark, root)
     if store is None:
         return spark.createDataFrame([], "chunk_id string, id string, chunk_idx int, text string, text_hash string, "

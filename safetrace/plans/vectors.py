@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safetrace.functions.ids import locator_name, namespace_for_url, uuid5
 from safetrace.operators import vectors as V
+from safetrace.session import new_work_dir
+from safetrace.sources.collection import upsert_collection
+from safetrace.sources.reports import save_report
 from safetrace.sources.tables import read_table
 
 DIM = 256
@@ -205,11 +210,10 @@ def upsert_vector_collection(spark: SparkSession, tables_dir: str, source: str =
                              collection_root: str | None = None, dim: int | None = DIM) -> DataFrame:
     """Load one source's passages into a versioned collection and return the collection after the load.
 
-    Without ``collection_root`` a fresh collection is created under the
-    session's checkpoint folder.
+    Without ``collection_root`` a fresh collection is created in the shared work folder. The
+    exact number of points, and of those loaded and rejected, is saved as the report ``upsert_vector_collection``.
     """
-    from safetrace.session import new_work_dir
-    from safetrace.sources.collection import upsert_collection
     root = collection_root or new_work_dir(spark, "collection")
-    result, _ = upsert_collection(spark, root, collection_points(passages(spark, tables_dir, source)), mode, dim)
+    result, report = upsert_collection(spark, root, collection_points(passages(spark, tables_dir, source)), mode, dim)
+    save_report(spark.createDataFrame([asdict(report)]), "upsert_vector_collection")
     return result

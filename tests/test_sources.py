@@ -55,8 +55,8 @@ def test_incremental_store_resumes_by_id(spark, scratch):
                                    "chunk_id string, id string, chunk_idx int, text string")
     root = os.path.join(scratch, "store")
     enc = HashingEncoder(16)
-    assert embed_incremental(spark, chunks.limit(10), root, enc, batch_rows=4) == 10
-    assert embed_incremental(spark, chunks, root, enc, batch_rows=7) == 20
+    assert embed_incremental(spark, chunks.limit(10), root, enc) == 10
+    assert embed_incremental(spark, chunks, root, enc, parts_per_commit=2) == 20
     assert embed_incremental(spark, chunks, root, enc) == 0
     store = stored_passages(spark, root, shard_rows=8)
     assert store.count() == 30 and store.select("chunk_id").distinct().count() == 30
@@ -64,6 +64,25 @@ def test_incremental_store_resumes_by_id(spark, scratch):
     assert pos["d0"] == (0, 0, 0) and pos["d9"] == (29, 3, 5)
 
 
+def test_a_stopped_run_keeps_its_commits_and_resumes(spark, scratch):
+    class Failing(HashingEncoder):
+        def encode(self, texts):
+            if any("last" in t for t in texts):
+                raise RuntimeError("stopped")
+            return super().encode(texts)
+    # The last of the parts, in order of their names, holds a text that stops the run.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = spark.range(60).selectExpr("concat('c', id) chunk_id", "concat('d', id) id", "0 chunk_idx", "'text' text")
+    chunks = ids.withColumn("text", F.when(F.pmod(F.hash("chunk_id"), F.lit(n)) == n - 1, "last").otherwise("text"))
+    root = os.path.join(scratch, "store")
+    with pytest.raises(Exception, match="stopped"):
+        embed_incremental(spark, chunks, root, Failing(16), parts_per_commit=1)
+    kept = chunks.filter("text = 'text'").count()
+    assert stored_passages(spark, root).count() == kept and 0 < kept < 60
+    assert embed_incremental(spark, chunks, root, HashingEncoder(16)) == 60 - kept
+    assert stored_passages(spark, root).select("chunk_id").distinct().count() == 60
+
+
 def test_incremental_store_reads_its_chunks_once(spark, scratch):
     read = spark.sparkContext.accumulator(0)
 
@@ -73,7 +92,7 @@ def test_incremental_store_reads_its_chunks_once(spark, scratch):
             yield b
     chunks = spark.range(40).selectExpr("concat('c', id) chunk_id", "concat('d', id) id", "0 chunk_idx", "concat('text ', id) text")
     chunks = chunks.mapInArrow(counted, chunks.schema)
-    assert embed_incremental(spark, chunks, os.path.join(scratch, "store"), HashingEncoder(16), batch_rows=6) == 40
+    assert embed_incremental(spark, chunks, os.path.join(scratch, "store"), HashingEncoder(16), parts_per_commit=1) == 40
     assert read.value == 40
 
 
