@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetrace.functions.text import strip_ws
+from safetrace.functions.text import norm_plain, strip_ws
 from safetrace.operators import graph as G
 from safetrace.operators.ranking import top_k
 from safetrace.plans import graphs as gb
-from safetrace.plans import investigations as inv
 from safetrace.plans import recalls as rc
+from safetrace.plans import vectors as pvx
+from safetrace.sources.tables import read_table
+from safetrace.sources.versioned import write_next
 
 NODE_PROPS = ["recall_date", "subject"]
 POLICIES = ("overwrite", "prefer_new", "keep_old")
@@ -57,81 +59,63 @@ def upsert_graph(spark: SparkSession, tables_dir: str, policy: str = "overwrite"
     delta = recall_property_graph(rc.prepare_recalls(raw)[0])
     merged = merge_graphs(base, delta, policy)
     if store_root:
-        from safetrace.sources.versioned import write_next
         write_next(merged, store_root)
     return merged
 
 
 # ----------------------------------------------------------------------------- duplicates
 
-def raw_named_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recall, investigation and complaint graphs whose Make and Model nodes keep their raw names."""
-    valid = rc.prepare_recalls(rc.load_raw_recalls(spark, tables_dir))[0]
+def named_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(owner, make, model): the vehicles of recalls, investigations and complaint passages under the names delivered.
+
+    A blank make or model is null, and so is an investigation's if its cleaned form is.
+    """
     chosen = rc.finish_campaigns(rc.choose_campaign_rows(rc.normalized_recalls(rc.load_raw_recalls(spark, tables_dir))))
-    rv = chosen.join(valid.select("campaign_no"), "campaign_no", "left_semi").select(
-        G.recall_id(F.col("campaign_no")).alias("owner"), F.col("raw_make"), F.col("raw_model"))
-    from safetrace.sources.tables import read_table
-    iraw_keyed = read_table(spark, tables_dir, "investigation_records").select(
-        F.col("MAKE").alias("raw_make"), F.col("MODEL").alias("raw_model"),
-        *[F.col(c) for c in ["ACTION_NUMBER", "COMPNAME"]])
-    from safetrace.functions.text import norm_plain
-    iv = (iraw_keyed.select(G.investigation_id(norm_plain("ACTION_NUMBER")).alias("owner"), "raw_make", "raw_model",
-                            norm_plain("raw_make").alias("make"), norm_plain("COMPNAME").alias("component"),
-                            norm_plain("ACTION_NUMBER").alias("action_no"))
-          .filter(F.col("action_no").isNotNull() & F.col("component").isNotNull() & F.col("make").isNotNull()))
-    reps = gb.complaint_representative_rows(spark, tables_dir)
-    cv = reps.select(F.concat(F.lit("C:"), F.col("point_id")).alias("owner"), F.col("make").alias("raw_make"),
-                     F.col("model").alias("raw_model"))
-    owners = reduce(DataFrame.unionByName, [rv, iv.select("owner", "raw_make", "raw_model"), cv])
-    owners = owners.filter(F.col("raw_make").isNotNull() & (strip_ws("raw_make") != ""))
-    mk = F.concat(F.lit("M:"), F.col("raw_make"))
-    md = F.concat(F.lit("D:"), F.col("raw_make"), F.lit("|"), F.col("raw_model"))
-    with_model = owners.filter(F.col("raw_model").isNotNull() & ~F.upper(strip_ws("raw_model")).isin("", "NONE", "NAN", "NULL"))
-    return G.union_elements([
-        G.nodes(owners, mk, "Make", F.col("raw_make")),
-        G.nodes(with_model, md, "Model", F.concat_ws("|", "raw_make", "raw_model")),
-        G.edges(owners, F.col("owner"), "OF_MAKE", mk),
-        G.edges(with_model, F.col("owner"), "OF_MODEL", md),
-    ])
-
-
-def _norm_name(c):
-    return F.upper(strip_ws(c))
-
-
-def duplicate_groups(g: DataFrame) -> DataFrame:
-    n = g.filter((F.col("kind") == "node") & F.col("label").isin("Make", "Model")).select("id", "label", "name")
-    make_part = _norm_name(F.substring_index("name", "|", 1))
-    model_part = _norm_name(F.expr("substring(name, length(substring_index(name, '|', 1)) + 2)"))
-    norm = F.when(F.col("label") == "Model", F.concat_ws("|", make_part, model_part)).otherwise(_norm_name(F.col("name")))
-    keyed = n.withColumn("norm_name", norm).select("label", "norm_name", "id").distinct()
-    return (keyed.groupBy("label", "norm_name")
-            .agg(F.count(F.lit(1)).alias("nodes"), F.array_sort(F.collect_list("id")).alias("node_ids"))
-            .filter(F.col("nodes") > 1))
-
-
-def mentioned_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Component nodes of the three graphs with the MENTIONS edges that lead to them."""
-    graphs = [build(spark, tables_dir) for build in (gb.recall_graph, gb.investigation_graph, gb.complaint_graph)]
-    return G.union_elements(graphs).filter(F.col("label").isin("MENTIONS", "Component"))
+    recalls = chosen.join(rc.valid_recalls(spark, tables_dir).select("campaign_no"), "campaign_no", "left_semi").select(
+        G.recall_id(F.col("campaign_no")).alias("owner"), F.col("raw_make").alias("make"), F.col("raw_model").alias("model"))
+    known = lambda c: F.when(norm_plain(c).isNotNull(), F.col(c))
+    investigations = (read_table(spark, tables_dir, "investigation_records", ["ACTION_NUMBER", "COMPNAME", "MAKE", "MODEL"])
+                      .filter(norm_plain("ACTION_NUMBER").isNotNull() & norm_plain("COMPNAME").isNotNull())
+                      .select(G.investigation_id(norm_plain("ACTION_NUMBER")).alias("owner"), known("MAKE").alias("make"), known("MODEL").alias("model")))
+    complaints = pvx.point_ids(pvx.passages(spark, tables_dir, "complaint").select("shard_idx", "row_in_shard", "make", "model")).select(
+        F.concat(F.lit("C:"), "point_id").alias("owner"), "make", "model")
+    rows = reduce(DataFrame.unionByName, [recalls, investigations, complaints])
+    filled = lambda c: F.when(strip_ws(c) != "", F.col(c)).alias(c)
+    return rows.select("owner", filled("make"), filled("model")).filter("make IS NOT NULL")
+
+
+def duplicate_groups(vehicles: DataFrame) -> DataFrame:
+    """(label, norm_name, nodes, node_ids): makes and models whose names agree once trimmed and upper-cased."""
+    norm = lambda c: F.upper(strip_ws(c))
+    names = vehicles.select("make", "model").distinct()
+    makes = names.select(F.lit("Make").alias("label"), norm("make").alias("norm_name"), G.make_id(F.col("make")).alias("id"))
+    models = names.filter("model IS NOT NULL").select(F.lit("Model").alias("label"), F.concat_ws("|", norm("make"), norm("model")).alias("norm_name"),
+                                                      G.model_id(F.col("make"), F.col("model")).alias("id"))
+    return (makes.union(models).distinct().groupBy("label", "norm_name")
+            .agg(F.count(F.lit(1)).alias("nodes"), F.array_sort(F.collect_list("id")).alias("node_ids")).filter("nodes > 1"))
 
 
 def duplicate_nodes(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    groups = duplicate_groups(raw_named_graph(spark, tables_dir))
-    return top_k(groups, k, [F.col("nodes").desc(), F.col("label"), F.col("norm_name")]) \
-        .select("label", "norm_name", "nodes", "node_ids")
+    """The ``k`` largest groups of make and model nodes that differ only in case or outer white space."""
+    groups = duplicate_groups(named_vehicles(spark, tables_dir))
+    return top_k(groups, k, [F.col("nodes").desc(), F.col("label"), F.col("norm_name")]).select("label", "norm_name", "nodes", "node_ids")
 
 
-def merge_duplicates(g: DataFrame) -> DataFrame:
-    """Map every duplicate to the smallest id of its group and keep distinct rewired edges."""
-    groups = duplicate_groups(g)
-    mapping = groups.select(F.col("node_ids")[0].alias("keep"), F.explode("node_ids").alias("id"))
-    e = G.edge_table(g)
-    m_src = mapping.select(F.col("id").alias("src"), F.col("keep").alias("src2"))
-    m_dst = mapping.select(F.col("id").alias("dst"), F.col("keep").alias("dst2"))
-    return (e.join(m_src, "src", "left").join(m_dst, "dst", "left")
-            .select(F.coalesce("src2", "src").alias("src"), "type", F.coalesce("dst2", "dst").alias("dst")).distinct())
+def merged_edges(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct edges (src, type, dst) in which the least id of each group stands for all of it."""
+    kept = groups.select(F.explode("node_ids").alias("id"), F.col("node_ids")[0].alias("kept"))
+    for end in ("src", "dst"):
+        edges = edges.join(kept.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("kept", end)).drop("kept")
+    return edges.select("src", "type", "dst").distinct()
 
 
 def merge_duplicate_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_duplicates(G.union_elements([raw_named_graph(spark, tables_dir), mentioned_components(spark, tables_dir)]))
+    """The edges of recalls, investigations and complaint passages after duplicate makes and models are merged."""
+    vehicles = named_vehicles(spark, tables_dir)
+    passages = pvx.point_ids(pvx.passages(spark, tables_dir, "complaint"))
+    mentions = [G.edge_table(g).filter("type = 'MENTIONS'") for g in (gb.recall_graph(spark, tables_dir), gb.investigation_graph(spark, tables_dir),
+                                                                      gb.complaint_elements(passages))]
+    edges = [vehicles.select(F.col("owner").alias("src"), F.lit("OF_MAKE").alias("type"), G.make_id(F.col("make")).alias("dst")),
+             vehicles.filter("model IS NOT NULL").select(F.col("owner").alias("src"), F.lit("OF_MODEL").alias("type"),
+                                                           G.model_id(F.col("make"), F.col("model")).alias("dst"))]
+    return merged_edges(reduce(DataFrame.unionByName, [e.select("src", "type", "dst") for e in mentions + edges]), duplicate_groups(vehicles))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from safetrace.functions.names import family_key
 from safetrace.operators import vectors as V
 from safetrace.operators.band_join import YearBandJoin
+from safetrace.operators.knn_join import NeighbourJoin
 from safetrace.operators.ranking import top_k
 from safetrace.plans import complaints as cp
 from safetrace.plans import graphs as gb
@@ -122,7 +123,7 @@ def knn_projected(spark: SparkSession, tables_dir: str, k: int = 15, n_component
 def knn_self_join(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top-k inner-product neighbors of every recall passage; the passage itself removed after the cut."""
     corpus = pvx.valid_passages(spark, tables_dir, "recall", nonzero=False)
-    hits = V.knn_self_topk(corpus, k=k, dim=DIM, vec="embedding", vec_id="vec_id")
+    hits = NeighbourJoin(corpus, k=k, dim=DIM, vec="embedding", vec_id="vec_id").neighbours()
     return (hits.select(F.col("query_id").alias("query_vec_id"), F.col("rank").cast("int"), "vec_id", "score")
             .filter(F.col("query_vec_id") != F.col("vec_id")))
 

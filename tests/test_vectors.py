@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from safetrace.functions.ids import locator_name, namespace_for_url, uuid5
 from safetrace.operators import vectors as V
+from safetrace.operators.knn_join import NeighbourJoin
 
 
 def vec_df(spark, mat, extra=None):
@@ -49,10 +50,21 @@ def test_knn_matches_brute_force(spark):
 def test_self_join_matches_brute_force_with_ties(spark, block_rows):
     x = np.random.default_rng(8).integers(-2, 3, size=(90, 4)).astype(float)  # small whole numbers, so many scores tie
     x[5] = 0
-    got = V.knn_self_topk(vec_df(spark, x), k=4, dim=4, vec="embedding", vec_id="vec_id", block_rows=block_rows)
+    got = NeighbourJoin(vec_df(spark, x), k=4, dim=4, vec="embedding", vec_id="vec_id", block_rows=block_rows).neighbours()
     want = {(q, rank, int(i), float(x[i] @ x[q])) for q in range(90) for rank, i in enumerate(np.lexsort((np.arange(90), -(x @ x[q])))[:4], 1)}
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got.collect()} == want
-    assert V.knn_self_topk(vec_df(spark, x).limit(0), k=4, dim=4, vec="embedding", vec_id="vec_id").count() == 0
+    assert NeighbourJoin(vec_df(spark, x).limit(0), k=4, dim=4, vec="embedding", vec_id="vec_id").neighbours().count() == 0
+
+
+def test_self_join_leaves_out_far_groups(spark):
+    rng = np.random.default_rng(3)
+    x = np.repeat(np.eye(16)[:12], 40, axis=0) + 0.05 * rng.normal(size=(480, 16))
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32).astype(float)
+    join = NeighbourJoin(vec_df(spark, x), k=5, dim=16, vec="embedding", vec_id="vec_id", block_rows=60)
+    blocks = join.vectors.select("block").distinct().count()
+    assert join.block_pairs(join.within_blocks()).count() < blocks * (blocks - 1) / 6
+    want = {(q, int(i)) for q in range(480) for i in np.lexsort((np.arange(480), -(x @ x[q])))[:5]}
+    assert {(r.query_id, r.vec_id) for r in join.neighbours().collect()} == want
 
 
 def test_pca_matches_numpy(spark):
