@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, LongType, StructField, StructType
 
+from safetrace.operators.nearest_center import NearestCenter
 from safetrace.operators.ranking import top_k
 
+#: Up to so many centers, k-means starts from MLlib's fit.
+MOST_FITTED = 1000
+
 
 def is_valid_vector(c: Column | str, dim: int, nonzero: bool = True) -> Column:
     """Non-null, exactly ``dim`` non-null values, and (optionally) not all zero."""
@@ -211,30 +215,26 @@ def project(df: DataFrame, vec: str, mean: np.ndarray, components: np.ndarray, o
 # ----------------------------------------------------------------------------- k-means
 
 def assign_nearest(df: DataFrame, vec: str, centers: np.ndarray, keep: list[str]) -> DataFrame:
-    """Nearest center (lowest index on ties) and squared distance per row, blocked in NumPy."""
+    """Nearest center (lowest index on ties) and squared distance per row."""
     dim = centers.shape[1]
-    fields = {f.name: f for f in df.schema.fields}
-    schema = StructType([fields[c] for c in keep]).add("cluster", IntegerType()).add("dist2", DoubleType())
-    csq = np.sum(centers * centers, axis=1)
-    sel = df.select(*dict.fromkeys([*keep, vec]))
+    schema = StructType([df.schema[c] for c in keep]).add("cluster", IntegerType()).add("dist2", DoubleType())
 
     def run(batches):
+        nearest = NearestCenter(centers)
         for b in batches:
-            if b.num_rows == 0:
-                continue
             x = arrow_matrix(b.column(vec), dim)
-            d2 = np.sum(x * x, axis=1)[:, None] - 2 * x @ centers.T + csq[None, :]
-            idx = np.argmin(d2, axis=1)
+            idx = nearest.find(x)
             exact = np.sum((x - centers[idx]) ** 2, axis=1)
-            arrays = [b.column(c) for c in keep] + [pa.array(idx.astype(np.int32)), pa.array(exact)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["cluster", "dist2"])
-    return sel.mapInArrow(run, schema)
+            yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [pa.array(idx.astype(np.int32)), pa.array(exact)],
+                                             names=keep + ["cluster", "dist2"])
+    return df.select(*dict.fromkeys([*keep, vec])).mapInArrow(run, schema)
 
 
 def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init: str = "k-means||", tolerance: float = 1e-5,
                most_passes: int = 1000) -> np.ndarray:
-    """Euclidean k-means centers: MLlib fit, then Lloyd steps until each center is the mean of its members.
+    """Euclidean k-means centers: a first guess, then Lloyd steps until each center is the mean of its members.
 
+    The guess is MLlib's fit, or above MOST_FITTED centers a random choice of rows.
     An error is raised if some center still moves by more than ``tolerance`` after ``most_passes``.
     """
     from pyspark.ml.clustering import KMeans
@@ -242,8 +242,11 @@ def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init:
 
     base = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(base.select(array_to_vector(F.col(vec)).alias("features")))
-        centers = np.asarray(model.clusterCenters(), dtype=np.float64)
+        if k <= MOST_FITTED:
+            model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(base.select(array_to_vector(F.col(vec)).alias("features")))
+            centers = np.asarray(model.clusterCenters(), dtype=np.float64)
+        else:
+            centers = np.unique(arrow_matrix(base.orderBy(F.rand(seed)).limit(k).toArrow().column(vec), dim), axis=0)
         for _ in range(most_passes):
             means = _cluster_means(base, vec, centers, dim)
             if np.max(np.abs(means - centers), initial=0.0) <= tolerance:
@@ -256,31 +259,34 @@ def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init:
 
 def _cluster_means(base: DataFrame, vec: str, centers: np.ndarray, dim: int) -> np.ndarray:
     """Member means per cluster (empty clusters keep their center), one distributed pass."""
-    cs = centers
+    schema, k = "cluster int, n long, s array<double>", len(centers)
 
-    def run(batches):
-        sums = np.zeros_like(cs)
-        counts = np.zeros(len(cs), dtype=np.int64)
-        csq = np.sum(cs * cs, axis=1)
+    def totals(sums: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        held = np.flatnonzero(counts)
+        offsets = pa.array(np.arange(0, len(held) * dim + 1, dim, dtype=np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held]), pa.ListArray.from_arrays(offsets, pa.array(sums[held].ravel()))],
+                                          names=["cluster", "n", "s"])
+
+    def partial(batches):
+        nearest, sums, counts = NearestCenter(centers), np.zeros((k, dim)), np.zeros(k, np.int64)
         for b in batches:
-            if b.num_rows == 0:
-                continue
             x = arrow_matrix(b.column(vec), dim)
-            idx = np.argmin(np.sum(x * x, axis=1)[:, None] - 2 * x @ cs.T + csq[None, :], axis=1)
+            idx = nearest.find(x)
             np.add.at(sums, idx, x)
-            np.add.at(counts, idx, 1)
-        nz = np.flatnonzero(counts)
-        if nz.size:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nz.astype(np.int32)), pa.array(counts[nz]), matrix_to_arrow(sums[nz]).cast(pa.list_(pa.float64()))],
-                names=["cluster", "n", "s"])
-
-    partial = base.select(vec).mapInArrow(run, "cluster int, n long, s array<double>")
-    summed = (partial.select("cluster", "n", F.posexplode("s").alias("j", "x"))
-              .groupBy("cluster", "j").agg(F.sum("x").alias("x"), F.sum("n").alias("n")))
-    means = centers.copy()
-    for r in summed.collect():  # k x dim values: the size of the model itself
-        means[r["cluster"], r["j"]] = r["x"] / r["n"]
+            counts += np.bincount(idx, minlength=k)
+        yield totals(sums, counts)
+
+    def merged(batches):
+        sums, counts = np.zeros((k, dim)), np.zeros(k, np.int64)
+        for b in batches:
+            idx = b.column("cluster").to_numpy()
+            np.add.at(sums, idx, arrow_matrix(b.column("s"), dim))
+            np.add.at(counts, idx, b.column("n").to_numpy())
+        yield totals(sums, counts)
+    # As large as the model itself.
+    summed = base.select(vec).mapInArrow(partial, schema).repartition("cluster").mapInArrow(merged, schema).toArrow()
+    means, idx = centers.copy(), summed.column("cluster").to_numpy()
+    means[idx] = arrow_matrix(summed.column("s"), dim) / summed.column("n").to_numpy()[:, None]
     return means
 
 

@@ -20,7 +20,7 @@ from safetrace.plans.schemas import (COMPLAINT_DATES, COMPLAINT_FIELDS, COMPLAIN
                                      COMPLAINT_NUMBERS)
 from safetrace.session import checkpoint_root, new_work_dir
 from safetrace.sources.keyed_table import KeyedTable
-from safetrace.sources.tables import read_table
+from safetrace.sources.tables import read_table, table_files
 
 COMPLAINT_YEAR_FLOOR = 1949
 META_COLUMNS = ["source_file", "ingested_at"]
@@ -92,16 +92,14 @@ def complaint_current(spark: SparkSession, tables_dir: str, root: str | None = N
     aren't read again. If a merged file was changed or removed, the table is built anew. It is kept in
     ``root``, or in the shared work folder.
     """
-    path = f"{tables_dir.rstrip('/')}/complaint_records.parquet"
-    table = current_table(spark, root or f"{checkpoint_root(spark)}/safetrace/current_complaints/{TABLE_FORMAT}/{hashlib.md5(path.encode()).hexdigest()}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    state = {f"{r.path} {r.length} {r.modificationTime}": r for r in files.select("path", "length", "modificationTime").collect()}
-    merged = table.deliveries()
-    replace = not merged <= state.keys()
-    new = [r for s, r in state.items() if replace or s not in merged]
+    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()
+    table = current_table(spark, root or f"{checkpoint_root(spark)}/safetrace/current_complaints/{TABLE_FORMAT}/{name}")
+    files, merged = table_files(spark, tables_dir, "complaint_records"), table.deliveries()
+    replace = not merged <= files.keys()
+    new = [f for f in files if replace or f not in merged]
     if new:
-        typed = type_complaints(spark.read.parquet(*[r.path for r in new]))
-        table.merge(typed, set(state), max(MIN_BUCKETS, sum(r.length for r in new) // BUCKET_BYTES), replace)
+        typed = type_complaints(spark.read.parquet(*[files[f] for f in new]))
+        table.merge(typed, set(files), max(MIN_BUCKETS, sum(int(f.split(" ")[-3]) for f in new) // BUCKET_BYTES), replace)
     current = table.read()
     return current_versions(load_typed_complaints(spark, tables_dir)) if current is None else current
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 
 from safetrace.functions.ids import locator_name, namespace_for_url, uuid5
 from safetrace.operators import vectors as V
-from safetrace.session import new_work_dir
+from safetrace.session import checkpoint_root, new_work_dir
 from safetrace.sources.collection import upsert_collection
 from safetrace.sources.reports import save_report
-from safetrace.sources.tables import read_table
+from safetrace.sources.tables import read_table, table_files
+from safetrace.sources.versioned import read_latest, write_next
 
 DIM = 256
 # URL whose version-5 UUID (under the URL namespace) names complaint points.
@@ -112,16 +115,47 @@ def pca_project(spark: SparkSession, tables_dir: str, k: int = 64) -> DataFrame:
         .withColumnRenamed("reduced_norm", "reduced_norm")
 
 
-def _kmeans(spark: SparkSession, tables_dir: str, k: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    pv = valid_passages(spark, tables_dir, "complaint")
-    centers = V.kmeans_fit(pv, "embedding", DIM, k, seed)
-    assigned = V.assign_nearest(pv, "embedding", centers, ["vec_id", "doc_id", "shard_idx", "row_in_shard"])
-    return assigned, centers
+def stored_centers(spark: SparkSession, root: str, vectors: DataFrame, k: int, seed: int = 42) -> np.ndarray:
+    """The centers kept in ``root``; where there are none yet, k-means is fitted to ``vectors`` and stored."""
+    stored = read_latest(spark, root)
+    if stored is None:
+        centers = V.kmeans_fit(vectors, "embedding", DIM, k, seed)
+        write_next(spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)], "cluster int, center array<double>").coalesce(1), root)
+        stored = read_latest(spark, root)
+    return np.array([r.center for r in stored.orderBy("cluster").collect()])
+
+
+def complaint_centers(spark: SparkSession, tables_dir: str, k: int, seed: int = 42) -> np.ndarray:
+    """Centers of all valid complaint vectors, fitted once for each state of the table's files and shared by all applications."""
+    state = "\n".join([*sorted(table_files(spark, tables_dir, "passage_vectors")), f"{k} {seed}"])
+    root = f"{checkpoint_root(spark)}/safetrace/complaint_centers/{hashlib.md5(state.encode()).hexdigest()}"
+    return stored_centers(spark, root, valid_passages(spark, tables_dir, "complaint"), k, seed)
+
+
+def _kmeans(spark: SparkSession, tables_dir: str, k: int, seed: int) -> DataFrame:
+    return V.assign_nearest(valid_passages(spark, tables_dir, "complaint"), "embedding", complaint_centers(spark, tables_dir, k, seed),
+                            ["vec_id", "doc_id", "shard_idx", "row_in_shard"])
+
+
+def assign_new_complaints(spark: SparkSession, tables_dir: str, k: int = 20, root: str | None = None) -> DataFrame:
+    """Clusters of complaint vectors that arrive in two deliveries, even ids first, by the model of the first.
+
+    The model is kept in ``root``, or in a new folder of the shared work folder. A delivery without
+    vectors leaves the fit to the next.
+    """
+    root = root or new_work_dir(spark, "centers")
+    vectors = valid_passages(spark, tables_dir, "complaint").withColumn("delivery", F.when(F.col("vec_id") % 2 == 0, 1).otherwise(2))
+    runs = []
+    for delivery in (1, 2):
+        arrived = vectors.filter(F.col("delivery") == delivery)
+        if not arrived.isEmpty():
+            runs.append(V.assign_nearest(arrived, "embedding", stored_centers(spark, root, arrived, k), ["vec_id", "delivery"]))
+    return reduce(DataFrame.unionByName, runs) if runs else vectors.selectExpr("vec_id", "delivery", "0 AS cluster", "0D AS dist2")
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 42) -> DataFrame:
     """Cluster and squared distance of every valid complaint vector; inertia on every row."""
-    assigned, _ = _kmeans(spark, tables_dir, k, seed)
+    assigned = _kmeans(spark, tables_dir, k, seed)
     inertia = assigned.agg(F.sum("dist2").alias("inertia")).withColumn("__k", F.lit(1))
     return (assigned.withColumn("__k", F.lit(1)).join(inertia, "__k")
             .select("vec_id", "cluster", "dist2", "inertia"))
@@ -136,7 +170,7 @@ def representatives(assigned: DataFrame) -> DataFrame:
 
 
 def kmeans_representatives(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 42) -> DataFrame:
-    assigned, _ = _kmeans(spark, tables_dir, k, seed)
+    assigned = _kmeans(spark, tables_dir, k, seed)
     return representatives(assigned)
 
 

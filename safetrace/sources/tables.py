@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
+    """The table's files, keyed by path, size and modification time; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return {f"{r.path} {r.length} {r.modificationTime}": r.path for r in files.select("path", "length", "modificationTime").collect()}
+
+
 def read_header_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer: bool = False,
                     null_tokens: list[str] | None = None) -> DataFrame:
     """Headered CSV: Latin-1 profiles with inferred types, or all strings with only '' as null."""

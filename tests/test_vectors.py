@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from safetrace.functions.ids import locator_name, namespace_for_url, uuid5
 from safetrace.operators import vectors as V
 from safetrace.operators.knn_join import NeighbourJoin
+from safetrace.operators.nearest_center import NearestCenter
+from safetrace.plans import vectors
 
 
 def vec_df(spark, mat, extra=None):
@@ -120,3 +122,37 @@ def test_normalize_keeps_zero_and_null(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],), (None,)], "e array<float>")
     got = [r[0] for r in df.select(V.l2_normalize("e")).collect()]
     assert got[0] == pytest.approx([0.6, 0.8]) and got[1] == [0.0, 0.0] and got[2] is None
+
+
+def test_nearest_of_many_centers_matches_all_distances():
+    rng = np.random.default_rng(4)
+    for n in (1, 200, 3000):
+        centers = rng.normal(size=(n, 8)) + 5 * rng.integers(0, 3, size=(n, 1))
+        centers[n // 2] = centers[0]
+        x = np.concatenate([centers[:50], rng.normal(size=(500, 8)) * 4])
+        found = NearestCenter(centers).find(x)
+        d = ((x[:, None] - centers) ** 2).sum(axis=2)
+        assert np.allclose(d[np.arange(len(x)), found], d.min(axis=1)) and n // 2 not in found[:1] or n == 1
+
+
+def test_kmeans_with_many_clusters(spark):
+    x = np.random.default_rng(5).normal(size=(3000, 4))
+    df = vec_df(spark, x)
+    centers = V.kmeans_fit(df, "embedding", 4, 1200)
+    got = V.assign_nearest(df, "embedding", centers, ["vec_id"]).toPandas().sort_values("vec_id")
+    x32 = x.astype(np.float32).astype(float)
+    for c, g in got.groupby("cluster"):
+        assert np.abs(x32[g.vec_id].mean(axis=0) - centers[c]).max() < 1e-4
+    assert len(centers) == 1200
+
+
+def test_new_vectors_join_the_clusters_of_the_stored_model(spark, sf001, scratch):
+    got = vectors.assign_new_complaints(spark, sf001, root=f"{scratch}/centers").toPandas()
+    centers = vectors.stored_centers(spark, f"{scratch}/centers", None, 20)
+    rows = vectors.valid_passages(spark, sf001, "complaint").select("vec_id", "embedding").toPandas().set_index("vec_id")
+    assert sorted(got.vec_id) == sorted(rows.index) and set(got.delivery) == {1, 2}
+    x = np.stack(rows.embedding[got.vec_id]).astype(float)
+    d = ((x[:, None] - centers) ** 2).sum(axis=2)
+    assert np.allclose(d[np.arange(len(got)), got.cluster], got.dist2) and np.allclose(got.dist2, d.min(axis=1))
+    for c, members in got[got.delivery == 1].groupby("cluster"):
+        assert np.abs(np.stack(rows.embedding[members.vec_id]).mean(axis=0) - centers[c]).max() < 1e-4
