@@ -11,6 +11,7 @@ from safetrace.operators import graph as G
 from safetrace.operators.ranking import top_k
 from safetrace.plans import graphs as gb
 from safetrace.plans import recalls as rc
+from safetrace.plans.similar import SimilarRecalls
 
 
 # Reference SQL: top 20 components and vehicle cohorts by distinct recalls.
@@ -71,27 +72,23 @@ def _cohort_parts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
             e.filter(F.col("type") == "CONCERNS").select(F.col("src").alias("r"), F.col("dst").alias("x")))
 
 
-def full_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct union of every built graph, RELATES_TO links and SIMILAR_TO pairs."""
-    rel = gb.link_investigations(spark, tables_dir)
-    sim = gb.similar_edges(gb.similar_recalls(spark, tables_dir))
-    def as_elements(e: DataFrame) -> DataFrame:
-        return e.select(F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"),
-                        F.col("type").alias("label"), "src", "dst", F.lit(None).cast("string").alias("name"))
-    return G.union_elements([
-        gb.recall_graph(spark, tables_dir), gb.component_hierarchy(spark, tables_dir),
-        gb.investigation_graph(spark, tables_dir), gb.complaint_graph(spark, tables_dir),
-        gb.cohort_graph(spark, tables_dir), as_elements(rel), as_elements(sim)])
+def listed_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct union of every built graph and the RELATES_TO links, all but the SIMILAR_TO pairs."""
+    links = gb.link_investigations(spark, tables_dir).select(F.lit("edge").alias("kind"), F.lit(None).cast("string").alias("id"), F.col("type").alias("label"),
+                                                             "src", "dst", F.lit(None).cast("string").alias("name"))
+    return G.union_elements([build(spark, tables_dir) for build in (gb.recall_graph, gb.component_hierarchy, gb.investigation_graph, gb.complaint_graph,
+                                                                    gb.cohort_graph)] + [links])
 
 
 def graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = full_graph(spark, tables_dir)
-    n = (g.filter(F.col("kind") == "node").groupBy("label").agg(F.count_distinct("id").alias("n"))
-         .select(F.lit("node").alias("kind"), "label", "n", F.lit(None).cast("long").alias("n_targets")))
-    e = (g.filter(F.col("kind") == "edge").groupBy("label")
-         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("dst").alias("n_targets"))
-         .select(F.lit("edge").alias("kind"), "label", "n", "n_targets"))
-    return n.unionByName(e)
+    """Nodes per label, and edges with their distinct targets per type; similar recalls are counted without listing their pairs."""
+    target = F.when(F.col("kind") == "node", F.col("id")).otherwise(F.col("dst"))
+    counts = listed_graph(spark, tables_dir).groupBy("kind", "label").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(target).alias("targets"))
+    is_edge = F.col("kind") == "edge"
+    counts = counts.select("kind", "label", F.when(is_edge, F.col("rows")).otherwise(F.col("targets")).alias("n"), F.when(is_edge, F.col("targets")).alias("n_targets"))
+    similar = SimilarRecalls(rc.valid_recalls(spark, tables_dir)).reach().agg(
+        (F.sum(F.col("similar") - 1) / 2).cast("long").alias("n"), F.count_if(F.col("least") < F.col("campaign_no")).alias("n_targets"))
+    return counts.union(similar.filter("n > 0").select(F.lit("edge"), F.lit("SIMILAR_TO"), "n", "n_targets"))
 
 
 def match_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,10 +281,6 @@ def community_subgraph(spark: SparkSession, tables_dir: str, community: int | No
     return head.join(n, "__k").select(F.lit(community).cast("long").alias("community"), "src", "dst", "type", "n_edges")
 
 
-def _similar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gb.similar_recalls(spark, tables_dir)
-
-
 # Reference SQL (default seed: most SIMILAR_TO edges, ties to the smallest): first 100 edges by (a, b).
 EGO_NETWORK_SQL = f"""
 WITH p AS ({gb.SIMILAR_RECALLS_SQL}),
@@ -304,23 +297,16 @@ def ego_network(spark: SparkSession, tables_dir: str, seed: str | None = None, y
 
     Without ``seed`` the campaign with the most SIMILAR_TO edges is used.
     """
-    pairs = _similar(spark, tables_dir).select("a", "b")
-    sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    similar = SimilarRecalls(rc.valid_recalls(spark, tables_dir))
     if seed is None:
-        top = sym.groupBy("a").count().orderBy(F.col("count").desc(), F.col("a")).first()
+        top = similar.degrees().orderBy(F.col("degree").desc(), "campaign_no").first()
         if top is None:
             return spark.createDataFrame([], "a string, b string, n_edges bigint")
-        seed = top["a"]
-    nb = sym.filter(F.col("a") == seed).select(F.col("b").alias("node"))
+        seed = top.campaign_no
+    near = similar.neighbours(seed)
     if years is not None:
-        yrs = rc.valid_recalls(spark, tables_dir).select(F.col("campaign_no").alias("node"), "year")
-        nb = nb.join(yrs, "node").filter(F.col("year").between(years[0], years[1])).select("node")
-    n_set = nb.unionByName(spark.createDataFrame([(seed,)], "node string")).distinct()
-    touch = (pairs.join(n_set.select(F.col("node").alias("a")), "a", "left_semi")
-             .unionByName(pairs.join(n_set.select(F.col("node").alias("b")), "b", "left_semi")).distinct())
-    n = touch.agg(F.count(F.lit(1)).alias("n_edges")).withColumn("__k", F.lit(1))
-    head = touch.orderBy("a", "b").limit(limit).withColumn("__k", F.lit(1))
-    return head.join(n, "__k").select("a", "b", "n_edges")
+        near = near.join(similar.rows.filter(F.col("year").between(*years)), "campaign_no", "left_semi")
+    return similar.first_pairs_touching(near.union(spark.createDataFrame([(seed,)], "campaign_no string")), limit)
 
 
 # Reference SQL (no filters): SIMILAR_TO pairs touching the 250 smallest valid campaign numbers.
@@ -341,32 +327,28 @@ def filtered_neighborhood(spark: SparkSession, tables_dir: str, make: str | None
     if years is not None:
         rec = rec.filter(F.col("year").between(years[0], years[1]))
     seeds = rec.select("campaign_no").orderBy("campaign_no").limit(limit)
-    pairs = _similar(spark, tables_dir).select("a", "b")
-    # at most ``limit`` seeds, so the broadcast side is bounded
-    sa = F.broadcast(seeds.select(F.col("campaign_no").alias("a"), F.lit(True).alias("sa")))
-    sb = F.broadcast(seeds.select(F.col("campaign_no").alias("b"), F.lit(True).alias("sb")))
-    touch = (pairs.join(sa, "a", "left_semi").unionByName(pairs.join(sb, "b", "left_semi")).distinct())
-    j = touch.join(sa, "a", "left").join(sb, "b", "left")
-    return j.select("a", "b", F.when(F.col("sa"), F.col("a")).otherwise(F.col("b")).alias("seed_end"))
+    # At most ``limit`` rows.
+    first = F.broadcast(seeds.select(F.col("campaign_no").alias("a"), F.lit(True).alias("is_seed")))
+    pairs = SimilarRecalls(rc.valid_recalls(spark, tables_dir)).pairs_of(F.broadcast(seeds))
+    return pairs.join(first, "a", "left").select("a", "b", F.when(F.col("is_seed"), F.col("a")).otherwise(F.col("b")).alias("seed_end"))
+
 
+def neighbour_counts(edges: DataFrame) -> DataFrame:
+    """(n, degree): distinct neighbours of each node of undirected edges (a, b)."""
+    ends = edges.select(F.col("a").alias("n"), F.col("b").alias("m")).unionByName(edges.select(F.col("b").alias("n"), F.col("a").alias("m")))
+    return ends.groupBy("n").agg(F.count_distinct("m").alias("degree"))
 
-def default_display_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sim = gb.similar_edges(_similar(spark, tables_dir)).select("src", "dst")
-    rel = gb.link_investigations(spark, tables_dir).select("src", "dst")
-    aff = G.edge_table(_cohort(spark, tables_dir)).filter(F.col("type") == "AFFECTED_BY").select("src", "dst")
-    return sim.unionByName(rel).unionByName(aff)
+
+def among_top(edges: DataFrame, kept: DataFrame) -> DataFrame:
+    """The edges whose ends are both in ``kept`` (n, degree), a bounded table, with their degrees."""
+    ends = [F.broadcast(kept.select(F.col("n").alias(end), F.col("degree").alias(f"degree_{end}"))) for end in ("a", "b")]
+    return edges.join(ends[0], "a").join(ends[1], "b").select("a", "b", "degree_a", "degree_b")
 
 
 def prune_edges(edges: DataFrame, max_nodes: int = 220) -> DataFrame:
+    """An edge list (src, dst) without loops and reverse duplicates, cut to the nodes with the most neighbours."""
     und = G.undirected(edges)
-    ends = und.select(F.col("a").alias("n"), F.col("b").alias("m")).unionByName(
-        und.select(F.col("b").alias("n"), F.col("a").alias("m")))
-    deg = ends.groupBy("n").agg(F.count_distinct("m").alias("degree"))
-    keep = top_k(deg, max_nodes, [F.col("degree").desc(), F.col("n")]).select("n", "degree")
-    # at most max_nodes rows: a bounded broadcast
-    ka = F.broadcast(keep.select(F.col("n").alias("a"), F.col("degree").alias("degree_a")))
-    kb = F.broadcast(keep.select(F.col("n").alias("b"), F.col("degree").alias("degree_b")))
-    return und.join(ka, "a").join(kb, "b").select("a", "b", "degree_a", "degree_b")
+    return among_top(und, top_k(neighbour_counts(und), max_nodes, [F.col("degree").desc(), F.col("n")]))
 
 
 # Reference SQL: undirected display edges between the 220 nodes of highest distinct-neighbour degree.
@@ -384,4 +366,16 @@ FROM u JOIN keep ka ON u.a = ka.n JOIN keep kb ON u.b = kb.n"""
 
 
 def prune_by_degree(spark: SparkSession, tables_dir: str, max_nodes: int = 220) -> DataFrame:
-    return prune_edges(default_display_edges(spark, tables_dir), max_nodes)
+    """SIMILAR_TO, RELATES_TO and AFFECTED_BY edges among the nodes with the most neighbours.
+
+    The three link different kinds of nodes, so degrees add up and similar pairs are formed among the kept recalls only.
+    """
+    valid = rc.valid_recalls(spark, tables_dir)
+    listed = G.undirected(gb.link_investigations(spark, tables_dir).select("src", "dst").unionByName(
+        G.edge_table(_cohort(spark, tables_dir)).filter(F.col("type") == "AFFECTED_BY").select("src", "dst")))
+    similar = SimilarRecalls(valid).degrees().select(G.recall_id(F.col("campaign_no")).alias("n"), "degree")
+    degrees = neighbour_counts(listed).unionByName(similar).groupBy("n").agg(F.sum("degree").alias("degree"))
+    kept = top_k(degrees, max_nodes, [F.col("degree").desc(), F.col("n")]).select("n", "degree")
+    recalls = valid.withColumn("n", G.recall_id(F.col("campaign_no"))).join(F.broadcast(kept), "n", "left_semi")
+    pairs = gb.similar_pairs(recalls).select(G.recall_id(F.col("a")).alias("a"), G.recall_id(F.col("b")).alias("b"))
+    return among_top(listed.select("a", "b").unionByName(pairs), kept)
