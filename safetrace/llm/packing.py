@@ -89,12 +89,9 @@ def pack(pieces: DataFrame, capacity: int, key: list[str] | None = None, length:
 def packed_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     """Cut and pack whole documents in the order in which they are stored; the pieces carry their token ids.
 
-    Each stored file is packed as one stretch, so an order that mixes sources holds in the sequences too.
-    There are as many tasks as the documents fill, so small tables leave few
-    sequences half empty, but no more than the session's shuffle partitions.
+    Each task packs the stretch that it reads, so an order that mixes sources holds in the sequences too.
     """
-    tasks = max(1, min(partitions(docs.sparkSession), docs.count() // PIECES_PER_TASK))
-    return pack(cut_documents(docs.select("doc_id", "text").coalesce(tasks), capacity).withColumn("ids_crc32", F.crc32("ids")), capacity)
+    return pack(cut_documents(docs.select("doc_id", "text"), capacity).withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from safetrace.session import ensure_checkpoint_dir, new_work_dir
 from safetrace.sources.tables import read_table
 
+SLICE_ROWS = 500
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -29,7 +30,7 @@ def per_document(df: DataFrame, text: str, fn: Callable[[str | None], tuple], fi
                  setup: Callable[[], Callable[[str | None], tuple]] | None = None) -> DataFrame:
     """Add to each row the values that ``fn`` finds in its text.
 
-    Rows keep their partition and every column. ``setup`` builds the function
+    Rows keep their partition, order and every column, and go on in small batches. ``setup`` builds the function
     once per task, for functions that hold a model or a cache.
     """
     added = df.sparkSession.createDataFrame([], fields).schema
@@ -39,11 +40,12 @@ def per_document(df: DataFrame, text: str, fn: Callable[[str | None], tuple], fi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = setup() if setup else fn
-        for b in batches:
-            rows = [call(x) for x in b.column(text).to_pylist()]
-            cols = list(zip(*rows)) if rows else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays(b.columns + [pa.array(c, t) for c, t in zip(cols, types)],
-                                             names=b.schema.names + names)
+        for whole_batch in batches:
+            for at in range(0, whole_batch.num_rows, SLICE_ROWS):
+                b = whole_batch.slice(at, SLICE_ROWS)
+                cols = zip(*[call(x.as_py()) for x in b.column(text)])
+                yield pa.RecordBatch.from_arrays(b.columns + [pa.array(c, t) for c, t in zip(cols, types)],
+                                                 names=b.schema.names + names)
     return df.mapInArrow(run, schema)
 
 

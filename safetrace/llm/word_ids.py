@@ -1,19 +1,25 @@
-"""Token ids of whole texts, encoding each distinct word once.
+"""Token ids of whole texts under a vocabulary of words.
 
-The tokenizer drops white space and never joins text across it, so a text's
-ids are those of its words in turn.
+The tokenizer drops white space and marks the end of each word. A space after
+each word stands for that mark here, which lets a fast byte-pair encoder that knows
+no ends of words give the same ids.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import zlib
+import re
+import unicodedata
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+#: Short forms, single digits and runs of marks are words too; letters between them are what remains.
+MARKS = r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{L}\p{N}\s]+"
+#: Letters whose lower case depends on more than themselves, and controls that not all rules count as white space.
+RARE = re.compile("[\x1c-\x1f\u0130\u03a3]")
 
 
 def tokenizer_text(folder: str | None = None) -> str:
@@ -22,63 +28,36 @@ def tokenizer_text(folder: str | None = None) -> str:
         return f.read()
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: its own if it is printable, else the next from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 def word_encoder(description: str):
     """A function from a text to its ids as little-endian 32-bit integers."""
     import numpy as np
+    import regex
+    import tiktoken
     import tokenizers
 
-    # A Python worker runs many tasks, but gets this library anew for each; what is known of words stays with the tokenizer's module.
-    known = vars(tokenizers).setdefault(f"_ids_of_words_{zlib.crc32(description.encode())}", {})
-    model = tokenizers.Tokenizer.from_str(description)
-    plain = tokenizers.Tokenizer(model.model)  # for words of a-z, which the full rules would leave as they are
-    plain.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
-    trail = ".,;:!?"
-    ends = np.zeros(model.get_vocab_size(), bool)
-    ends[[i for t, i in model.get_vocab().items() if t.endswith("</w>")]] = True
-
-    def learn_letters(words: list[str], by: tokenizers.Tokenizer) -> None:
-        """Words of letters end in the one token that marks an end, so many are encoded as one text and cut there."""
-        parts = [words[at:at + 256] for at in range(0, len(words), 256)]
-        for part, encoded in zip(parts, by.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(ends[ids]) + 1
-            if len(cuts) != len(part):
-                learn_any(part)
-                continue
-            data, start = ids.tobytes(), 0
-            for w, end in zip(part, (4 * cuts).tolist()):
-                known[w] = data[start:end]
-                start = end
-
-    def learn_any(words: list[str]) -> None:
-        for w, e in zip(words, model.encode_batch_fast(words, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-
-    def learn(words: list[str]) -> None:
-        """Case does not count, and letters never share a token with the marks after them, so words that differ only there are encoded once."""
-        core = {}
-        for w in words:
-            c = w.rstrip(trail)
-            core[w] = (c.lower() if "\u03a3" not in c else c) if c.isalpha() else w
-        fresh = {c for c in core.values() if c not in known}
-        learn_letters([c for c in fresh if c.isalpha() and c.isascii() and c.islower()], plain)
-        learn_letters([c for c in fresh if c.isalpha() and not (c.isascii() and c.islower())], model)
-        tails = {w[len(w.rstrip(trail)):] for w, c in core.items() if c != w}
-        learn_any([*(c for c in fresh if not c.isalpha()), *(t for t in tails if t not in known)])
-        for w, c in core.items():
-            if c != w:
-                known[w] = known[c] + known[w[len(w.rstrip(trail)):]]
+    letters, ranks = byte_letters(), {}
+    for token, i in json.loads(description)["model"]["vocab"].items():
+        if not token.startswith("<|"):
+            word = token.removesuffix("</w>")
+            ranks[bytes(letters[c] for c in word) + b" " * (word != token)] = i
+    words = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+    marks, rules = regex.compile(MARKS), []
 
     def encode(text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            known[""] = b""
-            learn([w for w in set(words) if w not in known])
-            return b"".join([known[w] for w in words])
+        text = text or ""
+        if "<|" in text or RARE.search(text):
+            if not rules:
+                rules.append(tokenizers.Tokenizer.from_str(description))
+            return np.array(rules[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        apart = marks.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower())
+        return words.encode_to_numpy(" ".join(apart.split()) + " ", disallowed_special=()).astype("<u4").tobytes()
     return encode
 
 
