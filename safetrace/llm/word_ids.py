@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+LONG_WORD = 2000
 #: Short forms, single digits and runs of marks are words too; letters between them are what remains.
 MARKS = r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\p{L}\p{N}\s]+"
 #: Letters whose lower case depends on more than themselves, and controls that not all rules count as white space.
@@ -52,12 +53,13 @@ def word_encoder(description: str):
 
     def encode(text: str | None) -> bytes:
         text = text or ""
-        if "<|" in text or RARE.search(text):
+        found = marks.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower()).split()
+        # The quick encoder's time grows with the square of a word's length.
+        if "<|" in text or RARE.search(text) or max(map(len, found), default=0) > LONG_WORD:
             if not rules:
                 rules.append(tokenizers.Tokenizer.from_str(description))
             return np.array(rules[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        apart = marks.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower())
-        return words.encode_to_numpy(" ".join(apart.split()) + " ", disallowed_special=()).astype("<u4").tobytes()
+        return words.encode_to_numpy(" ".join(found) + " ", disallowed_special=()).astype("<u4").tobytes()
     return encode
 
 
