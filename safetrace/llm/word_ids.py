@@ -55,11 +55,11 @@ def word_encoder(description: str):
         text = text or ""
         found = marks.sub(r" \g<0> ", unicodedata.normalize("NFC", text).lower()).split()
         # The quick encoder's time grows with the square of a word's length.
-        if "<|" in text or RARE.search(text) or max(map(len, found), default=0) > LONG_WORD:
+        if "<|" in text or RARE.search(text) or (len(text) > LONG_WORD and max(map(len, found), default=0) > LONG_WORD):
             if not rules:
                 rules.append(tokenizers.Tokenizer.from_str(description))
             return np.array(rules[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return words.encode_to_numpy(" ".join(found) + " ", disallowed_special=()).astype("<u4").tobytes()
+        return words.encode_to_numpy(" ".join(found) + " ", disallowed_special=()).astype("<u4", copy=False).tobytes()
     return encode
 
 
