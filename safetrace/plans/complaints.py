@@ -24,6 +24,7 @@ from safetrace.sources.tables import read_table, table_files
 
 COMPLAINT_YEAR_FLOOR = 1949
 META_COLUMNS = ["source_file", "ingested_at"]
+OUT_OF_SCOPE = ["PROD_TYPE", "SEAT_TYPE", "RESTRAINT_TYPE", "MANUF_DT", "DEALER_TEL", "DEALER_ZIP", "FUEL_TYPE"]
 # The stored current table: raised when its typing changes; buckets by the size of the first delivery.
 TABLE_FORMAT, MIN_BUCKETS, BUCKET_BYTES = 1, 8, 64 << 20
 
@@ -160,7 +161,7 @@ def complaint_scope_report(spark: SparkSession, tables_dir: str,
     The rows left are typed and written to ``out_dir``, or to a new folder of the shared work folder.
     """
     raw = read_table(spark, tables_dir, "complaint_records")
-    scoped_complaints(raw, fail_year).write.parquet(out_dir or new_work_dir(spark, "scoped_complaints"))
+    write_scoped(scoped_rows(raw, fail_year), out_dir)
     rules = _scope_rules(fail_year)
     aggs, survived = [F.count(F.lit(1)).alias("total")], F.lit(True)
     for name, removes in rules:
@@ -177,12 +178,22 @@ def complaint_scope_report(spark: SparkSession, tables_dir: str,
     return counts.select(F.inline(F.array(*rows)))
 
 
-def scoped_complaints(raw: DataFrame, fail_year: int | None = None) -> DataFrame:
-    """Typed rows left by the scope rules, without the product type and the columns that are blank in all of them."""
+def scoped_rows(raw: DataFrame, fail_year: int | None = None) -> DataFrame:
+    """Typed rows left by the scope rules, without the columns that profiling has no use for."""
     keep = F.lit(True)
     for _, removes in _scope_rules(fail_year):
         keep = keep & ~removes
-    kept = raw.filter(keep)
-    fields = [c for c in COMPLAINT_FIELDS if c in raw.columns and c != "PROD_TYPE"]
-    filled = kept.agg(*[F.count_if(strip_ws(c) != "").alias(c) for c in fields]).first()
-    return type_complaints(kept).drop("PROD_TYPE", *[c for c in fields if not filled[c]])
+    return type_complaints(raw.filter(keep)).drop(*OUT_OF_SCOPE)
+
+
+def write_scoped(scoped: DataFrame, out_dir: str | None = None) -> None:
+    """Write the scoped table without the columns that hold no value in any row."""
+    filled = scoped.agg(*[F.count(c).alias(c) for c in scoped.columns]).first()
+    scoped.select(*[c for c in scoped.columns if filled[c]] or ["CMPLID"]).write.parquet(out_dir or new_work_dir(scoped.sparkSession, "scoped_complaints"))
+
+
+def scoped_complaints(spark: SparkSession, tables_dir: str, fail_year: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """The complaints that profiling works on; the written table leaves out columns without any value, the returned rows keep them."""
+    scoped = scoped_rows(read_table(spark, tables_dir, "complaint_records"), fail_year)
+    write_scoped(scoped, out_dir)
+    return scoped

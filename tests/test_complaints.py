@@ -11,16 +11,18 @@ def test_stored_table_holds_the_current_versions(spark, sf001):
     assert stored.columns == want.columns and stored.count() == want.count() and stored.exceptAll(want).isEmpty()
 
 
-def test_scoped_table_keeps_rows_in_scope_and_filled_columns(spark):
+def test_scoped_table_keeps_rows_in_scope_and_filled_columns(spark, scratch):
     # Complaint rows made up for the test.
     rows = [("1", "2010", "V", "20100105", " ", "FORD"), ("2", "9999", "V", "20100105", "x", "FORD"), ("3", "2011", "E", "20100105", "x", "FORD"),
             ("4", None, "v", "20110105", None, None), ("5", "2012", None, "20100105", "x", "FORD")]
     raw = spark.createDataFrame(rows, "CMPLID string, YEARTXT string, PROD_TYPE string, FAILDATE string, SEAT_TYPE string, MAKETXT string") \
         .withColumn("CDESCR", F.lit("text"))
-    got = complaints.scoped_complaints(raw)
+    got = complaints.scoped_rows(raw)
     assert {r.CMPLID for r in got.collect()} == {"1", "4"}
-    assert "PROD_TYPE" not in got.columns and "SEAT_TYPE" not in got.columns and "MAKETXT" in got.columns
-    assert [r.CMPLID for r in complaints.scoped_complaints(raw, 2011).collect()] == ["4"]
+    assert not {"PROD_TYPE", "SEAT_TYPE"} & set(got.columns) and {"MAKETXT", "STATE"} <= set(got.columns)
+    assert [r.CMPLID for r in complaints.scoped_rows(raw, 2011).collect()] == ["4"]
+    complaints.write_scoped(got, f"{scratch}/scoped")
+    assert set(spark.read.parquet(f"{scratch}/scoped").columns) == {"CMPLID", "YEARTXT", "FAILDATE", "MAKETXT", "CDESCR", "cdescr_len"}
 
 
 def test_filtered_search_takes_the_questions_filters_or_given_ones(spark, sf001):

@@ -175,3 +175,27 @@ def test_conform_columns(spark):
     assert out.columns == ["MAKE", "MODEL", "YEAR", "EXTRA"]
     squashed = conform_columns(df, squash=True)
     assert squashed.columns == ["YEAR", "MAKE", "MODELTXT", "EXTRA"]
+
+
+def test_csv_files_come_back_unchanged(spark, scratch):
+    import datetime as dt
+
+    from safetrace.sources.tables import read_header_csv, write_header_csv
+    texts = ['a, "b"', "back\\slash\\", ' "', "é 天", " outer ", "", None, "NULL", "two\nlines"]
+    rows = spark.createDataFrame([(i, t, dt.date(2020, 1, 2 + i)) for i, t in enumerate(texts)], "n int, text string, day date")
+    write_header_csv(rows, f"{scratch}/csv")
+    got = {r.n: (r.text, r.day) for r in read_header_csv(spark, f"{scratch}/csv", line_breaks=True).collect()}
+    assert got == {str(i): (t or "", f"2020-01-{2 + i:02d}") for i, t in enumerate(texts)}
+    assert read_header_csv(spark, f"{scratch}/csv", null_tokens=["NULL"], line_breaks=True).filter("text IS NULL").count() == 1
+    assert dict(read_header_csv(spark, f"{scratch}/csv", infer=True, line_breaks=True).dtypes) == {"n": "int", "text": "string", "day": "date"}
+
+
+def test_graph_files_hold_every_valid_row(spark, sf001):
+    from safetrace.plans.graph_files import graph_load_files
+    from safetrace.plans.investigations import valid_investigations
+    from safetrace.plans.recalls import valid_recalls
+    got = graph_load_files(spark, sf001).collect()
+    recalls = {r.campaign_no: r for r in valid_recalls(spark, sf001).collect()}
+    read = {r.id: r.fields for r in got if r.dataset == "recalls"}
+    assert len(got) == len(recalls) + valid_investigations(spark, sf001).count() and read.keys() == recalls.keys()
+    assert all({c: "" if v is None else str(v) for c, v in recalls[i].asDict().items()} == f for i, f in read.items())
