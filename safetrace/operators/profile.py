@@ -2,8 +2,9 @@
 
 Each profile computes all requested columns in one aggregate (or one
 unpivot followed by grouped aggregates), so the number of scans does not grow
-with the number of columns. Exact quantiles use Spark's ``percentile``, whose
-buffer is a map of distinct values to counts and merges partially.
+with the number of columns. Quartiles of columns come from ``quantiles``, which
+holds no column whole; those of text lengths use Spark's ``percentile``, as there
+are no more distinct lengths than characters in the longest text.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from safetrace.operators.quantiles import column_quantiles
 from safetrace.operators.ranking import top_k
 
 
@@ -47,16 +49,10 @@ def _all():
 
 
 def quantile_fences(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.percentile(_q(c).cast("double"), F.lit(0.25)).alias(f"q1_{i}"))
-        aggs.append(F.percentile(_q(c).cast("double"), F.lit(0.75)).alias(f"q3_{i}"))
-    a = df.agg(*aggs)
-    long = a.select(_rows([F.struct(F.lit(c).alias("column"), F.col(f"q1_{i}").alias("q1"),
-                                    F.col(f"q3_{i}").alias("q3")) for i, c in enumerate(cols)]))
+    quartiles = column_quantiles(df, cols, {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    return long.select("column", "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower"),
-                       (F.col("q3") + k * iqr).alias("upper"))
+    return quartiles.select("column", "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower"),
+                            (F.col("q3") + k * iqr).alias("upper"))
 
 
 def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:

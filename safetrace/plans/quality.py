@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from safetrace.functions.names import canonical_company, canonical_model, clean_vin, main_standard
 from safetrace.functions.text import norm_key, strip_ws
 from safetrace.operators import profile as P
+from safetrace.operators.quantiles import column_quantiles
 from safetrace.operators.ranking import top_k
 from safetrace.plans import complaints as cp
 from safetrace.plans import investigations as inv
@@ -133,27 +134,32 @@ def key_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def range_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    cur = _current(spark, tables_dir)
+    """Extremes, medians, values of 0 or less and dates after ``as_of`` in the current complaints."""
+    return audit_ranges(_current(spark, tables_dir), COMPLAINT_NUMBERS, COMPLAINT_DATES, as_of)
+
+
+def audit_ranges(df: DataFrame, numbers: list[str], dates: list[str], as_of: dt.date) -> DataFrame:
+    """One row per column: numbers have extremes, a median and a count of values of 0 or less, dates extremes and a count after ``as_of``."""
     aggs = []
-    for c in COMPLAINT_NUMBERS:
-        aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"), F.median(c).alias(f"md_{c}"),
-                 F.count_if(F.col(c) <= 0).alias(f"np_{c}")]
-    for c in COMPLAINT_DATES:
+    for c in numbers:
+        aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"), F.count_if(F.col(c) <= 0).alias(f"np_{c}")]
+    for c in dates:
         aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"),
                  F.count_if(F.col(c) > F.lit(as_of)).alias(f"na_{c}")]
-    a = cur.agg(*aggs)
+    a = df.agg(*aggs)
     nd, nl = F.lit(None).cast("date"), F.lit(None).cast("long")
     nv = F.lit(None).cast("double")
     items = [F.struct(F.lit(c).alias("column"), F.col(f"mn_{c}").cast("double").alias("min_value"),
                       F.col(f"mx_{c}").cast("double").alias("max_value"),
-                      F.col(f"md_{c}").cast("double").alias("median"),
                       F.col(f"np_{c}").cast("long").alias("n_non_positive"), nd.alias("min_date"),
-                      nd.alias("max_date"), nl.alias("n_after")) for c in COMPLAINT_NUMBERS]
-    items += [F.struct(F.lit(c).alias("column"), nv.alias("min_value"), nv.alias("max_value"), nv.alias("median"),
+                      nd.alias("max_date"), nl.alias("n_after")) for c in numbers]
+    items += [F.struct(F.lit(c).alias("column"), nv.alias("min_value"), nv.alias("max_value"),
                        nl.alias("n_non_positive"), F.col(f"mn_{c}").alias("min_date"),
                        F.col(f"mx_{c}").alias("max_date"), F.col(f"na_{c}").cast("long").alias("n_after"))
-              for c in COMPLAINT_DATES]
-    return a.select(F.inline(F.array(*items)))
+              for c in dates]
+    medians = column_quantiles(df, numbers, {"median": 0.5})
+    return a.select(F.inline(F.array(*items))).join(medians, "column", "left").select(
+        "column", "min_value", "max_value", "median", "n_non_positive", "min_date", "max_date", "n_after")
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
