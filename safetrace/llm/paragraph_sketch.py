@@ -21,8 +21,8 @@ MOST_TABLES = 16
 PER_TABLE = 10
 LONG_CHARS, WORDS_PER_CUT = 200, 16
 _CLOSING = "\"'”’»)\\]」』）"
-PARAGRAPH_END = (rf"\n+| \| |(?<=[.!?#$%&*…؟۔।॥։።][{_CLOSING}]{{0,2}})\s+"  # marks that a space follows
-                 rf"|(?<=[。！？｡][{_CLOSING}]{{0,2}})(?![{_CLOSING}])")  # and those that need none
+SPACED_END = rf"([.!?#$%&*…؟۔।॥։።][{_CLOSING}]{{0,2}})\s+"  # marks that a space follows
+OPEN_END = rf"([。！？｡][{_CLOSING}]{{0,2}})"  # and those that need none
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -34,7 +34,8 @@ def paragraph_digests(text: Column | str) -> Column:
     def cut(part: Column) -> Column:
         words = F.transform(F.split(part, " "), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(WORDS_PER_CUT)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
         return F.when(F.length(part) > LONG_CHARS, F.split(F.array_join(words, " "), "\n ?")).otherwise(F.array(part))
-    parts = F.filter(F.flatten(F.transform(F.split(whole(text), PARAGRAPH_END), cut)), lambda p: p != "")
+    lines = F.regexp_replace(F.regexp_replace(F.replace(whole(text), F.lit(" | "), F.lit("\n")), SPACED_END, "$1\n"), OPEN_END, "$1\n")
+    parts = F.filter(F.flatten(F.transform(F.split(lines, "\n"), cut)), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -101,19 +102,22 @@ def peel(cells: Column, level: int = 0) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(CELLS)), start, step)
 
 
-def differing_paragraphs(pairs: DataFrame, key: str, left: str, right: str) -> DataFrame:
+def differing_paragraphs(pairs: DataFrame, key: str, left: str, right: str, sketches: tuple[str, str] | None = None) -> DataFrame:
     """(key, only_left, only_right): digests that one side of each pair has and the other lacks.
 
     ``left`` and ``right`` are arrays from :func:`paragraph_digests`; null is
-    empty. Keys are unique. Pairs whose sketch does not peel go on to more
+    empty. Keys are unique. ``sketches`` names the columns with both sides'
+    sketches, where they are at hand. Pairs whose sketch does not peel go on to more
     tables, dealt anew at each try, until none is left; tries are written to
     the shared checkpoint folder.
     """
     empty = F.array().cast("array<bigint>")
-    todo = pairs.select(F.col(key).alias("key"), F.coalesce(left, empty).alias("a"), F.coalesce(right, empty).alias("b"))
+    a, b = F.coalesce(left, empty), F.coalesce(right, empty)
+    cells = [F.col(c) for c in sketches] if sketches else [sketch(a), sketch(b)]
+    todo = pairs.select(F.col(key).alias("key"), a.alias("a"), b.alias("b"), subtract(*cells).alias("cells"))
     found, level = None, 0
     while True:
-        tried = todo.withColumn("peeled", peel(subtract(sketch(F.col("a"), level), sketch(F.col("b"), level)), level))
+        tried = todo.withColumn("peeled", peel(F.col("cells"), level))
         solved = ~F.exists("peeled.cells", lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["check"] != 0))
         tried = cut_lineage(tried.select("key", solved.alias("solved"), F.when(solved, F.col("peeled.left")).alias("only_left"),
                                          F.when(solved, F.col("peeled.right")).alias("only_right"),
@@ -129,7 +133,7 @@ def differing_paragraphs(pairs: DataFrame, key: str, left: str, right: str) -> D
 
         def share(side: str) -> Column:
             return F.filter(side, lambda d: F.pmod(F.xxhash64(d, F.lit(level)), F.col("tables")) == F.col("table")).alias(side)
-        todo = dealt.select("key", share("a"), share("b"))
+        todo = dealt.select("key", share("a"), share("b")).withColumn("cells", subtract(sketch(F.col("a"), level), sketch(F.col("b"), level)))
     return found.groupBy("key").agg(F.flatten(F.collect_list("only_left")).alias("only_left"),
                                     F.flatten(F.collect_list("only_right")).alias("only_right")).withColumnRenamed("key", key)
 
