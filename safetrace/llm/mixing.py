@@ -11,6 +11,7 @@ follows by arithmetic. When a source runs out, the others share its weight.
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,10 +49,17 @@ def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
 def one_period(share: dict[str, int], period: int = PERIOD) -> dict[str, list[int]]:
     """The slots of each source's blocks within a period: earliest deadline first among released blocks."""
     slots: dict[str, list[int]] = {s: [] for s in share}
+    released: list[list[str]] = [[] for _ in range(period)]
+    released[0] = [s for s, q in share.items() if q]
+    ready: list[tuple[int, str]] = []
     for t in range(period):
-        ready = [(-(-(len(slots[s]) + 1) * period // q), s) for s, q in share.items() if len(slots[s]) < q and len(slots[s]) * period // q <= t]
+        for s in released[t]:
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // share[s]), s))
         if ready:
-            slots[min(ready)[1]].append(t)
+            s = heapq.heappop(ready)[1]
+            slots[s].append(t)
+            if len(slots[s]) < share[s]:
+                released[max(t + 1, len(slots[s]) * period // share[s])].append(s)
     return slots
 
 
@@ -80,7 +88,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
 
     ``weights`` are positive and may leave sources out; those, and null, share the weight of
     ``(other)``, 1 unless given. Without weights each source weighs its bytes to the power of
-    ``power``, and sources under 1/256 of the bytes are mixed as one. A source may hold any part of
+    ``power``, and sources under 1/256 of the bytes are mixed as one. The period grows with the number of weights, so that each
+    has slots of its own. A source may hold any part of
     the rows: it is cut in hashed ranges, and only the sizes of those are gathered. No row is
     dropped or repeated; a document counts its bytes plus one, so empty ones have a place too.
     """
@@ -96,6 +105,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
         weights = {r[0]: r.n ** power for r in large}
         weights[OTHER] = max(1, total - sum(r.n for r in large)) ** power
     weights = {OTHER: 1.0, **weights}
+    period = max(period, 4 * len(weights))
     named = F.when(F.col(source).isin([s for s in weights if s != OTHER]), F.col(source)).otherwise(F.lit(OTHER))
     sized = sized.withColumn("mix_source", named)
     sizes = sized.groupBy("mix_source", "mix_range").agg(F.sum("mix_bytes").alias("n")).collect()
