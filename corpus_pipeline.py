@@ -15,8 +15,8 @@ from safetrace.llm.mixing import mix_sources
 from safetrace.llm.packing import packed_documents
 from safetrace.llm.secrets import find_secrets, fit_detector, labelled_findings, redact
 from safetrace.llm.simhash import near_duplicates
-from safetrace.llm.tables import partitions, stored
-from safetrace.session import new_work_dir
+from safetrace.llm.tables import partitions
+from safetrace.session import new_work_dir, stored
 from safetrace.sources.tables import read_table
 
 

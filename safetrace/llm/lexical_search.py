@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetrace.llm.tables import documents, partitions, stored
+from safetrace.llm.tables import documents, partitions
+from safetrace.session import stored
 from safetrace.operators.ranking import top_k
 from safetrace.sources.tables import read_table
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safetrace.llm.attention_lm import INPUTS, PADDING, TRAINED, WINDOW, Model, log_probabilities, new_model, text_windows, train, with_counts
-from safetrace.llm.tables import documents, stored, whole
+from safetrace.llm.tables import documents, whole
+from safetrace.session import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

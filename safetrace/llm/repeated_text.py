@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetrace.llm.tables import documents, stored, whole
+from safetrace.llm.tables import documents, whole
+from safetrace.session import stored
 
 LENGTH = 200
 SHORT = 32

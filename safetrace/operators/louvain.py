@@ -4,9 +4,9 @@ Follows Blondel et al. (2008): local moving of nodes to the neighbouring
 community with the best modularity gain, then coarsening communities into
 nodes and repeating. Synchronous moves can oscillate (the cohort graph is
 bipartite), so each round moves only a hash-chosen half of the nodes and is
-kept only if modularity rises. Every round's community table is
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor recomputes one round at most.
+kept only if modularity rises. Every round's community table is written to
+the shared checkpoint folder and read back, so plans stay short, table sizes
+are known and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safetrace.session import ensure_checkpoint_dir
+from safetrace.session import stored
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ MOVE_RULES = ["down", "up", "half"]
 
 def _local_moving(arcs: DataFrame, comm: DataFrame, two_m: float, max_rounds: int, patience: int,
                   level: int) -> tuple[DataFrame, float, bool]:
-    deg = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")).checkpoint()
+    deg = stored(arcs.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")), "communities")
     q = modularity(arcs, comm, two_m)
     moved_any, misses = False, 0
     for rnd in range(max_rounds):
@@ -73,7 +73,7 @@ def _local_moving(arcs: DataFrame, comm: DataFrame, two_m: float, max_rounds: in
         move = F.col("b.gain") > F.col("own") + 1e-12
         if rule == "half":
             move = move & (F.pmod(F.xxhash64(F.col("node"), F.lit(rnd), F.lit(level)), F.lit(2)) == 0)
-        new = best.select("node", F.when(move, -F.col("b.neg")).otherwise(F.col("c")).alias("c")).checkpoint()
+        new = stored(best.select("node", F.when(move, -F.col("b.neg")).otherwise(F.col("c")).alias("c")), "communities")
         q_new = modularity(arcs, new, two_m)
         if q_new > q + 1e-12:
             comm, q, moved_any, misses = new, q_new, True, 0
@@ -89,16 +89,14 @@ def louvain(edges: DataFrame, max_levels: int = 10, max_rounds: int = 30, patien
 
     Returns ``(node_id, community)``; community ids are bigint.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     und = (edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
            .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     ids = und.select(F.col("a").alias("node_id")).unionByName(und.select(F.col("b").alias("node_id"))).distinct()
-    ids = ids.withColumn("node", F.xxhash64("node_id")).checkpoint()
+    ids = stored(ids.withColumn("node", F.xxhash64("node_id")), "communities")
     e = (und.join(ids.select(F.col("node_id").alias("a"), F.col("node").alias("u")), "a")
          .join(ids.select(F.col("node_id").alias("b"), F.col("node").alias("v")), "b")
          .select("u", "v", F.lit(1.0).alias("w")))
-    arcs = _arcs(e).checkpoint()
+    arcs = stored(_arcs(e), "communities")
     two_m = arcs.agg(F.sum("w")).first()[0] or 0.0
     member = ids.select("node_id", F.col("node").alias("c"))
     if two_m == 0:
@@ -108,11 +106,11 @@ def louvain(edges: DataFrame, max_levels: int = 10, max_rounds: int = 30, patien
         comm, _, moved = _local_moving(arcs, comm, two_m, max_rounds, patience, level)
         if not moved:
             break
-        member = (member.join(comm.select(F.col("node").alias("c"), F.col("c").alias("c2")), "c")
-                  .select("node_id", F.col("c2").alias("c"))).checkpoint()
-        arcs = (arcs.join(comm.select(F.col("node").alias("src"), F.col("c").alias("cs")), "src")
-                .join(comm.select(F.col("node").alias("dst"), F.col("c").alias("cd")), "dst")
-                .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst")).agg(F.sum("w").alias("w"))).checkpoint()
+        member = stored(member.join(comm.select(F.col("node").alias("c"), F.col("c").alias("c2")), "c")
+                        .select("node_id", F.col("c2").alias("c")), "communities")
+        arcs = stored(arcs.join(comm.select(F.col("node").alias("src"), F.col("c").alias("cs")), "src")
+                      .join(comm.select(F.col("node").alias("dst"), F.col("c").alias("cd")), "dst")
+                      .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst")).agg(F.sum("w").alias("w")), "communities")
     return member.select("node_id", F.col("c").alias("community"))
 
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,15 @@ def test_louvain_two_triangles(spark):
     assert partition_modularity(e, comm) == pytest.approx(5 / 14)
 
 
+def test_louvain_rounds_keep_true_table_sizes(spark, capsys):
+    e = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(6)], "src string, dst string")
+    comm = louvain(e)
+    capsys.readouterr()
+    comm.explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
+    assert sizes and all(float(n) < 10_000 and unit in ("B", "KiB") for n, unit in sizes)
+
+
 def _g(spark, rows):
     return spark.createDataFrame(rows, "kind string, id string, label string, src string, dst string, "
                                        "recall_date date, subject string")
