@@ -42,8 +42,9 @@ def vector_norm(c: Column | str) -> Column:
 def l2_normalize(c: Column | str, eps: float = 1e-12) -> Column:
     """x / (||x|| + eps); a zero vector stays zero and null stays null."""
     c = F.col(c) if isinstance(c, str) else c
-    n = vector_norm(c)
-    return F.transform(c, lambda x: (x.cast("double") / (n + F.lit(eps))).cast("float"))
+    # As an element of an array, the norm is found once for each vector, not again for each value.
+    scaled = F.transform(F.array(vector_norm(c)), lambda n: F.transform(c, lambda x: (x.cast("double") / (n + F.lit(eps))).cast("float")))
+    return F.get(scaled, F.lit(0))
 
 
 def arrow_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import time
 import uuid
 
 import numpy as np
@@ -156,3 +157,10 @@ def test_new_vectors_join_the_clusters_of_the_stored_model(spark, sf001, scratch
     assert np.allclose(d[np.arange(len(got)), got.cluster], got.dist2) and np.allclose(got.dist2, d.min(axis=1))
     for c, members in got[got.delivery == 1].groupby("cluster"):
         assert np.abs(np.stack(rows.embedding[members.vec_id]).mean(axis=0) - centers[c]).max() < 1e-4
+
+
+def test_long_vectors_are_normalized_in_one_pass(spark):
+    began = time.monotonic()
+    long = spark.range(3).select(F.array_repeat(F.lit(2.0).cast("float"), 160_000).alias("v")).select(V.l2_normalize("v").alias("v"))
+    assert long.select(F.size("v"), F.array_min("v"), F.array_max("v")).distinct().collect() == [(160_000, pytest.approx(0.0025), pytest.approx(0.0025))]
+    assert time.monotonic() - began < 60
