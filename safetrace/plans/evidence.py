@@ -65,12 +65,10 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
     rel = (links.join(ih.select("query_id", G.investigation_id(F.col("doc_id")).alias("src")), "src"))
     recalls = (rh.select("query_id", F.col("doc_id").alias("campaign_no"))
                .unionByName(rel.select("query_id", F.substr("dst", F.lit(3)).alias("campaign_no")))
-               .unionByName(matches.select("query_id", "campaign_no")).distinct())
-    hit_actions = ih.select(F.col("doc_id").alias("action_no")).distinct()
-    cands = sx.candidate_pairs(valid_inv.join(hit_actions, "action_no", "left_semi"), valid_rec)
-    inv_cand = (cands.select("action_no", "campaign_no")
-                .join(ih.select("query_id", F.col("doc_id").alias("action_no")), "action_no")
-                .join(recalls, ["query_id", "campaign_no"], "left_semi"))
+               .unionByName(matches.select("query_id", "campaign_no")).distinct().checkpoint())
+    # Pairs are formed within each question's graph only.
+    asked_inv = valid_inv.join(ih.select("query_id", F.col("doc_id").alias("action_no")), "action_no")
+    inv_cand = sx.candidate_pairs(asked_inv, valid_rec.join(recalls, "campaign_no"), ["query_id"])
     rg = G.edge_table(gb.recall_elements(valid_rec))
     ig = G.edge_table(gb.investigation_elements(valid_inv))
     rec_edges = rg.join(recalls.select("query_id", G.recall_id(F.col("campaign_no")).alias("src")), "src")
@@ -98,7 +96,8 @@ def evidence_subgraph(spark: SparkSession, tables_dir: str, k: int = 200, tolera
         _edge(inv_cand, G.investigation_id(F.col("action_no")), "INV_CAND", G.recall_id(F.col("campaign_no"))),
     ]
     n = reduce(DataFrame.unionByName, nodes).distinct()
-    e = reduce(DataFrame.unionByName, edges).distinct()
+    # Every edge comes once: the parts have none in common, and each joins distinct rows.
+    e = reduce(DataFrame.unionByName, edges)
     ids = n.select("query_id", "id")
     e = (e.join(ids.withColumnRenamed("id", "src"), ["query_id", "src"], "left_semi")
          .join(ids.withColumnRenamed("id", "dst"), ["query_id", "dst"], "left_semi"))

@@ -370,20 +370,22 @@ def candidates(valid_inv: DataFrame, valid_rec: DataFrame, limit: int = 1000) ->
     return head.join(n, "__k").drop("__k")
 
 
-def candidate_pairs(valid_inv: DataFrame, valid_rec: DataFrame) -> DataFrame:
-    """Every (action, campaign) pair sharing a make or a model, with ``by``; restrict ``valid_inv`` first."""
-    makes = valid_inv.select("action_no", "make").dropna().distinct()
-    models = valid_inv.select("action_no", "model").dropna().distinct()
-    rec = valid_rec.select("campaign_no", "make", "model")
-    by_make = makes.join(rec.select("campaign_no", "make"), "make").select(
-        "action_no", "campaign_no", F.lit(1).alias("m"), F.lit(0).alias("d"))
-    by_model = models.join(rec.select("campaign_no", "model"), "model").select(
-        "action_no", "campaign_no", F.lit(0).alias("m"), F.lit(1).alias("d"))
-    both = by_make.unionByName(by_model).groupBy("action_no", "campaign_no").agg(F.max("m").alias("m"),
-                                                                                 F.max("d").alias("d"))
-    return both.select("action_no", "campaign_no",
-                       F.when((F.col("m") == 1) & (F.col("d") == 1), "both")
-                       .when(F.col("m") == 1, "make").otherwise("model").alias("by"))
+def candidate_pairs(valid_inv: DataFrame, valid_rec: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Every (action, campaign) pair sharing a make or a model, with ``by``; restrict ``valid_inv`` first.
+
+    Columns named in ``within``, such as a question, are in both tables and must be equal too. A campaign has
+    one make and one model, so it meets an action once by make, and by model only if its make isn't the
+    action's: no pair comes twice and none has to be compared with others.
+    """
+    keys = within or []
+    vehicles = valid_inv.groupBy(*keys, "action_no").agg(F.collect_set("make").alias("makes"), F.collect_set("model").alias("models"))
+    rec = valid_rec.select(*keys, "campaign_no", "make", "model")
+    shares = lambda held, value: F.coalesce(F.array_contains(held, F.col(value)), F.lit(False))
+    by_make = vehicles.withColumn("make", F.explode("makes")).join(rec, [*keys, "make"]).select(
+        *keys, "action_no", "campaign_no", F.when(shares("models", "model"), "both").otherwise("make").alias("by"))
+    by_model = vehicles.withColumn("model", F.explode("models")).join(rec, [*keys, "model"]).filter(~shares("makes", "make")).select(
+        *keys, "action_no", "campaign_no", F.lit("model").alias("by"))
+    return by_make.unionByName(by_model)
 
 
 def investigation_candidates(spark: SparkSession, tables_dir: str, limit: int = 1000) -> DataFrame:

@@ -5,7 +5,7 @@ import itertools
 
 from safetrace.operators.band_join import YearBandJoin
 from safetrace.plans.evidence import matched_recalls
-from safetrace.plans.search import candidates, complaint_matches, hit_families
+from safetrace.plans.search import candidate_pairs, candidates, complaint_matches, hit_families
 
 REC = "campaign_no string, make string, model string, year int, recall_date date"
 INV = "action_no string, make string, model string"
@@ -88,3 +88,13 @@ def test_families_are_those_of_the_hit_complaints(spark):
     rec = spark.createDataFrame([("R1", "acme", "x 1 b", 2002, None), ("R2", "acme", "x 1 b", 2004, None), ("R3", "other", "z", None, dt.date(2001, 2, 3))], REC)
     # R1 matches both complaints within two years; complaint 4 is a hit of the other question only.
     assert sorted(map(tuple, matched_recalls(hits, rec, cur, 2).collect())) == [("p", "R3", "4"), ("q", "R1", "1"), ("q", "R1", "2")]
+
+
+def test_candidates_are_formed_within_each_question(spark):
+    inv = spark.createDataFrame([("p", "A1", "M", "X"), ("p", "A1", "N", "Y"), ("p", "A1", "M", "X"), ("q", "A1", "M", None), ("q", "A2", None, "Z")],
+                                "query_id string, action_no string, make string, model string")
+    rec = spark.createDataFrame([("p", "R1", "M", "Y"), ("p", "R2", "O", "Y"), ("p", "R3", "N", "Z"), ("q", "R1", "M", "Y"), ("q", "R4", None, "Z"), ("q", "R5", "O", "Y")],
+                                "query_id string, campaign_no string, make string, model string")
+    found = candidate_pairs(inv, rec, ["query_id"])
+    assert sorted(map(tuple, found.collect())) == [("p", "A1", "R1", "both"), ("p", "A1", "R2", "model"), ("p", "A1", "R3", "make"),
+                                                   ("q", "A1", "R1", "make"), ("q", "A2", "R4", "model")]
