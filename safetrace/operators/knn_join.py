@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from safetrace.operators.ranking import top_k
-from safetrace.operators.vectors import arrow_matrix, assign_nearest, local_topk
+from safetrace.operators.vectors import arrow_matrix, assign_nearest, local_topk, slices
 from safetrace.session import ensure_checkpoint_dir
 
 MOST_GROUPS, SAMPLED_PER_GROUP = 1024, 16
+#: Rows of a task that are scored together against all that may answer.
+ASKED_AT_ONCE = 256
 
 
 def group_centers(vectors: DataFrame, vec: str, dim: int, groups: int, seed: int = 7) -> np.ndarray:
@@ -48,13 +50,15 @@ class Scorer:
 
     def best(self, rows: pa.Table, directions: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
         """The best answers to each asking row; a direction marks the rows that ask and those that answer."""
-        ids, x = rows.column(self.vec_id).to_numpy(), arrow_matrix(rows.column(self.vec), self.dim)
+        # Only the answering side is held in double precision as a whole.
+        ids, x = rows.column(self.vec_id).to_numpy(), arrow_matrix(rows.column(self.vec), self.dim, None)
         found = [(ids[:0], ids[:0], np.zeros(0))]
         for asks, answers in directions:
-            q_ids, q, a_ids, a = ids[asks], x[asks], ids[answers], x[answers]
-            for at in range(0, len(q), 1024):
-                scores = a @ q[at:at + 1024].T
-                found += [(np.full(len(i), q_ids[at + j]), a_ids[i], scores[i, j]) for j, i in local_topk(scores, a_ids, self.k)]
+            asking, a_ids, a = np.flatnonzero(asks), ids[answers], x[answers].astype(np.float64)
+            for at in range(0, len(asking), ASKED_AT_ONCE):
+                q = asking[at:at + ASKED_AT_ONCE]
+                scores = a @ x[q].astype(np.float64).T
+                found += [(np.full(len(i), ids[q[j]]), a_ids[i], scores[i, j]) for j, i in local_topk(scores, a_ids, self.k)]
         return pa.table(dict(zip(["query_id", self.vec_id, "score"], [np.concatenate(c) for c in zip(*found)])))
 
 
@@ -94,7 +98,7 @@ class NeighbourJoin:
         known = own.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("kth")).withColumnRenamed("query_id", self.vec_id)
 
         def open_groups(batches):
-            for b in batches:
+            for b in slices(batches):
                 q, kth = arrow_matrix(b.column(vec), dim), b.column("kth").fill_null(-np.inf).to_numpy()
                 bound = q @ centers.T + np.linalg.norm(q, axis=1)[:, None] * radius
                 # The slack covers rounding.

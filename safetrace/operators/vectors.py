@@ -9,6 +9,7 @@ shipped to the tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from safetrace.operators.ranking import top_k
 
 #: Up to so many centers, k-means starts from MLlib's fit.
 MOST_FITTED = 1000
+#: Rows that a task turns into matrices at once.
+SLICE_ROWS = 2048
 
 
 def is_valid_vector(c: Column | str, dim: int, nonzero: bool = True) -> Column:
@@ -47,11 +50,18 @@ def l2_normalize(c: Column | str, eps: float = 1e-12) -> Column:
     return F.get(scaled, F.lit(0))
 
 
-def arrow_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+def arrow_matrix(arr: pa.Array | pa.ChunkedArray, dim: int, dtype: type | None = np.float64) -> np.ndarray:
+    """The vectors as rows; without a ``dtype`` in the type that they are stored in."""
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     flat = arr.flatten().to_numpy(zero_copy_only=False)
-    return np.asarray(flat, dtype=np.float64).reshape(-1, dim)
+    return np.asarray(flat, dtype=dtype).reshape(-1, dim)
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most SLICE_ROWS."""
+    for b in batches:
+        yield from (b.slice(at, SLICE_ROWS) for at in range(0, b.num_rows, SLICE_ROWS))
 
 
 def matrix_to_arrow(m: np.ndarray) -> pa.Array:
@@ -222,7 +232,7 @@ def assign_nearest(df: DataFrame, vec: str, centers: np.ndarray, keep: list[str]
 
     def run(batches):
         nearest = NearestCenter(centers)
-        for b in batches:
+        for b in slices(batches):
             x = arrow_matrix(b.column(vec), dim)
             idx = nearest.find(x)
             exact = np.sum((x - centers[idx]) ** 2, axis=1)

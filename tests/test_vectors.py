@@ -1,13 +1,15 @@
 import time
+import tracemalloc
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from safetrace.functions.ids import locator_name, namespace_for_url, uuid5
 from safetrace.operators import vectors as V
-from safetrace.operators.knn_join import NeighbourJoin
+from safetrace.operators.knn_join import NeighbourJoin, Scorer
 from safetrace.operators.nearest_center import NearestCenter
 from safetrace.plans import vectors
 
@@ -164,3 +166,15 @@ def test_long_vectors_are_normalized_in_one_pass(spark):
     long = spark.range(3).select(F.array_repeat(F.lit(2.0).cast("float"), 160_000).alias("v")).select(V.l2_normalize("v").alias("v"))
     assert long.select(F.size("v"), F.array_min("v"), F.array_max("v")).distinct().collect() == [(160_000, pytest.approx(0.0025), pytest.approx(0.0025))]
     assert time.monotonic() - began < 60
+
+
+def test_scores_of_a_block_are_not_held_at_once():
+    x = np.random.default_rng(3).standard_normal((8192, 16))
+    rows = pa.table({"id": np.arange(len(x)), "v": V.matrix_to_arrow(x)})
+    tracemalloc.start()
+    try:
+        best = Scorer(2, 16, "v", "id").best(rows, [(np.ones(len(x), bool),) * 2])
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert best.num_rows == 2 * len(x)
