@@ -26,6 +26,8 @@ from safetrace.operators.ranking import top_k
 MOST_FITTED = 1000
 #: Rows that a task turns into matrices at once.
 SLICE_ROWS = 2048
+#: Vectors that k-means keeps together in one task.
+CLUSTERED_ROWS = 16384
 
 
 def is_valid_vector(c: Column | str, dim: int, nonzero: bool = True) -> Column:
@@ -241,6 +243,12 @@ def assign_nearest(df: DataFrame, vec: str, centers: np.ndarray, keep: list[str]
     return df.select(*dict.fromkeys([*keep, vec])).mapInArrow(run, schema)
 
 
+def dealt_evenly(vectors: DataFrame) -> DataFrame:
+    """Many vectors in parts of at most about CLUSTERED_ROWS, however large their files are: every pass reads a task's part again."""
+    n = vectors.count()
+    return vectors.repartition(max(math.ceil(n / CLUSTERED_ROWS), vectors.sparkSession.sparkContext.defaultParallelism)) if n > CLUSTERED_ROWS else vectors
+
+
 def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init: str = "k-means||", tolerance: float = 1e-5,
                most_passes: int = 1000) -> np.ndarray:
     """Euclidean k-means centers: a first guess, then Lloyd steps until each center is the mean of its members.
@@ -251,7 +259,7 @@ def kmeans_fit(df: DataFrame, vec: str, dim: int, k: int, seed: int = 42, init:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    base = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)
+    base = dealt_evenly(df.select(vec)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if k <= MOST_FITTED:
             model = KMeans(k=k, seed=seed, initMode=init, maxIter=50, tol=1e-9).fit(base.select(array_to_vector(F.col(vec)).alias("features")))

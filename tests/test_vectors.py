@@ -178,3 +178,9 @@ def test_scores_of_a_block_are_not_held_at_once():
     finally:
         tracemalloc.stop()
     assert best.num_rows == 2 * len(x)
+
+
+def test_clustered_vectors_of_one_file_are_dealt_to_several_tasks(spark):
+    one_part = spark.range(40_000).coalesce(1).select(F.array("id").alias("v"))
+    parts = [r["count"] for r in V.dealt_evenly(one_part).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 40_000 and max(parts) < 1.1 * V.CLUSTERED_ROWS
