@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from safetrace.operators import graph as G
+from safetrace.operators import louvain as louvain_module
 from safetrace.operators.louvain import louvain, partition_modularity
 from safetrace.plans.graph_maint import merge_graphs
 from safetrace.plans.graphs import hierarchy_elements, relates_to, similar_pairs
+from safetrace.session import stored
 
 LEVELS = "comp_l1 string, comp_l2 string, comp_l3 string, comp_l4 string, comp_l5 string"
 
@@ -54,6 +56,19 @@ def test_louvain_rounds_keep_true_table_sizes(spark, capsys):
     assert sizes and all(float(n) < 10_000 and unit in ("B", "KiB") for n, unit in sizes)
 
 
+def test_louvain_rounds_take_few_jobs(spark, monkeypatch):
+    """Each job leaves its plan and metrics in the memory of Spark's driver."""
+    tables = []
+    monkeypatch.setattr(louvain_module, "stored", lambda df, purpose: tables.append(purpose) or stored(df, purpose))
+    e = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c"), ("d", "e"), ("e", "f"), ("d", "f"), ("c", "d")],
+                              "src string, dst string")
+    spark.sparkContext.setJobGroup("rounds", "rounds of community detection")
+    louvain(e)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("rounds")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 9 * len(tables)
+
+
 def _g(spark, rows):
     return spark.createDataFrame(rows, "kind string, id string, label string, src string, dst string, "
                                        "recall_date date, subject string")
