@@ -12,6 +12,7 @@ from safetrace.operators.ranking import top_k
 from safetrace.plans import graphs as gb
 from safetrace.plans import recalls as rc
 from safetrace.plans.similar import SimilarRecalls
+from safetrace.session import stored
 
 
 # Reference SQL: top 20 components and vehicle cohorts by distinct recalls.
@@ -236,29 +237,35 @@ def degree_centrality(spark: SparkSession, tables_dir: str, labels: list[str] |
 
 
 def louvain_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Communities of the cohort graph, and the graph itself, which is built once and kept in the shared folder."""
     from safetrace.operators.louvain import louvain
-    cohort = _cohort(spark, tables_dir)
+    cohort = stored(_cohort(spark, tables_dir), "cohort_graph")
     e = G.edge_table(cohort).select("src", "dst")
     return louvain(e), cohort
 
 
-def louvain_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Community of every cohort-graph node with the community count and the partition's modularity."""
+def _communities(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`louvain_communities`, and the graph that they are about."""
     from safetrace.operators.louvain import partition_modularity
     comm, cohort = louvain_table(spark, tables_dir)
     # isolated nodes (none in a cohort graph built from edges) would form singletons
     nodes = G.node_table(cohort).select(F.col("id").alias("node_id")).distinct()
-    comm = nodes.join(comm, "node_id", "left").withColumn(
-        "community", F.coalesce(F.col("community"), F.xxhash64("node_id")))
+    comm = stored(nodes.join(comm, "node_id", "left").withColumn(
+        "community", F.coalesce(F.col("community"), F.xxhash64("node_id"))), "communities")
     q = partition_modularity(G.edge_table(cohort), comm)
     n = comm.select("community").distinct().count()
     return comm.select("node_id", "community", F.lit(n).cast("long").alias("n_communities"),
-                       F.lit(q).cast("double").alias("modularity"))
+                       F.lit(q).cast("double").alias("modularity")), cohort
+
+
+def louvain_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Community of every cohort-graph node with the community count and the partition's modularity."""
+    return _communities(spark, tables_dir)[0]
 
 
 def community_sizes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    comm = louvain_communities(spark, tables_dir)
-    labels = G.node_table(_cohort(spark, tables_dir)).select(F.col("id").alias("node_id"), "label")
+    comm, cohort = _communities(spark, tables_dir)
+    labels = G.node_table(cohort).select(F.col("id").alias("node_id"), "label")
     sizes = (comm.join(labels, "node_id").groupBy("community")
              .agg(F.count(F.lit(1)).alias("n_nodes"), F.count_if(F.col("label") == "Component").alias("n_components")))
     parts = [top_k(sizes, k, [F.col(col).desc(), F.col("community")]).withColumn("by", F.lit(by))
@@ -268,12 +275,12 @@ def community_sizes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 
 def community_subgraph(spark: SparkSession, tables_dir: str, community: int | None = None, limit: int = 500) -> DataFrame:
-    comm = louvain_communities(spark, tables_dir).select("node_id", "community")
+    comm, cohort = _communities(spark, tables_dir)
     if community is None:
         sizes = comm.groupBy("community").count().orderBy(F.col("count").desc(), F.col("community")).first()
         community = sizes["community"]
     members = comm.filter(F.col("community") == community).select("node_id")
-    e = G.edge_table(_cohort(spark, tables_dir)).distinct()
+    e = G.edge_table(cohort).distinct()
     inside = (e.join(members.select(F.col("node_id").alias("src")), "src", "left_semi")
               .join(members.select(F.col("node_id").alias("dst")), "dst", "left_semi"))
     n = inside.agg(F.count(F.lit(1)).alias("n_edges")).withColumn("__k", F.lit(1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from safetrace.operators import graph as G
 from safetrace.operators import louvain as louvain_module
 from safetrace.operators.louvain import louvain, partition_modularity
+from safetrace.plans import graph_queries
 from safetrace.plans.graph_maint import merge_graphs
 from safetrace.plans.graphs import hierarchy_elements, relates_to, similar_pairs
 from safetrace.session import stored
@@ -69,6 +70,21 @@ def test_louvain_rounds_take_few_jobs(spark, monkeypatch):
     assert 0 < len(jobs) <= 9 * len(tables)
 
 
+def test_communities_and_their_edges_come_from_one_graph(spark, monkeypatch):
+    """Building the graph again for each use leaves large plans in the memory of Spark's driver."""
+    edges = [("a", "b"), ("b", "c"), ("a", "c"), ("a", "g"), ("b", "g"), ("d", "e"), ("e", "f"), ("d", "f"), ("c", "d")]
+    rows = [("node", n, "Vehicle", None, None, None) for n in "abcdefg"] + [("edge", None, "CONCERNS", a, b, None) for a, b in edges]
+    built = []
+
+    def build(spark, tables_dir):
+        built.append(tables_dir)
+        return spark.createDataFrame(rows, "kind string, id string, label string, src string, dst string, name string")
+    monkeypatch.setattr(graph_queries.gb, "cohort_graph", build)
+    got = graph_queries.community_subgraph(spark, "made up").collect()
+    assert sorted((r.src, r.dst) for r in got) == sorted(edges[:5]) and {r.n_edges for r in got} == {5}
+    assert len(built) == 1
+
+
 def _g(spark, rows):
     return spark.createDataFrame(rows, "kind string, id string, label string, src string, dst string, "
                                        "recall_date date, subject string")
