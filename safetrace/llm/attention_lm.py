@@ -111,37 +111,52 @@ def train(windows: np.ndarray | Iterable[np.ndarray], model: Model, rate: float,
     parts = [windows] if isinstance(windows, np.ndarray) else windows
     model = dict(model)
     size = INPUTS * WIDTH
-    flat = np.concatenate([model[k].ravel() for k in TRAINED])
-    views, at = {}, 0
-    for k in TRAINED:
-        views[k] = flat[at:at + model[k].size].reshape(model[k].shape)
-        at += model[k].size
-    mean, square = np.zeros_like(flat), np.zeros_like(flat)
+    names = ("query", "key", "value")
+    flat = np.r_[np.concatenate([model[k] for k in names], axis=1).ravel(), model["distance"], model["out"].ravel()]
+    mean, square, grad, change = [np.zeros_like(flat) for _ in range(4)]
+    size = INPUTS * 3 * WIDTH
+    table, grads = [v[:size].reshape(INPUTS, 3 * WIDTH) for v in (flat, grad)]  # one row holds all of an input's weights
+    distance, out = flat[size:size + WINDOW], flat[size + WINDOW:].reshape(WIDTH, CLASSES)
     back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :], 0).ravel()
-    scale = np.float32(1 / np.sqrt(WIDTH))
+    scale, ones = np.float32(1 / np.sqrt(WIDTH)), np.ones(CLASSES, np.float32)
     for step, w in enumerate((part[at:at + batch] for part in parts for at in range(0, len(part), batch)), 1):
-        x, y, real = np.maximum(w[:, :-1], 0), model["classes"][w[:, 1:]], (w[:, 1:] != PADDING).ravel()
-        q, k, v = views["query"][x] * scale, views["key"][x], views["value"][x]
-        a = np.exp(q @ k.transpose(0, 2, 1)) * _reach(views["distance"])
+        x, y, real = np.maximum(w[:, :-1], 0), model["classes"].take(w[:, 1:]), (w[:, 1:] != PADDING).ravel()
+        held = table.take(x, axis=0)
+        q, k, v = [held[:, :, j * WIDTH:(j + 1) * WIDTH] for j in range(3)]
+        q *= scale
+        a = np.matmul(q, k.transpose(0, 2, 1))
+        np.exp(a, out=a)
+        a *= _reach(distance)
         a /= a.sum(axis=2, keepdims=True)
-        h = (a @ v).reshape(-1, WIDTH)
-        p = np.exp(h @ views["out"] + model["follow"].take(x.ravel(), axis=0))
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(p)), y.ravel()] -= 1
-        p *= (real / np.float32(real.sum()))[:, None].astype(np.float32)
-        dh = (p @ views["out"].T).reshape(q.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (a * da).sum(axis=2, keepdims=True))
-        by_token = np.concatenate([ds @ k * scale, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh], axis=2).reshape(-1, 3 * WIDTH)
-        order = np.argsort(x.ravel(), kind="stable")
-        tokens, start = np.unique(x.ravel()[order], return_index=True)
-        summed = np.add.reduceat(by_token[order], start)
-        grad = np.zeros_like(flat)
-        for j in range(3):
-            grad[j * size:(j + 1) * size].reshape(INPUTS, WIDTH)[tokens] = summed[:, j * WIDTH:(j + 1) * WIDTH]
-        grad[3 * size:3 * size + WINDOW] = np.bincount(back, ds.sum(axis=0).ravel(), WINDOW)
-        grad[3 * size + WINDOW:] = (h.T @ p).ravel()
-        mean += 0.1 * (grad - mean)
-        square += 0.01 * (grad * grad - square)
-        flat -= np.float32(rate) * (mean / np.float32(1 - 0.9 ** step)) / (np.sqrt(square / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
-    return {**model, **{k: v.copy() for k, v in views.items()}}
+        h = np.matmul(a, v).reshape(-1, WIDTH)
+        p = h @ out
+        p += model["follow"].take(x.ravel(), axis=0)
+        np.exp(p, out=p)
+        weight = real / np.float32(real.sum())
+        p *= (weight / (p @ ones)).astype(np.float32)[:, None]
+        p[np.arange(len(p)), y.ravel()] -= weight
+        dh = (p @ out.T).reshape(q.shape)
+        ds = np.matmul(dh, v.transpose(0, 2, 1))
+        ds -= (dh * h.reshape(q.shape)).sum(axis=2, keepdims=True)
+        ds *= a
+        by_token = np.concatenate([np.matmul(ds, k) * scale, np.matmul(ds.transpose(0, 2, 1), q), np.matmul(a.transpose(0, 2, 1), dh)], axis=2).reshape(-1, 3 * WIDTH)
+        order = np.argsort(x.ravel().astype(np.int16), kind="stable")  # short integers are sorted by digits
+        token = x.ravel()[order]
+        start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
+        grad[:] = 0
+        grads[token[start]] = np.add.reduceat(by_token.take(order, axis=0), start)
+        grad[size:size + WINDOW] = np.bincount(back, ds.sum(axis=0).ravel(), WINDOW)
+        grad[size + WINDOW:] = (h.T @ p).ravel()
+        # Adam, in place: new arrays of this size would cost more than the sums.
+        mean *= np.float32(0.9)
+        mean += np.multiply(grad, np.float32(0.1), out=change)
+        grad *= grad
+        square *= np.float32(0.99)
+        square += np.multiply(grad, np.float32(0.01), out=grad)
+        np.sqrt(square, out=change)
+        unbiased = np.sqrt(1 - 0.99 ** step)
+        change += np.float32(1e-8 * unbiased)
+        np.divide(mean, change, out=change)
+        change *= np.float32(rate * unbiased / (1 - 0.9 ** step))
+        flat -= change
+    return {**model, **{k: table[:, j * WIDTH:(j + 1) * WIDTH].copy() for j, k in enumerate(names)}, "distance": distance.copy(), "out": out.copy()}
